@@ -73,10 +73,15 @@ def _poisson_cdf(lam: float, tail: float = 1e-15) -> list[float]:
 
 
 def poisson_draw(u: Column, lam: float) -> Column:
-    """Poisson(lam) variate by inverting the CDF at the uniform `u`."""
+    """Poisson(lam) variate by inverting the CDF at the uniform `u`.
+
+    A chain of `when` tests in increasing order stops at the first threshold
+    above `u`, so the expected number of comparisons is about 1 + lam.
+    """
     if lam <= 0:
         return F.lit(0)
-    out = F.lit(0)
-    for c in _poisson_cdf(lam):
-        out = out + (u >= F.lit(c)).cast("int")
-    return out
+    cdf = _poisson_cdf(lam)
+    out = F.when(u < F.lit(cdf[0]), F.lit(0))
+    for k, c in enumerate(cdf[1:], start=1):
+        out = out.when(u < F.lit(c), F.lit(k))
+    return out.otherwise(F.lit(len(cdf)))

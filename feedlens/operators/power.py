@@ -123,61 +123,67 @@ def simulated_tests(units: DataFrame, n_units: int, scenarios: list[dict], repli
     """Welch test on likes per scenario and replicate of a resampled experiment.
 
     Each scenario is a dict with name, size, threshold (None for an A/A test)
-    and triggered. All scenarios share one scan of the unit table. Arm A is
-    control; arm B gets the uplift when a threshold is set. With `triggered`,
-    both arms keep only copies whose original views reach the threshold.
-    Returns (scenario, replicate, p_value, reject).
+    and triggered. Arm A is control; arm B gets the uplift when a threshold is
+    set. With `triggered`, both arms keep only copies whose original views
+    reach the threshold. Returns (scenario, replicate, p_value, reject).
+
+    One row per (user, replicate) carries both arms' copy counts for every
+    scenario, so all scenarios share one scan and one pair of hashes. Copies
+    without uplift contribute w, w*x and w*x^2 directly; only the copies of
+    eligible users in arm B, which need their own draws, are expanded one row
+    per copy.
     """
-    spec = F.array(*[F.struct(F.lit(i).alias("_sid"), F.lit(s["name"]).alias("scenario")) for i, s in
-                     enumerate(scenarios)])
-    rows = _replicate_arms(units, replicates, ARMS).select("*", F.explode(spec).alias("_s")).select(
-        "*", F.col("_s._sid").alias("_sid"), F.col("_s.scenario").alias("scenario")).drop("_s")
-    u = hash_uniform(seed, F.lit(_COPIES).cast("long"), F.col("replicate").cast("long"), _arm_code(F.col("arm")),
-                     F.col("user_id"))
-    copies = None
-    keep = None
-    for i, s in enumerate(scenarios):
-        draw = poisson_draw(u, s["size"] / n_units)
-        copies = F.when(F.col("_sid") == i, draw) if copies is None else copies.when(F.col("_sid") == i, draw)
-        k = F.lit(True)
-        if s.get("triggered"):
-            k = F.col("views") >= F.lit(s["threshold"])
-        keep = F.when(F.col("_sid") == i, k) if keep is None else keep.when(F.col("_sid") == i, k)
-    drawn = rows.withColumn("copies", copies).where((F.col("copies") >= 1) & keep)
-
-    # Arm A and the A/A scenarios need no per-copy draws: w copies of the same likes.
+    rows = _spread(units).select(
+        "user_id", "views", "likes", F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("replicate"))
+    rep = F.col("replicate").cast("long")
+    u_a = hash_uniform(seed, F.lit(_COPIES).cast("long"), rep, F.lit(0).cast("long"), F.col("user_id"))
+    u_b = hash_uniform(seed, F.lit(_COPIES).cast("long"), rep, F.lit(1).cast("long"), F.col("user_id"))
+    lams = sorted({s["size"] / n_units for s in scenarios})
+    draws = {}
+    for j, lam in enumerate(lams):
+        draws[lam] = (f"_a{j}", f"_b{j}")
+    rows = rows.select("*", *[poisson_draw(u_a, lam).alias(a) for lam, (a, _) in draws.items()],
+                       *[poisson_draw(u_b, lam).alias(b) for lam, (_, b) in draws.items()])
     x = F.col("likes").cast("double")
-    plain = drawn.where((F.col("arm") == "A") | F.col("_sid").isin(
-        *[i for i, s in enumerate(scenarios) if s.get("threshold") is None] or [-1]))
-    plain = plain.select("scenario", "replicate", "arm", F.col("copies").cast("double").alias("w"),
-                         (F.col("copies") * x).alias("s"), (F.col("copies") * x * x).alias("ss"))
-    treated_ids = [i for i, s in enumerate(scenarios) if s.get("threshold") is not None]
-    parts = [plain]
-    if treated_ids:
-        b = drawn.where((F.col("arm") == "B") & F.col("_sid").isin(*treated_ids))
-        b = b.select("scenario", "_sid", "replicate", "arm", "user_id", "views", "likes",
-                     F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
+    sums = []
+    for i, s in enumerate(scenarios):
+        a, b = draws[s["size"] / n_units]
+        thr = s.get("threshold")
+        keep = (F.col("views") >= F.lit(thr)) if s.get("triggered") else F.lit(True)
+        wa = F.when(keep, F.col(a)).otherwise(F.lit(0)).cast("double")
+        # Arm B copies that need no per-copy draw: all of them without uplift, else the ineligible ones.
+        plain_b = keep if thr is None else keep & (F.col("views") < F.lit(thr))
+        wb = F.when(plain_b, F.col(b)).otherwise(F.lit(0)).cast("double")
+        sums += [F.sum(wa).alias(f"w1_{i}"), F.sum(wa * x).alias(f"s1_{i}"), F.sum(wa * x * x).alias(f"ss1_{i}"),
+                 F.sum(wb).alias(f"w2_{i}"), F.sum(wb * x).alias(f"s2_{i}"), F.sum(wb * x * x).alias(f"ss2_{i}")]
+    wide = rows.groupBy("replicate").agg(*sums)
+    long = wide.select("replicate", F.explode(F.array(*[
+        F.struct(F.lit(s["name"]).alias("scenario"),
+                 *[F.col(f"{c}_{i}").alias(c) for c in ("w1", "s1", "ss1", "w2", "s2", "ss2")])
+        for i, s in enumerate(scenarios)])).alias("_s")).select("replicate", "_s.*")
+
+    treated = [(i, s) for i, s in enumerate(scenarios) if s.get("threshold") is not None]
+    if treated:
+        lowest = min(s["threshold"] for _, s in treated)
+        eligible = rows.where(F.col("views") >= F.lit(lowest))
+        spec = F.array(*[F.struct(F.lit(i).alias("_sid"), F.lit(s["name"]).alias("scenario"),
+                                  F.col(draws[s["size"] / n_units][1]).alias("_w"),
+                                  F.lit(s["threshold"]).alias("_thr")) for i, s in treated])
+        per = (eligible.select("replicate", "user_id", "views", "likes", F.explode(spec).alias("_s"))
+               .select("replicate", "user_id", "views", "likes", "_s.*")
+               .where((F.col("views") >= F.col("_thr")) & (F.col("_w") >= 1)))
+        copies = per.select("*", F.explode(F.sequence(F.lit(1), F.col("_w"))).alias("copy"))
         extra = None
-        for i in treated_ids:
-            e = _uplift_columns(uplift_seed, scenarios[i]["threshold"], reach)["extra_likes"]
+        for i, s in treated:
+            e = _uplift_columns(uplift_seed, s["threshold"], reach)["extra_likes"]
             extra = F.when(F.col("_sid") == i, e) if extra is None else extra.when(F.col("_sid") == i, e)
         y = (F.col("likes") + extra).cast("double")
-        parts.append(b.select("scenario", "replicate", "arm", F.lit(1.0).alias("w"), y.alias("s"),
-                              (y * y).alias("ss")))
-    allrows = parts[0]
-    for p in parts[1:]:
-        allrows = allrows.unionByName(p)
-    is_a, is_b = F.col("arm") == "A", F.col("arm") == "B"
-    sums = allrows.groupBy("scenario", "replicate").agg(
-        F.sum(F.when(is_a, F.col("w"))).alias("w1"), F.sum(F.when(is_a, F.col("s"))).alias("s1"),
-        F.sum(F.when(is_a, F.col("ss"))).alias("ss1"), F.sum(F.when(is_b, F.col("w"))).alias("w2"),
-        F.sum(F.when(is_b, F.col("s"))).alias("s2"), F.sum(F.when(is_b, F.col("ss"))).alias("ss2"))
-    # A scenario/replicate where an arm kept nothing still counts, as not rejecting.
-    grid = (units.sparkSession.range(1, replicates + 1).withColumnRenamed("id", "replicate")
-            .select(F.col("replicate").cast("int").alias("replicate"),
-                    F.explode(F.array(*[F.lit(s["name"]) for s in scenarios])).alias("scenario")))
-    sums = grid.join(sums, ["scenario", "replicate"], "left")
-    tests = hypothesis.welch_from_weighted_sums(sums, ["scenario", "replicate"], alpha)
+        zero = F.lit(0.0)
+        boosted = copies.select("scenario", "replicate", zero.alias("w1"), zero.alias("s1"), zero.alias("ss1"),
+                                F.lit(1.0).alias("w2"), y.alias("s2"), (y * y).alias("ss2"))
+        long = long.unionByName(boosted).groupBy("scenario", "replicate").agg(
+            *[F.sum(c).alias(c) for c in ("w1", "s1", "ss1", "w2", "s2", "ss2")])
+    tests = hypothesis.welch_from_weighted_sums(long, ["scenario", "replicate"], alpha)
     return tests.select("scenario", "replicate", "p_value", "reject")
 
 

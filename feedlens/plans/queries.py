@@ -22,6 +22,8 @@ from feedlens.operators import (anomaly, audience, engagement, etl, experiments,
 from feedlens.plans import jobs
 from feedlens.session import dataset_folder, storage_root
 from feedlens.sources import logs
+from feedlens.streaming import alerts, buckets
+from feedlens.streaming import etl as stream_etl
 
 AS_OF = "2026-02-16"
 ALERT_NOW = "2026-01-20 20:22:00"
@@ -506,3 +508,27 @@ def forecast_activity(spark: SparkSession, data_dir: str, periods: int = 30, win
     out = forecast.damped_forecast(s, fut, "total_activity", models=(model,))
     return out.join(fut.select("event_date", "horizon"), "event_date").select(
         "model", "horizon", "event_date", "prediction_5", "prediction", "prediction_95")
+
+
+# --- streaming -----------------------------------------------------------------------
+
+def stream_bucket_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closed 15-minute feed windows emitted by the stream into the bucket table."""
+    base = dataset_folder(spark, data_dir, "stream/feed_buckets")
+    return buckets.run_feed_buckets(spark, logs.table_path(data_dir, "feed_actions"), f"{base}/table",
+                                    f"{base}/checkpoint")
+
+
+def stream_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts sent by the streaming check of each newly closed bucket."""
+    return alerts.run_stream_alerts(spark, logs.table_path(data_dir, "feed_actions"),
+                                    logs.table_path(data_dir, "message_actions"),
+                                    dataset_folder(spark, data_dir, "stream/alerts"))
+
+
+def stream_daily_etl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The slice table as kept current by the streaming ETL."""
+    base = dataset_folder(spark, data_dir, "stream/slices")
+    return stream_etl.run_stream_daily_etl(spark, logs.table_path(data_dir, "feed_actions"),
+                                           logs.table_path(data_dir, "message_actions"), f"{base}/table",
+                                           f"{base}/state")
