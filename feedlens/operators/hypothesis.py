@@ -86,11 +86,14 @@ def mann_whitney(values: DataFrame, value: str, arm: str, control, treatment,
               .agg(F.count_if(F.col(arm) == F.lit(control)).alias("c1"),
                    F.count_if(F.col(arm) == F.lit(treatment)).alias("c2"))
               .withColumn("t", F.col("c1") + F.col("c2")))
-    probs = [i / ranges for i in range(1, ranges)]
-    splits = counts.groupBy(*keys).agg(F.percentile_approx("_x", probs, 10000).alias("_splits"))
-    ranged = (counts.join(splits, keys, "inner")
-              .withColumn("_r", F.size(F.filter("_splits", lambda s: s < F.col("_x"))))
-              .drop("_splits"))
+    if ranges > 1:
+        probs = [i / ranges for i in range(1, ranges)]
+        splits = counts.groupBy(*keys).agg(F.percentile_approx("_x", probs, 10000).alias("_splits"))
+        ranged = (counts.join(splits, keys, "inner")
+                  .withColumn("_r", F.size(F.filter("_splits", lambda s: s < F.col("_x"))))
+                  .drop("_splits"))
+    else:
+        ranged = counts.withColumn("_r", F.lit(0))
     per_range = ranged.groupBy(*keys, "_r").agg(F.sum("t").alias("_rt"))
     wr = Window.partitionBy(*keys).orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_range.select(*keys, "_r", F.coalesce(F.sum("_rt").over(wr), F.lit(0)).alias("_off"))
