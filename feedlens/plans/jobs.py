@@ -62,7 +62,7 @@ def daily_etl(spark: SparkSession, clean_feed: DataFrame, clean_messages: DataFr
     day = _as_date(as_of) - dt.timedelta(days=1)
     sinks.create_table_if_absent(spark, target, schemas.SLICE_SCHEMA)
     rows = daily_slices(clean_feed, clean_messages, day, day)
-    sinks.overwrite_partitions(rows, target)
+    sinks.overwrite_partitions(rows, target, compact=True)
     out = sinks.read_partitioned(spark, target, schemas.SLICE_SCHEMA)
     return out.where(F.col("event_date") == F.lit(day))
 
@@ -87,7 +87,7 @@ def backfill(spark: SparkSession, clean_feed: DataFrame, clean_messages: DataFra
         chunk = todo[i:i + days_per_run]
         rows = daily_slices(clean_feed, clean_messages, chunk[0], chunk[-1])
         rows = rows.where(F.col("event_date").isin(*chunk))
-        sinks.overwrite_partitions(rows, target)
+        sinks.overwrite_partitions(rows, target, compact=True)
         spark.createDataFrame([(d,) for d in chunk], day_schema).write.mode("append").parquet(progress)
     return sinks.read_partitioned(spark, target, schemas.SLICE_SCHEMA)
 
@@ -119,7 +119,7 @@ def feed_report(spark: SparkSession, clean_feed: DataFrame, as_of: str | dt.date
     sinks.send_to_outbox(spark, message, outbox)
     chart = reports.chart_rows(kpis, "event_date", ["dau", "views", "likes", "ctr_pct"])
     chart = chart.withColumn("report", F.lit("feed_report")).withColumn("as_of", F.lit(as_of))
-    chart.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("report", "as_of") \
+    chart.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("report", "as_of") \
         .parquet(charts)
     return kpis
 
@@ -147,7 +147,7 @@ def app_report(spark: SparkSession, clean_feed: DataFrame, clean_messages: DataF
     sinks.send_to_outbox(spark, message, outbox)
     chart = (rows.where(F.col("section") != "overlap")
              .withColumn("report", F.lit("app_report")).withColumn("as_of", F.lit(as_of)))
-    chart.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("report", "as_of") \
+    chart.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("report", "as_of") \
         .parquet(charts)
     return rows
 

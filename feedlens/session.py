@@ -45,6 +45,12 @@ def storage_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+# Separates the written tables of environments sharing one storage folder (for
+# example production and a test run); each namespace has its own tables and
+# stream checkpoints.
+NAMESPACE_CONF = "spark.feedlens.namespace"
+
+
 def dataset_folder(spark: SparkSession, data_dir: str, name: str) -> str:
     """Folder for the table `name` derived from the logs in `data_dir`.
 
@@ -52,4 +58,5 @@ def dataset_folder(spark: SparkSession, data_dir: str, name: str) -> str:
     writes to the same place, so it replaces rather than duplicates.
     """
     tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{storage_root(spark)}/feedlens/{tag}/{name}"
+    namespace = spark.conf.get(NAMESPACE_CONF, "default")
+    return f"{storage_root(spark)}/feedlens/{namespace}/{tag}/{name}"

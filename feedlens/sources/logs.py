@@ -132,20 +132,36 @@ def normalise_messages(valid_raw: DataFrame) -> DataFrame:
     return valid_raw.select(*[norm.get(c, F.col(c)).alias(c) for c in schemas.CLEAN_MESSAGE_COLUMNS])
 
 
+def feed_is_valid(period: config.LogPeriod = config.DEFAULT_PERIOD) -> Column:
+    """The same test as `feed_rejection(...) IS NULL`, written as plain conjuncts.
+
+    Null checks and the ts range reach the Parquet scan as pushed filters, so
+    row groups outside the period (or outside a later date filter) are skipped.
+    """
+    action = F.lower(F.trim("action"))
+    return (F.col("user_id").isNotNull() & _in_period(F.col("ts"), period)
+            & F.coalesce(action.isin(*FEED_ACTIONS), F.lit(False)))
+
+
+def message_is_valid(period: config.LogPeriod = config.DEFAULT_PERIOD) -> Column:
+    return F.col("user_id").isNotNull() & F.col("receiver_id").isNotNull() & _in_period(F.col("ts"), period)
+
+
 def clean_feed(raw: DataFrame, period: config.LogPeriod = config.DEFAULT_PERIOD) -> DataFrame:
     """Clean feed rows: valid, counted once per distinct raw row, normalised.
 
     The de-duplication is one hash aggregate over the raw columns with a
     map-side partial step, so repeated rows collapse before the shuffle.
+    Filters applied later on event_date or ts pass through it to the scan.
     """
     raw_cols = [f.name for f in schemas.FEED_SCHEMA.fields]
-    valid = raw.where(feed_rejection(period).isNull()).dropDuplicates(raw_cols)
+    valid = raw.where(feed_is_valid(period)).dropDuplicates(raw_cols)
     return normalise_feed(valid)
 
 
 def clean_messages(raw: DataFrame, period: config.LogPeriod = config.DEFAULT_PERIOD) -> DataFrame:
     raw_cols = [f.name for f in schemas.MESSAGE_SCHEMA.fields]
-    valid = raw.where(message_rejection(period).isNull()).dropDuplicates(raw_cols)
+    valid = raw.where(message_is_valid(period)).dropDuplicates(raw_cols)
     return normalise_messages(valid)
 
 

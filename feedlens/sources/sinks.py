@@ -33,12 +33,16 @@ def create_table_if_absent(spark: SparkSession, path: str, schema: T.StructType,
     writer.parquet(path)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: str = "event_date") -> None:
+def overwrite_partitions(df: DataFrame, path: str, partition_by: str = "event_date", compact: bool = False) -> None:
     """Replaces exactly the `partition_by` partitions present in `df`.
 
     Other partitions stay untouched; a rerun of the same rows leaves the table
-    as it was.
+    as it was. With `compact`, each partition is written as one file: meant
+    for small aggregated outputs such as slice tables, where one file per
+    task and partition value would leave many tiny files.
     """
+    if compact:
+        df = df.repartition(partition_by)
     (df.write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(partition_by)

@@ -49,11 +49,12 @@ class SliceUpdater:
         raw = batch.where(F.col(_KIND) == kind).select(*cols)
         reject = logs.feed_rejection(self.period) if kind == "feed" else logs.message_rejection(self.period)
         tagged = raw.withColumn("reason", reject)
-        (tagged.where(F.col("reason").isNotNull()).withColumn("batch_id", F.lit(batch_id))
+        (tagged.where(F.col("reason").isNotNull()).withColumn("batch_id", F.lit(batch_id)).coalesce(1)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
          .parquet(f"{self.quarantine}/{kind}"))
         valid = tagged.where(F.col("reason").isNull()).drop("reason").withColumn("event_date", F.to_date("ts"))
-        valid.write.mode("append").partitionBy("event_date").parquet(f"{self.staging}/{kind}")
+        valid.repartition("event_date").write.mode("append").partitionBy("event_date").parquet(
+            f"{self.staging}/{kind}")
         return valid.select("event_date").distinct()
 
     def _staged(self, spark: SparkSession, kind: str, days: list) -> DataFrame:
@@ -78,7 +79,7 @@ class SliceUpdater:
         feed = self._staged(spark, "feed", days)
         messages = self._staged(spark, "messages", days)
         slices = etl.dimension_slices(etl.activity_from_logs(feed, messages))
-        sinks.overwrite_partitions(slices, self.target)
+        sinks.overwrite_partitions(slices, self.target, compact=True)
 
 
 def run_stream_daily_etl(spark: SparkSession, feed_location: str, message_location: str, target: str,
