@@ -532,3 +532,21 @@ def stream_daily_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_etl.run_stream_daily_etl(spark, logs.table_path(data_dir, "feed_actions"),
                                            logs.table_path(data_dir, "message_actions"), f"{base}/table",
                                            f"{base}/state")
+
+
+# --- further analyses --------------------------------------------------------------
+
+def damped_backtest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backtest error metrics of the six damped local-trend models, per window and model.
+
+    This is the table the forecasting job picks its model from.
+    """
+    s = _series(spark, data_dir)
+    sp = forecast.backtest_splits(s)
+    return forecast.backtest_scores(forecast.damped_backtest_predict(sp, s), sp, s)
+
+
+def sender_weekly_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly new, retained, returned and gone message senders."""
+    m = _messages(spark, data_dir).select("user_id", "event_date").distinct()
+    return audience.weekly_lifecycle(m)
