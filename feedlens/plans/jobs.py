@@ -68,10 +68,11 @@ def daily_etl(spark: SparkSession, clean_feed: DataFrame, clean_messages: DataFr
 
 
 def backfill(spark: SparkSession, clean_feed: DataFrame, clean_messages: DataFrame, target: str,
-             progress: str, days_per_run: int = 31) -> DataFrame:
+             progress: str, days_per_run: int = 31, days: DataFrame | None = None) -> DataFrame:
     """Builds the slice table for every day of the logs, restartably.
 
-    Days are processed in chunks of `days_per_run`. Each chunk overwrites its
+    Days are processed in chunks of `days_per_run` (`days`, a one-column
+    event_date table, lists them; by default every date of the inputs). Each chunk overwrites its
     own partitions, then records its dates in the progress table; a restart
     skips recorded dates and redoes the rest. A chunk stopped half-way is
     redone whole, and overwriting makes that safe, so every day ends up in the
@@ -80,7 +81,10 @@ def backfill(spark: SparkSession, clean_feed: DataFrame, clean_messages: DataFra
     sinks.create_table_if_absent(spark, target, schemas.SLICE_SCHEMA)
     day_schema = "event_date date"
     sinks.create_table_if_absent(spark, progress, spark.createDataFrame([], day_schema).schema, partition_by=None)
-    all_days = (clean_feed.select("event_date").union(clean_messages.select("event_date")).distinct())
+    # The dates to build. Repeated rows never change the set of dates, so a caller
+    # can pass them from the validated rows without the full-row de-duplication.
+    all_days = days if days is not None else (
+        clean_feed.select("event_date").union(clean_messages.select("event_date")).distinct())
     done = spark.read.schema(day_schema).parquet(progress)
     todo = sorted(r.event_date for r in all_days.join(done, "event_date", "left_anti").collect())
     for i in range(0, len(todo), days_per_run):

@@ -42,6 +42,15 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.load_clean_messages(spark, data_dir)
 
 
+def _feed_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid feed rows for queries built only from distinct values (repeats cannot matter)."""
+    return logs.valid_feed(logs.read_feed(spark, data_dir))
+
+
+def _messages_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    return logs.valid_messages(logs.read_messages(spark, data_dir))
+
+
 # --- validation ------------------------------------------------------------------
 
 def clean_feed_actions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,9 +100,11 @@ def daily_etl_slices(spark: SparkSession, data_dir: str, as_of: str = AS_OF) ->
 
 def daily_etl_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The slice table for every day, built in restartable chunks."""
-    return jobs.backfill(spark, _feed(spark, data_dir), _messages(spark, data_dir),
+    feed_raw, msg_raw = logs.read_feed(spark, data_dir), logs.read_messages(spark, data_dir)
+    return jobs.backfill(spark, logs.clean_feed(feed_raw), logs.clean_messages(msg_raw),
                          dataset_folder(spark, data_dir, "slices_backfill"),
-                         dataset_folder(spark, data_dir, "slices_backfill_progress"))
+                         dataset_folder(spark, data_dir, "slices_backfill_progress"),
+                         days=logs.event_dates(feed_raw, msg_raw))
 
 
 # --- reports -----------------------------------------------------------------------
@@ -108,11 +119,11 @@ def feed_report(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataF
 
 
 def service_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.service_overlap(_feed(spark, data_dir), _messages(spark, data_dir))
+    return reports.service_overlap(_feed_set(spark, data_dir), _messages_set(spark, data_dir))
 
 
 def mau_by_service(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.mau_by_service(_feed(spark, data_dir), _messages(spark, data_dir))
+    return reports.mau_by_service(_feed_set(spark, data_dir), _messages_set(spark, data_dir))
 
 
 def conversion_by_os(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
@@ -158,20 +169,20 @@ def campaign_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- dashboard ---------------------------------------------------------------------
 
 def active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audience.active_users(_feed(spark, data_dir)).select("grain", "period_start", "users")
+    return audience.active_users(_feed_set(spark, data_dir)).select("grain", "period_start", "users")
 
 
 def active_users_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audience.active_users(_feed(spark, data_dir), segments=audience.SEGMENTS).select(
+    return audience.active_users(_feed_set(spark, data_dir), segments=audience.SEGMENTS).select(
         "grain", "period_start", "gender", "os", "country", "users")
 
 
 def users_by_service(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audience.users_by_service(_feed(spark, data_dir), _messages(spark, data_dir))
+    return audience.users_by_service(_feed_set(spark, data_dir), _messages_set(spark, data_dir))
 
 
 def same_day_message_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audience.same_day_message_share(_feed(spark, data_dir), _messages(spark, data_dir))
+    return audience.same_day_message_share(_feed_set(spark, data_dir), _messages_set(spark, data_dir))
 
 
 def message_volume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,19 +194,20 @@ def top_senders(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
 
 
 def service_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audience.service_shares(reports.service_overlap(_feed(spark, data_dir), _messages(spark, data_dir)))
+    return audience.service_shares(reports.service_overlap(_feed_set(spark, data_dir), _messages_set(spark, data_dir)))
 
 
 def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audience.retention_cohorts(audience.active_user_days(_feed(spark, data_dir), _messages(spark, data_dir)))
+    return audience.retention_cohorts(audience.active_user_days(_feed_set(spark, data_dir),
+                                                                _messages_set(spark, data_dir)))
 
 
 def weekly_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audience.weekly_lifecycle(audience.active_user_days(_feed(spark, data_dir), None))
+    return audience.weekly_lifecycle(audience.active_user_days(_feed_set(spark, data_dir), None))
 
 
 def active_audience(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audience.active_audience(_feed(spark, data_dir), _messages(spark, data_dir))
+    return audience.active_audience(_feed_set(spark, data_dir), _messages_set(spark, data_dir))
 
 
 # --- anomalies ---------------------------------------------------------------------
@@ -341,7 +353,7 @@ def ctr_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def available_sample_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    return power.available_sample_size(_feed(spark, data_dir), SIZING_PERIODS)
+    return power.available_sample_size(_feed_set(spark, data_dir), SIZING_PERIODS)
 
 
 def _sizing(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int, dict[str, int]]:
@@ -548,5 +560,5 @@ def damped_backtest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sender_weekly_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly new, retained, returned and gone message senders."""
-    m = _messages(spark, data_dir).select("user_id", "event_date").distinct()
+    m = _messages_set(spark, data_dir).select("user_id", "event_date").distinct()
     return audience.weekly_lifecycle(m)

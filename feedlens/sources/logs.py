@@ -165,6 +165,33 @@ def clean_messages(raw: DataFrame, period: config.LogPeriod = config.DEFAULT_PER
     return normalise_messages(valid)
 
 
+def event_dates(raw_feed: DataFrame, raw_messages: DataFrame,
+                period: config.LogPeriod = config.DEFAULT_PERIOD) -> DataFrame:
+    """Distinct event dates of the valid rows of both logs (one column, event_date).
+
+    Only ts and the validity columns are read, and repeats do not need removing
+    for a set of dates, so this is a cheap scan with a map-side distinct.
+    """
+    f = raw_feed.where(feed_is_valid(period)).select(F.to_date("ts").alias("event_date"))
+    m = raw_messages.where(message_is_valid(period)).select(F.to_date("ts").alias("event_date"))
+    return f.union(m).distinct()
+
+
+def valid_feed(raw: DataFrame, period: config.LogPeriod = config.DEFAULT_PERIOD) -> DataFrame:
+    """Valid, normalised feed rows with repeats kept.
+
+    For jobs that use only sets (distinct users, dates or segments), whose
+    result repeats cannot change: it equals the clean rows for them and skips
+    the full-row de-duplication, a shuffle of the whole log.
+    """
+    return normalise_feed(raw.where(feed_is_valid(period)))
+
+
+def valid_messages(raw: DataFrame, period: config.LogPeriod = config.DEFAULT_PERIOD) -> DataFrame:
+    """Valid, normalised message rows with repeats kept (see `valid_feed`)."""
+    return normalise_messages(raw.where(message_is_valid(period)))
+
+
 def feed_quarantine(raw: DataFrame, period: config.LogPeriod = config.DEFAULT_PERIOD) -> DataFrame:
     """Every invalid raw feed row with its single reason."""
     return raw.withColumn("reason", feed_rejection(period)).where(F.col("reason").isNotNull())

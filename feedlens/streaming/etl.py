@@ -68,12 +68,11 @@ class SliceUpdater:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
-        try:
-            touched = self._stage(batch, "feed", batch_id).union(self._stage(batch, "messages", batch_id))
-            days = sorted({r.event_date for r in touched.distinct().collect()})
-        finally:
-            batch.unpersist()
+        # The batch is re-read by each step rather than cached: a file-sourced
+        # micro-batch is cheap to scan, and caching would build the whole batch
+        # inside the tasks that read it.
+        touched = self._stage(batch, "feed", batch_id).union(self._stage(batch, "messages", batch_id))
+        days = sorted({r.event_date for r in touched.distinct().collect()})
         if not days:
             return
         feed = self._staged(spark, "feed", days)
