@@ -21,20 +21,41 @@ FEED_METRICS = ("users", "views", "likes", "ctr")
 MESSAGE_METRICS = ("users", "messages")
 
 
-def feed_bucket_metrics(clean_feed: DataFrame, minutes: int = 15, keys: tuple[str, ...] = ()) -> DataFrame:
-    """Per bucket (and keys): distinct users, views, likes and CTR; empty buckets get no row."""
+def fill_empty_buckets(agg: DataFrame, minutes: int, measures: list[str], keys: tuple[str, ...] = ()) -> DataFrame:
+    """Adds a zero row for every empty bucket between each series' first and last bucket.
+
+    An outage then shows up as a run of zeros instead of being skipped. The
+    grid is generated from the per-series bounds, one row per bucket.
+    """
+    bounds = agg.groupBy(*keys).agg(F.min("ts").alias("_lo"), F.max("ts").alias("_hi"))
+    grid = bounds.select(*keys, F.explode(F.sequence("_lo", "_hi", F.expr(f"INTERVAL {minutes} MINUTES"))).alias("ts"))
+    out = grid.join(agg, ["ts", *keys], "left")
+    return out.select("ts", *keys, *[F.coalesce(m, F.lit(0)).cast("long").alias(m) for m in measures])
+
+
+def feed_bucket_metrics(clean_feed: DataFrame, minutes: int = 15, keys: tuple[str, ...] = (),
+                        fill_gaps: bool = False) -> DataFrame:
+    """Per bucket (and keys): distinct users, views, likes and CTR.
+
+    Empty buckets get no row unless `fill_gaps`, which gives them zero counts.
+    """
     agg = (clean_feed.groupBy(bucket_start("ts", minutes).alias("ts"), *keys)
            .agg(F.count_distinct("user_id").alias("users"),
                 F.count_if(F.col("action") == "view").alias("views"),
                 F.count_if(F.col("action") == "like").alias("likes")))
+    if fill_gaps:
+        agg = fill_empty_buckets(agg, minutes, ["users", "views", "likes"], keys)
     return agg.select("ts", F.to_date("ts").alias("date"), hm_label("ts").alias("hm"), *keys,
                       "users", "views", "likes", ratio("likes", "views").alias("ctr"))
 
 
-def message_bucket_metrics(clean_messages: DataFrame, minutes: int = 15, keys: tuple[str, ...] = ()) -> DataFrame:
-    """Per bucket (and keys): distinct senders and messages."""
+def message_bucket_metrics(clean_messages: DataFrame, minutes: int = 15, keys: tuple[str, ...] = (),
+                           fill_gaps: bool = False) -> DataFrame:
+    """Per bucket (and keys): distinct senders and messages (zero rows for gaps with `fill_gaps`)."""
     agg = (clean_messages.groupBy(bucket_start("ts", minutes).alias("ts"), *keys)
            .agg(F.count_distinct("user_id").alias("users"), F.count(F.lit(1)).alias("messages")))
+    if fill_gaps:
+        agg = fill_empty_buckets(agg, minutes, ["users", "messages"], keys)
     return agg.select("ts", F.to_date("ts").alias("date"), hm_label("ts").alias("hm"), *keys, "users", "messages")
 
 
@@ -114,6 +135,13 @@ def latest_per_series(flags: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame
     return flags.join(newest, [*part, "ts"], "inner")
 
 
+def anomaly_alerts(flags: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """One alert message per anomalous bucket: metric, value and deviation from the previous bucket."""
+    hits = flags.where(F.col("is_anomaly"))
+    return hits.select("service", "metric", *keys, "ts", "value", "previous", "deviation",
+                       alert_text().alias("text"))
+
+
 def alert_text(c_service: str = "service", c_metric: str = "metric") -> F.Column:
     return F.format_string(
         "Anomaly in %s %s at %s: value %.2f, previous %.2f, deviation %.2f%%",

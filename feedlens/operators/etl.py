@@ -46,9 +46,16 @@ def user_daily_received(clean_messages: DataFrame) -> DataFrame:
             .withColumnRenamed("receiver_id", "user_id"))
 
 
-def user_daily_messages(sent: DataFrame, received: DataFrame) -> DataFrame:
-    """Every sender row with the figures it received that day (0 when none)."""
-    out = sent.join(received, ["event_date", "user_id"], "left")
+def user_daily_messages(sent: DataFrame, received: DataFrame, keep_receivers: bool = False) -> DataFrame:
+    """Every sender row with the figures it received that day (0 when none).
+
+    With `keep_receivers`, users who only received messages that day are kept
+    too, with NULL attributes and 0 sent.
+    """
+    out = sent.join(received, ["event_date", "user_id"], "full_outer" if keep_receivers else "left")
+    if keep_receivers:
+        out = out.withColumns({"messages_sent": F.coalesce("messages_sent", F.lit(0)).cast("long"),
+                               "users_sent": F.coalesce("users_sent", F.lit(0)).cast("long")})
     return out.select(*USER_KEYS, "messages_sent", "users_sent",
                       F.coalesce("messages_received", F.lit(0)).cast("long").alias("messages_received"),
                       F.coalesce("users_received", F.lit(0)).cast("long").alias("users_received"))

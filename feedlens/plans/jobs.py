@@ -30,8 +30,12 @@ def write_clean_logs(raw: DataFrame, kind: str, clean_path: str, quarantine_path
         clean, rejected = logs.clean_feed(raw, period), logs.feed_quarantine(raw, period)
     else:
         clean, rejected = logs.clean_messages(raw, period), logs.message_quarantine(raw, period)
-    sinks.overwrite_partitions(clean, clean_path, "event_date")
-    (rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Range partitioning on (event_date, user_id) gives balanced tasks that each
+    # cover one or two days, so files stay few and large even when one day or
+    # user is hot, and each day's rows come clustered by user for later reads.
+    parts = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sinks.overwrite_partitions(clean.repartitionByRange(parts, "event_date", "user_id"), clean_path, "event_date")
+    (rejected.coalesce(max(1, parts // 8)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("reason").parquet(quarantine_path))
 
 

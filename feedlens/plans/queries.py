@@ -562,3 +562,81 @@ def sender_weekly_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly new, retained, returned and gone message senders."""
     m = _messages_set(spark, data_dir).select("user_id", "event_date").distinct()
     return audience.weekly_lifecycle(m)
+
+
+# --- building blocks exposed as queries ----------------------------------------------
+
+def feed_digest(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """The text summary of the latest complete day before as_of (event_date, text)."""
+    kpis = reports.last_days(reports.daily_feed_kpis(_feed(spark, data_dir)), as_of, 7)
+    return jobs.feed_digest(kpis)
+
+
+def audience_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text summary of the all-time audience overlap."""
+    return jobs.audience_digest(service_overlap(spark, data_dir))
+
+
+def chart_series(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """The plotted points of the feed report: (metric, event_date, value) for the last seven days."""
+    kpis = reports.last_days(reports.daily_feed_kpis(_feed(spark, data_dir)), as_of, 7)
+    return reports.chart_rows(kpis, "event_date", ["dau", "views", "likes", "ctr_pct"])
+
+
+def anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One alert text per anomalous bucket over the whole log."""
+    return anomaly.anomaly_alerts(detect_anomalies(spark, data_dir))
+
+
+def feed_buckets_with_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed bucket metrics with a zero row for every empty bucket, so outages are visible."""
+    return anomaly.feed_bucket_metrics(_feed(spark, data_dir), fill_gaps=True)
+
+
+def user_daily_messages_with_receivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages sent and received per user and day, keeping users who only received."""
+    m = _messages(spark, data_dir)
+    return etl.user_daily_messages(etl.user_daily_sent(m), etl.user_daily_received(m), keep_receivers=True)
+
+
+def destandardize(spark: SparkSession, data_dir: str, periods: int = 30) -> DataFrame:
+    """Trend forecasts fitted on z-scores of total activity, converted back to original units."""
+    s = _series(spark, data_dir)
+    z = forecast.standardize(s, ("total_activity",))
+    stats = z.select("mean", "sd").distinct().withColumn("_one", F.lit(1))
+    zs = z.select("event_date", F.col("z").alias("total_activity"))
+    fc = forecast.trend_forecast(forecast.trend_fit(zs), forecast.future_frame(zs, periods))
+    back = forecast.destandardize(fc.withColumn("_one", F.lit(1)), stats,
+                                  ("prediction_5", "prediction", "prediction_95"), ["_one"])
+    return back.drop("_one")
+
+
+def forecast_predict(spark: SparkSession, data_dir: str, periods: int = 30) -> DataFrame:
+    """30-day forecasts with bounds from all six damped local-trend models.
+
+    Models that use active users get the damped-trend forecast of active users
+    as their future regressor.
+    """
+    s = _series(spark, data_dir)
+    fut = forecast.future_frame(s, periods)
+    dau_fc = forecast.damped_forecast(s.withColumn("_y", F.col("dau")), fut.withColumn("dau", F.lit(0.0)), "_y",
+                                      models=("dlt_linear",))
+    fut = fut.join(dau_fc.select("event_date", F.col("prediction").alias("dau")), "event_date")
+    return forecast.damped_forecast(s, fut, "total_activity", models=tuple(m[0] for m in forecast.DAMPED_MODELS))
+
+
+# Per-user CTR of the experiment's arms written as Spark SQL over the validated feed.
+USER_CTR_SPARK_SQL = """
+SELECT exp_group, user_id,
+       count_if(action = 'like') AS likes,
+       count_if(action = 'view') AS views,
+       try_divide(CAST(count_if(action = 'like') AS DOUBLE), CAST(count_if(action = 'view') AS DOUBLE)) AS ctr
+FROM {feed}
+WHERE event_date BETWEEN DATE'2025-12-08' AND DATE'2025-12-14' AND exp_group IN (1, 2)
+GROUP BY exp_group, user_id
+"""
+
+
+def sql_query(spark: SparkSession, data_dir: str, text: str = USER_CTR_SPARK_SQL) -> DataFrame:
+    """Runs Spark SQL text whose {feed} and {messages} name the validated logs."""
+    return spark.sql(text, feed=_feed(spark, data_dir), messages=_messages(spark, data_dir))
