@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.columns import ratio
+from feedlens.operators.sizing import attach_scalars
 from feedlens.sources.logs import CLEAN_LOGS_SQL
 
 GRAINS = ("day", "week", "month")
@@ -113,9 +114,8 @@ def retention_cohorts(user_days: DataFrame) -> DataFrame:
     active = (with_first.groupBy("cohort_date", F.datediff("event_date", "cohort_date").alias("day_number"))
               .agg(F.count(F.lit(1)).alias("users")))
     sizes = active.where(F.col("day_number") == 0).select("cohort_date", F.col("users").alias("cohort_size"))
-    # One row: the last active date, joined on a constant key.
-    last = user_days.agg(F.max("event_date").alias("last_date")).withColumn("_one", F.lit(1))
-    grid = (sizes.withColumn("_one", F.lit(1)).join(F.broadcast(last), "_one")
+    last = user_days.agg(F.max("event_date").alias("last_date"))
+    grid = (attach_scalars(sizes, last)
             .select("cohort_date", "cohort_size",
                     F.explode(F.sequence(F.lit(0), F.datediff("last_date", "cohort_date"))).alias("day_number")))
     out = grid.join(active, ["cohort_date", "day_number"], "left")

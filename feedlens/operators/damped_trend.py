@@ -63,16 +63,21 @@ def nonnegative_lstsq(base: np.ndarray, regs: np.ndarray, y: np.ndarray) -> tupl
     return best[1], best[2]
 
 
-def _smooth(resid: np.ndarray, a: float, c: float, d: float):
-    level, slope = resid[0], 0.0
-    errors = []
+def _smooth_grid(resid: np.ndarray, a: np.ndarray, c: np.ndarray, d: float):
+    """Runs the level/slope recursion for every (a, c) pair of the grid at once.
+
+    Returns the final level and slope and the one-step squared-error sum per pair.
+    """
+    level = np.full(a.shape, resid[0], dtype=float)
+    slope = np.zeros(a.shape, dtype=float)
+    sse = np.zeros(a.shape, dtype=float)
     for y in resid[1:]:
         pred = level + d * slope
-        errors.append(y - pred)
-        new_level = a * y + (1 - a) * (level + d * slope)
+        sse += (y - pred) ** 2
+        new_level = a * y + (1 - a) * pred
         slope = c * (new_level - level) + (1 - c) * d * slope
         level = new_level
-    return level, slope, np.asarray(errors)
+    return level, slope, sse
 
 
 def fit(t: np.ndarray, y: np.ndarray, regs: np.ndarray, trend: str, damping: float = DAMPING) -> dict:
@@ -86,16 +91,13 @@ def fit(t: np.ndarray, y: np.ndarray, regs: np.ndarray, trend: str, damping: flo
     else:
         b0, b1, reg_coef = (float(y[0]) if n else 0.0), 0.0, np.zeros(regs.shape[1] if regs.ndim == 2 else 0)
     resid = y - (b0 + b1 * base[:, 1] if n else 0) - (regs @ reg_coef if reg_coef.size else 0)
-    best = None
     if n >= 3:
-        for a in LEVEL_GRID:
-            for c in SLOPE_GRID:
-                level, slope, err = _smooth(resid, a, c, damping)
-                sse = float(np.sum(err ** 2))
-                if best is None or sse < best[0] - 1e-12:
-                    best = (sse, a, c, level, slope, err)
-        sse, a, c, level, slope, err = best
-        sigma = math.sqrt(sse / len(err)) if len(err) else 0.0
+        a_grid, c_grid = (g.ravel() for g in np.meshgrid(np.array(LEVEL_GRID), np.array(SLOPE_GRID), indexing="ij"))
+        levels, slopes, sses = _smooth_grid(resid, a_grid, c_grid, damping)
+        # The first pair in grid order wins a tie, as in a nested search.
+        i = int(np.flatnonzero(sses <= sses.min() + 1e-12)[0])
+        sse, a, c, level, slope = float(sses[i]), float(a_grid[i]), float(c_grid[i]), float(levels[i]), float(slopes[i])
+        sigma = math.sqrt(sse / (n - 1))
     else:
         a, c, level, slope, sse = 1.0, 0.0, (float(resid[-1]) if n else 0.0), 0.0, 0.0
         sigma = 0.0

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.columns import hash_bucket, hash_uniform, poisson_draw, ratio
 from feedlens.operators import hypothesis
-from feedlens.operators.sizing import broadcast_if_small
+from feedlens.operators.sizing import attach_scalars, broadcast_if_small
+from feedlens.session import storage_root
 from feedlens.sources.logs import CLEAN_LOGS_SQL
 
 REPORT_COLUMNS = ["method", "n1", "n2", "control_mean", "treatment_mean", "statistic", "p_value", "reject"]
@@ -86,14 +87,13 @@ def metric_histogram(units: DataFrame, value: str = "ctr", bins: int = 100,
                      by: tuple[str, ...] = ("exp_group",)) -> DataFrame:
     """Counts in `bins` equal-width bins over the shared range of all arms; the last bin is closed."""
     vals = units.where(F.col(value).isNotNull())
-    rng = vals.agg(F.min(value).alias("lo"), F.max(value).alias("hi")).withColumn("_one", F.lit(1))
+    rng = vals.agg(F.min(value).alias("lo"), F.max(value).alias("hi"))
     width = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
     idx = F.when(F.col("hi") == F.col("lo"), F.lit(1)).otherwise(
         F.least(F.floor((F.col(value) - F.col("lo")) / width) + 1, F.lit(bins))).cast("int")
-    # The range table has exactly one row.
-    tagged = vals.withColumn("_one", F.lit(1)).join(F.broadcast(rng), "_one")
+    tagged = attach_scalars(vals, rng)
     counts = tagged.groupBy(*by, idx.alias("bin")).agg(F.count(F.lit(1)).alias("users"))
-    arms = vals.select(*by).distinct().withColumn("_one", F.lit(1)).join(F.broadcast(rng), "_one")
+    arms = attach_scalars(vals.select(*by).distinct(), rng)
     grid = arms.select(*by, "lo", "hi", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
     out = grid.join(counts, [*by, "bin"], "left")
     w = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
@@ -113,9 +113,7 @@ def metric_density(units: DataFrame, value: str = "ctr", points: int = 200,
     vals = units.where(F.col(value).isNotNull())
     rng = vals.agg(F.min(value).alias("lo"), F.max(value).alias("hi"))
     arm_stats = vals.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), F.stddev_samp(value).alias("s"))
-    # One row per arm with the shared range; the range table has exactly one row.
-    params = (arm_stats.withColumn("_one", F.lit(1))
-              .join(F.broadcast(rng.withColumn("_one", F.lit(1))), "_one").drop("_one")
+    params = (attach_scalars(arm_stats, rng)
               .withColumn("h", F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2))))
     distinct_vals = vals.groupBy(*by, F.col(value).alias("_c")).agg(F.count(F.lit(1)).alias("_k"))
     step = (F.col("hi") - F.col("lo")) / F.lit(float(points - 1))
@@ -206,8 +204,7 @@ def _rank_rows(values: DataFrame, value: str, arm: str, method: str, by: list[st
     means = values.where(F.col(value).isNotNull()).groupBy(*by).agg(
         F.avg(F.when(F.col(arm) == 1, F.col(value))).alias("control_mean"),
         F.avg(F.when(F.col(arm) == 2, F.col(value))).alias("treatment_mean"))
-    joined = mw.join(means, by, "left") if by else mw.withColumn("_one", F.lit(1)).join(
-        means.withColumn("_one", F.lit(1)), "_one", "left")
+    joined = mw.join(means, by, "left") if by else attach_scalars(mw, means)
     return joined.select(*by, F.lit(method).alias("method"), "n1", "n2", "control_mean", "treatment_mean",
                          F.col("u_statistic").alias("statistic"), "p_value", "reject")
 
@@ -226,7 +223,10 @@ def experiment_report(units: DataFrame, by: tuple[str, ...] = ("experiment_id",)
     smooth = smoothed_ctr(units, alpha, by=(*by, "arm"))
     rows.append(_report_rows(hypothesis.welch_ttest(smooth, "smoothed_ctr", "arm", 1, 2, by=by),
                              "welch_smoothed_ctr", by))
-    bm = bucket_metrics(units, buckets, by=(*by, "arm"))
+    # The bucket table (arms x buckets rows) feeds three tests; computing it once
+    # keeps its hashing, windows and joins out of the other two plans.
+    storage_root(units.sparkSession)
+    bm = bucket_metrics(units, buckets, by=(*by, "arm")).checkpoint(eager=True)
     rows.append(_report_rows(hypothesis.welch_ttest(bm, "bucket_ctr", "arm", 1, 2, by=by), "welch_bucket_ctr", by))
     rows.append(_rank_rows(bm, "bucket_ctr", "arm", "mann_whitney_bucket_ctr", by))
     rows.append(_rank_rows(bm, "ctr_q90", "arm", "mann_whitney_bucket_q90", by))

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from feedlens.functions.columns import ratio
 from feedlens.operators import damped_trend
-from feedlens.operators.sizing import broadcast_if_small
+from feedlens.operators.sizing import attach_scalars, broadcast_if_small
 from feedlens.sources.logs import CLEAN_LOGS_SQL
 
 SERIES_METRICS = ("dau", "actions", "messages", "total_activity")
@@ -40,13 +40,12 @@ def join_on_keys(rows: DataFrame, per_series: DataFrame, keys: tuple[str, ...])
     """Joins per-series values (one row per series, a few columns) onto rows.
 
     The per-series side has one row per series, far fewer than the rows, and
-    is broadcast. With no keys there is one series and the join is on a
-    constant.
+    is broadcast. With no keys there is one series, and its values are added
+    as scalar subqueries instead of a join.
     """
     if keys:
         return rows.join(F.broadcast(per_series), list(keys), "inner")
-    return rows.withColumn("_one", F.lit(1)).join(
-        F.broadcast(per_series.withColumn("_one", F.lit(1))), "_one").drop("_one")
+    return attach_scalars(rows, per_series)
 
 
 def campaign_days(campaigns: DataFrame) -> DataFrame:
@@ -98,9 +97,12 @@ def standardize(series: DataFrame, metrics: tuple[str, ...] = SERIES_METRICS, ke
     return out.select(*keys, "metric", "event_date", "value", z.alias("z"), "mean", "sd")
 
 
-def destandardize(forecast: DataFrame, stats: DataFrame, cols: tuple[str, ...], on: list[str]) -> DataFrame:
-    """x * sd + mean for each of `cols`, with per-series stats joined on `on`."""
-    j = forecast.join(F.broadcast(stats), on, "inner")
+def destandardize(forecast: DataFrame, stats: DataFrame, cols: tuple[str, ...], on: list[str] = ()) -> DataFrame:
+    """x * sd + mean for each of `cols`, with per-series stats (mean, sd) joined on `on`.
+
+    With no `on`, `stats` is one row and its values are scalar subqueries.
+    """
+    j = forecast.join(F.broadcast(stats), list(on), "inner") if on else attach_scalars(forecast, stats)
     return j.withColumns({c: F.col(c) * F.col("sd") + F.col("mean") for c in cols}).drop("sd", "mean")
 
 
@@ -140,7 +142,8 @@ def trend_fit(series: DataFrame, y: str = "total_activity", keys: tuple[str, ...
 
 def trend_forecast(fit: DataFrame, future: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """Point forecast with 5% and 95% bounds, sigma = sqrt(sse / (n - 2))."""
-    j = join_on_keys(future, fit, keys)
+    per_trend = future.withColumn("trend", F.explode(F.array(*[F.lit(t) for t in TRENDS])))
+    j = per_trend.join(F.broadcast(fit), [*keys, "trend"], "inner")
     pred = F.col("intercept") + F.col("slope") * _trend_x(F.col("trend"), F.col("t"))
     sigma = F.sqrt(F.try_divide(F.col("sse"), F.col("n") - 2))
     return j.select(*keys, "trend", "event_date", (pred - Z_90 * sigma).alias("prediction_5"),
@@ -253,7 +256,11 @@ SCORE_METRICS = ("smape", "wmape", "mape", "mae", "mse", "rmse", "rmsse")
 
 def backtest_scores(predictions: DataFrame, splits: DataFrame, series: DataFrame, y: str = "total_activity",
                     keys: tuple[str, ...] = ()) -> DataFrame:
-    """Error metrics per window and model, pooled over all folds, as long rows."""
+    """Error metrics per window and model, pooled over all folds, as long rows.
+
+    `predictions` is read twice (pooled and per-fold errors); callers that
+    produce it with model fits should checkpoint it first.
+    """
     e = F.col("prediction") - F.col("actual")
     denom = F.abs(F.col("actual")) + F.abs(F.col("prediction"))
     group = [*keys, "window", "model"]

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.pvalues import normal_two_sided, student_t_two_sided
+from feedlens.operators.sizing import attach_scalars
 
 WELCH_COLUMNS = ["n1", "n2", "mean1", "mean2", "t_statistic", "df", "p_value", "reject"]
 MANN_WHITNEY_COLUMNS = ["n1", "n2", "u_statistic", "z", "p_value", "reject"]
@@ -89,8 +90,9 @@ def mann_whitney(values: DataFrame, value: str, arm: str, control, treatment,
     if ranges > 1:
         probs = [i / ranges for i in range(1, ranges)]
         splits = counts.groupBy(*keys).agg(F.percentile_approx("_x", probs, 10000).alias("_splits"))
-        ranged = (counts.join(splits, keys, "inner")
-                  .withColumn("_r", F.size(F.filter("_splits", lambda s: s < F.col("_x"))))
+        with_splits = (counts.join(splits, keys, "inner") if by
+                       else attach_scalars(counts, splits.drop(*keys)))
+        ranged = (with_splits.withColumn("_r", F.size(F.filter("_splits", lambda s: s < F.col("_x"))))
                   .drop("_splits"))
     else:
         ranged = counts.withColumn("_r", F.lit(0))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.columns import floor_digits, hash_uniform, poisson_draw
 from feedlens.operators import hypothesis
+from feedlens.operators.sizing import attach_scalars
 from feedlens.sources.logs import CLEAN_LOGS_SQL
 
 ARMS = ("A", "B")
@@ -34,10 +35,8 @@ def period_units(clean_feed: DataFrame, start: str, end: str) -> DataFrame:
 def views_distribution(units: DataFrame) -> DataFrame:
     """Number and share of users at each view count."""
     counts = units.groupBy("views").agg(F.count(F.lit(1)).alias("users"))
-    total = units.agg(F.count(F.lit(1)).alias("_total")).withColumn("_one", F.lit(1))
-    # The total table has exactly one row.
-    return (counts.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
-            .select("views", "users", (F.col("users") / F.col("_total")).alias("p")))
+    total = units.agg(F.count(F.lit(1)).alias("_total"))
+    return attach_scalars(counts, total).select("views", "users", (F.col("users") / F.col("_total")).alias("p"))
 
 
 def ctr_distribution(clean_feed: DataFrame, start: str, end: str, digits: int = 2) -> DataFrame:
@@ -47,9 +46,8 @@ def ctr_distribution(clean_feed: DataFrame, start: str, end: str, digits: int =
                                                    F.count_if(F.col("action") == "like").alias("l"))
     vals = ud.where(F.col("v") > 0).select(floor_digits(F.col("l") / F.col("v"), digits).alias("value"))
     counts = vals.groupBy("value").agg(F.count(F.lit(1)).alias("users"))
-    total = vals.agg(F.count(F.lit(1)).alias("_total")).withColumn("_one", F.lit(1))
-    return (counts.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
-            .select("value", "users", (F.col("users") / F.col("_total")).alias("p")))
+    total = vals.agg(F.count(F.lit(1)).alias("_total"))
+    return attach_scalars(counts, total).select("value", "users", (F.col("users") / F.col("_total")).alias("p"))
 
 
 def available_sample_size(clean_feed: DataFrame, periods: list[tuple[str, str, str]], arms: int = 2) -> DataFrame:

@@ -20,3 +20,12 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataF
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def attach_scalars(rows: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Adds every column of a one-row DataFrame to `rows` as a scalar subquery.
+
+    Each value is computed once by its own small job and inlined into the
+    projection, so no join (and no nested-loop join) is planned.
+    """
+    return rows.select("*", *[one_row.select(c).scalar().alias(c) for c in one_row.columns])

@@ -422,8 +422,11 @@ def power_grid(spark: SparkSession, data_dir: str, replicates: int = SIMULATION_
 # --- forecasting ---------------------------------------------------------------------
 
 def _series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily series, checkpointed: it has one row per day and every forecasting
+    query reads it several times (splits, fits, scores)."""
+    storage_root(spark)
     return forecast.daily_activity(_feed(spark, data_dir), _messages(spark, data_dir),
-                                   logs.read_campaigns(spark, data_dir))
+                                   logs.read_campaigns(spark, data_dir)).checkpoint(eager=True)
 
 
 def daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -473,8 +476,8 @@ def backtest_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backtest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     s = _series(spark, data_dir)
-    sp = forecast.backtest_splits(s)
-    return forecast.backtest_scores(forecast.backtest_predict(sp, s), sp, s)
+    sp = forecast.backtest_splits(s).checkpoint(eager=True)
+    return forecast.backtest_scores(forecast.backtest_predict(sp, s).checkpoint(eager=True), sp, s)
 
 
 def best_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -484,10 +487,13 @@ def best_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_backtest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = ("country",)
     from feedlens import config
+    storage_root(spark)
     s = forecast.segment_activity(_feed(spark, data_dir), _messages(spark, data_dir), "country",
-                                  config.DEFAULT_PERIOD.first_date, config.DEFAULT_PERIOD.last_date)
-    sp = forecast.backtest_splits(s, keys)
-    return forecast.backtest_scores(forecast.backtest_predict(sp, s, keys=keys), sp, s, keys=keys)
+                                  config.DEFAULT_PERIOD.first_date,
+                                  config.DEFAULT_PERIOD.last_date).checkpoint(eager=True)
+    sp = forecast.backtest_splits(s, keys).checkpoint(eager=True)
+    preds = forecast.backtest_predict(sp, s, keys=keys).checkpoint(eager=True)
+    return forecast.backtest_scores(preds, sp, s, keys=keys)
 
 
 def damped_trend_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -505,10 +511,9 @@ def forecast_activity(spark: SparkSession, data_dir: str, periods: int = 30, win
     The winner is the lowest `metric` over `window` folds. Models that use
     active users get a damped-trend forecast of them as the future regressor.
     """
-    storage_root(spark)
-    s = _series(spark, data_dir).checkpoint(eager=True)
-    sp = forecast.backtest_splits(s)
-    preds = forecast.damped_backtest_predict(sp, s)
+    s = _series(spark, data_dir)
+    sp = forecast.backtest_splits(s).checkpoint(eager=True)
+    preds = forecast.damped_backtest_predict(sp, s).checkpoint(eager=True)
     scores = forecast.backtest_scores(preds, sp, s)
     best = forecast.best_model(scores).where((F.col("window") == window) & (F.col("metric") == metric))
     winner = best.collect()
@@ -554,8 +559,8 @@ def damped_backtest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     This is the table the forecasting job picks its model from.
     """
     s = _series(spark, data_dir)
-    sp = forecast.backtest_splits(s)
-    return forecast.backtest_scores(forecast.damped_backtest_predict(sp, s), sp, s)
+    sp = forecast.backtest_splits(s).checkpoint(eager=True)
+    return forecast.backtest_scores(forecast.damped_backtest_predict(sp, s).checkpoint(eager=True), sp, s)
 
 
 def sender_weekly_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -603,12 +608,10 @@ def destandardize(spark: SparkSession, data_dir: str, periods: int = 30) -> Data
     """Trend forecasts fitted on z-scores of total activity, converted back to original units."""
     s = _series(spark, data_dir)
     z = forecast.standardize(s, ("total_activity",))
-    stats = z.select("mean", "sd").distinct().withColumn("_one", F.lit(1))
+    stats = z.agg(F.first("mean").alias("mean"), F.first("sd").alias("sd"))
     zs = z.select("event_date", F.col("z").alias("total_activity"))
     fc = forecast.trend_forecast(forecast.trend_fit(zs), forecast.future_frame(zs, periods))
-    back = forecast.destandardize(fc.withColumn("_one", F.lit(1)), stats,
-                                  ("prediction_5", "prediction", "prediction_95"), ["_one"])
-    return back.drop("_one")
+    return forecast.destandardize(fc, stats, ("prediction_5", "prediction", "prediction_95"))
 
 
 def forecast_predict(spark: SparkSession, data_dir: str, periods: int = 30) -> DataFrame:
