@@ -145,8 +145,7 @@ def approx_daily_users(spark: SparkSession, data_dir: str, rsd: float = 0.02) ->
     Repeated rows cannot change a sketch, so this reads the validated rows
     without the exact de-duplication step.
     """
-    raw = logs.read_feed(spark, data_dir)
-    valid = logs.normalise_feed(raw.where(logs.feed_rejection().isNull()))
+    valid = logs.valid_feed(logs.read_feed(spark, data_dir))
     return valid.groupBy("event_date").agg(F.approx_count_distinct("user_id", rsd).cast("long").alias("dau_approx"))
 
 

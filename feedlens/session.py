@@ -49,6 +49,9 @@ def storage_root(spark: SparkSession) -> str:
 # example production and a test run); each namespace has its own tables and
 # stream checkpoints.
 NAMESPACE_CONF = "spark.feedlens.namespace"
+# Version of the written-table layout; a change of layout starts new tables and
+# stream checkpoints instead of reading ones written in the old layout.
+LAYOUT_VERSION = "v1"
 
 
 def dataset_folder(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -59,4 +62,4 @@ def dataset_folder(spark: SparkSession, data_dir: str, name: str) -> str:
     """
     tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
     namespace = spark.conf.get(NAMESPACE_CONF, "default")
-    return f"{storage_root(spark)}/feedlens/{namespace}/{tag}/{name}"
+    return f"{storage_root(spark)}/feedlens/{LAYOUT_VERSION}/{namespace}/{tag}/{name}"
