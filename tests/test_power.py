@@ -75,3 +75,14 @@ def test_simulation_is_partition_independent(spark):
     a = sorted(map(tuple, power.simulated_tests(units.repartition(1), 120, sc, 50).collect()))
     b = sorted(map(tuple, power.simulated_tests(units.repartition(5), 120, sc, 50).collect()))
     assert a == b
+
+
+def test_uplift_is_detected_when_users_are_alike(spark):
+    # Every user has 40 views and 20 likes, so arm A has no variance and any uplift shows.
+    units = spark.createDataFrame([(u, 40, 20) for u in range(1, 301)], "user_id long, views long, likes long")
+    sc = [{"name": "aa", "size": 150, "threshold": None},
+          {"name": "uplift", "size": 150, "threshold": 30, "triggered": False},
+          {"name": "high", "size": 150, "threshold": 50, "triggered": False}]
+    rates = {r.scenario: r.rate for r in power.rejection_rate(power.simulated_tests(units, 300, sc, 300)).collect()}
+    assert rates["uplift"] > 0.95
+    assert rates["aa"] == 0.0 and rates["high"] == 0.0
