@@ -150,7 +150,7 @@ def alert_text(c_service: str = "service", c_metric: str = "metric") -> F.Column
         F.coalesce(F.col("deviation") * 100.0, F.lit(float("nan"))))
 
 
-# --- reference SQL -------------------------------------------------------------
+# --- the same results in SQL, to check the jobs with DuckDB ---
 
 _BUCKETS_CTE = """,
 fb AS (

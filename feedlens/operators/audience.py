@@ -151,7 +151,7 @@ def weekly_lifecycle(user_days: DataFrame) -> DataFrame:
     return out.select("week_start", "status", F.coalesce("users", F.lit(0)).cast("long").alias("users"))
 
 
-# --- reference SQL -------------------------------------------------------------
+# --- the same results in SQL, to check the jobs with DuckDB ---
 
 ACTIVE_USERS_SQL = CLEAN_LOGS_SQL + """
 SELECT 'day' AS grain, event_date AS period_start, CAST(count(DISTINCT user_id) AS BIGINT) AS users

@@ -105,7 +105,7 @@ def dimension_slices(activity: DataFrame, dims: tuple[str, ...] = SLICE_DIMENSIO
     return agg.select("event_date", dimension.alias("dimension"), value.alias("dimension_value"), *MEASURES)
 
 
-# --- reference SQL -------------------------------------------------------------
+# --- the same results in SQL, to check the jobs with DuckDB ---
 
 _USER_TABLES_SQL = CLEAN_LOGS_SQL + """,
 user_daily_feed AS (

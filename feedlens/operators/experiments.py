@@ -236,7 +236,7 @@ def experiment_report(units: DataFrame, by: tuple[str, ...] = ("experiment_id",)
     return out.select(*by, *REPORT_COLUMNS)
 
 
-# --- reference SQL -------------------------------------------------------------
+# --- the same results in SQL, to check the jobs with DuckDB ---
 
 _UNITS_CTE = CLEAN_LOGS_SQL + """,
 units AS (

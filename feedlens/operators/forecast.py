@@ -419,7 +419,7 @@ def forecast_chained(series: DataFrame, periods: int = 30, keys: tuple[str, ...]
                                                   "prediction_5", "prediction", "prediction_95")
 
 
-# --- reference SQL -------------------------------------------------------------
+# --- the same results in SQL, to check the jobs with DuckDB ---
 
 _SERIES_CTE = CLEAN_LOGS_SQL + """,
 f AS (SELECT event_date, count(DISTINCT user_id) AS dau, count(*) AS actions FROM clean_feed GROUP BY 1),

@@ -191,7 +191,7 @@ def rejection_rate(tests: DataFrame) -> DataFrame:
                                          F.avg(F.col("reject").cast("double")).alias("rate"))
 
 
-# --- reference SQL -------------------------------------------------------------
+# --- the same results in SQL, to check the jobs with DuckDB ---
 
 VIEWS_DISTRIBUTION_SQL = CLEAN_LOGS_SQL + """,
 u AS (SELECT user_id, count(*) FILTER (WHERE action = 'view') AS views FROM clean_feed

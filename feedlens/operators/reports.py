@@ -122,7 +122,7 @@ def app_report_rows(overlap: DataFrame, mau: DataFrame, conv_os: DataFrame, conv
             .unionByName(conv(conv_source, "source", "conversion_source")))
 
 
-# --- reference SQL -------------------------------------------------------------
+# --- the same results in SQL, to check the jobs with DuckDB ---
 
 _KPIS_CTE = """,
 kpis AS (

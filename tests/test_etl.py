@@ -90,7 +90,7 @@ def test_daily_load_twice_changes_nothing(spark, sf001, scratch):
 def test_backfill_restart_after_a_stop(spark, sf001, scratch):
     feed, msgs = logs.load_clean_feed(spark, sf001), logs.load_clean_messages(spark, sf001)
     target, progress = f"{scratch}/slices", f"{scratch}/progress"
-    full = jobs.backfill(spark, feed, msgs, f"{scratch}/reference", f"{scratch}/reference_progress")
+    full = jobs.backfill(spark, feed, msgs, f"{scratch}/expected", f"{scratch}/expected_progress")
     expected = sorted(map(tuple, full.collect()), key=str)
     # A stopped run: one chunk finished and recorded, a second chunk written but not recorded.
     sinks.create_table_if_absent(spark, target, schemas.SLICE_SCHEMA)
