@@ -5,7 +5,8 @@ watermark; each window is emitted once, in append mode, when event time has
 passed its end by the allowed lateness. Rows arriving behind the watermark are
 dropped, as the window they belong to is already final.
 
-Distinct users of an open window are kept as a set in the state store; the
+Distinct users are counted by two chained aggregations, per (window, user)
+and then per window, so no state row holds a window's whole user set; the
 state of a window is released as soon as it is emitted.
 """
 
@@ -36,11 +37,19 @@ def valid_message_events(raw: DataFrame, lateness: str,
 
 
 def feed_window_metrics(events: DataFrame, minutes: int = 15) -> DataFrame:
-    """Per closed window: users, views, likes and CTR (ts is the window start)."""
-    agg = events.groupBy(F.window("event_time", f"{minutes} minutes").alias("w")).agg(
-        F.size(F.collect_set("user_id")).cast("long").alias("users"),
+    """Per closed window: users, views, likes and CTR (ts is the window start).
+
+    Two chained aggregations: per (window, user) first, then per window. Each
+    state row stays small (one user's counts, or one window's counters), so a
+    window with millions of users is never held as one set.
+    """
+    width = f"{minutes} minutes"
+    per_user = events.groupBy(F.window("event_time", width).alias("w"), "user_id").agg(
         F.count_if(F.col("action") == "view").alias("views"),
         F.count_if(F.col("action") == "like").alias("likes"))
+    agg = per_user.groupBy(F.window(F.window_time("w"), width).alias("w")).agg(
+        F.count(F.lit(1)).alias("users"), F.sum("views").cast("long").alias("views"),
+        F.sum("likes").cast("long").alias("likes"))
     return agg.select(F.col("w.start").cast("timestamp_ntz").alias("ts"), "users", "views", "likes",
                       ratio("likes", "views").alias("ctr"))
 
@@ -53,10 +62,12 @@ def service_window_metrics(feed_events: DataFrame, message_events: DataFrame, mi
                            F.lit(0).alias("is_message"))
     m = message_events.select(F.lit("messenger").alias("service"), "event_time", "user_id",
                               F.lit(0).alias("is_view"), F.lit(0).alias("is_like"), F.lit(1).alias("is_message"))
-    agg = f.unionByName(m).groupBy("service", F.window("event_time", f"{minutes} minutes").alias("w")).agg(
-        F.size(F.collect_set("user_id")).cast("long").alias("users"),
-        F.sum("is_view").cast("long").alias("views"), F.sum("is_like").cast("long").alias("likes"),
-        F.sum("is_message").cast("long").alias("messages"))
+    width = f"{minutes} minutes"
+    per_user = f.unionByName(m).groupBy("service", F.window("event_time", width).alias("w"), "user_id").agg(
+        F.sum("is_view").alias("views"), F.sum("is_like").alias("likes"), F.sum("is_message").alias("messages"))
+    agg = per_user.groupBy("service", F.window(F.window_time("w"), width).alias("w")).agg(
+        F.count(F.lit(1)).alias("users"), F.sum("views").cast("long").alias("views"),
+        F.sum("likes").cast("long").alias("likes"), F.sum("messages").cast("long").alias("messages"))
     return agg.select("service", F.col("w.start").cast("timestamp_ntz").alias("ts"), "users", "views", "likes",
                       "messages")
 
