@@ -124,6 +124,82 @@ def retention_cohorts(user_days: DataFrame) -> DataFrame:
                       ratio(F.coalesce("users", F.lit(0)), F.col("cohort_size")).alias("retention"))
 
 
+RETENTION_SEGMENTS = ("os", "source")
+
+
+def _first_row_key(segments: tuple[str, ...]) -> F.Column:
+    """Sort key of a row for "earliest row": ts, then known segment values, then the smallest."""
+    fields = [F.col("ts").alias("ts")]
+    for s in segments:
+        fields += [F.col(s).isNull().alias(f"{s}_missing"), F.col(s).alias(s)]
+    return F.struct(*fields)
+
+
+def segment_cohort_days(rows: DataFrame, segments: tuple[str, ...] = RETENTION_SEGMENTS) -> DataFrame:
+    """Active users per cohort date, first-day segment and day number.
+
+    `rows` holds (user_id, ts, event_date, *segments) for every active row. A
+    user belongs to one segment for good: the values on their earliest row
+    (ties on ts go to known values, then the smallest). Later days count the
+    user whatever platform or source they came back on.
+
+    Rows are first reduced to one per user and day with a partial aggregate,
+    so a user with a large share of all rows collapses map-side; the per-user
+    window then sees at most one row per day. The result is small: cohorts
+    times segments times days.
+    """
+    per_day = rows.groupBy("user_id", "event_date").agg(F.min(_first_row_key(segments)).alias("k"))
+    first = F.min("k").over(Window.partitionBy("user_id"))
+    keyed = per_day.select("user_id", "event_date", first.alias("first"))
+    return (keyed.groupBy(F.to_date("first.ts").alias("cohort_date"),
+                          *[F.col(f"first.{s}").alias(s) for s in segments],
+                          F.datediff("event_date", F.to_date("first.ts")).alias("day_number"))
+            .agg(F.count(F.lit(1)).alias("users")))
+
+
+def retention_by_segment(active: DataFrame, segments: tuple[str, ...] = RETENTION_SEGMENTS) -> DataFrame:
+    """Day-N retention from `segment_cohort_days`, with explicit zeros.
+
+    Every (cohort, segment) gets day numbers 0 up to the last active date.
+    Missing segment values form their own group, matched null-safely.
+    """
+    group_keys = ["cohort_date", *segments]
+    sizes = active.where(F.col("day_number") == 0).select(*group_keys, F.col("users").alias("cohort_size"))
+    last = active.agg(F.max(F.date_add("cohort_date", "day_number")).alias("last_date"))
+    grid = (attach_scalars(sizes, last)
+            .select(*group_keys, "cohort_size",
+                    F.explode(F.sequence(F.lit(0), F.datediff("last_date", "cohort_date"))).alias("day_number")))
+    g, a = grid.alias("g"), active.alias("a")
+    cond = [F.col(f"g.{k}").eqNullSafe(F.col(f"a.{k}")) for k in group_keys + ["day_number"]]
+    users = F.coalesce(F.col("a.users"), F.lit(0))
+    return g.join(a, cond, "left").select(
+        *[F.col(f"g.{k}").alias(k) for k in group_keys], F.col("g.day_number").cast("int").alias("day_number"),
+        F.col("g.cohort_size").alias("cohort_size"), users.cast("long").alias("users"),
+        ratio(users, F.col("g.cohort_size")).alias("retention"))
+
+
+RETENTION_BY_SEGMENT_SQL = CLEAN_LOGS_SQL + """,
+act AS (SELECT user_id, ts, event_date, os, source FROM clean_feed
+        UNION ALL SELECT user_id, ts, event_date, os, source FROM clean_messages),
+ud AS (SELECT DISTINCT user_id, event_date FROM act),
+ranked AS (SELECT user_id, CAST(ts AS DATE) AS cohort_date, os, source,
+                  row_number() OVER (PARTITION BY user_id ORDER BY ts, os NULLS LAST, source NULLS LAST) AS rn
+           FROM act),
+firsts AS (SELECT user_id, cohort_date, os, source FROM ranked WHERE rn = 1),
+a AS (SELECT f.cohort_date, f.os, f.source, CAST(ud.event_date - f.cohort_date AS INTEGER) AS day_number,
+             count(*) AS users
+      FROM ud JOIN firsts f USING (user_id) GROUP BY 1, 2, 3, 4),
+sizes AS (SELECT cohort_date, os, source, users AS cohort_size FROM a WHERE day_number = 0),
+grid AS (SELECT s.cohort_date, s.os, s.source, s.cohort_size, CAST(g.d AS INTEGER) AS day_number
+         FROM sizes s, (SELECT max(event_date) AS last_date FROM ud) l,
+              LATERAL (SELECT unnest(range(0, CAST(l.last_date - s.cohort_date AS BIGINT) + 1)) AS d) g)
+SELECT g.cohort_date, g.os, g.source, g.day_number, CAST(g.cohort_size AS BIGINT) AS cohort_size,
+       CAST(coalesce(a.users, 0) AS BIGINT) AS users, coalesce(a.users, 0) / g.cohort_size AS retention
+FROM grid g LEFT JOIN a ON g.cohort_date = a.cohort_date AND g.os IS NOT DISTINCT FROM a.os
+  AND g.source IS NOT DISTINCT FROM a.source AND g.day_number = a.day_number
+"""
+
+
 STATUSES = ("new", "retained", "returned", "gone")
 
 

@@ -201,6 +201,14 @@ def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
                                                                 _messages_set(spark, data_dir)))
 
 
+def retention_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day-N retention by cohort, split by the platform and traffic source of each user's first row."""
+    cols = ["user_id", "ts", "event_date", *audience.RETENTION_SEGMENTS]
+    rows = _feed_set(spark, data_dir).select(*cols).unionByName(_messages_set(spark, data_dir).select(*cols))
+    active = audience.segment_cohort_days(rows).checkpoint(eager=True)
+    return audience.retention_by_segment(active)
+
+
 def weekly_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.weekly_lifecycle(audience.active_user_days(_feed_set(spark, data_dir), None))
 

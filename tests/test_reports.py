@@ -47,6 +47,29 @@ def test_lifecycle_statuses(spark):
     assert len(got) == 4 * 4
 
 
+def test_retention_by_segment_uses_first_row_and_zero_fills(spark):
+    t = dt.datetime
+    rows = [
+        # user 1: two rows at the same first instant; the smaller platform wins the tie
+        (1, t(2025, 11, 3, 8), "iOS", "ads"), (1, t(2025, 11, 3, 8), "Android", "ads"),
+        (1, t(2025, 11, 5, 9), "iOS", "organic"),
+        # user 2: first row has no platform, a later row that day has one; the known value is not borrowed
+        (2, t(2025, 11, 3, 7), None, "organic"), (2, t(2025, 11, 3, 9), "iOS", "organic"),
+        # user 3: many rows on one day, back on day 1
+        *[(3, t(2025, 11, 3, 10, m), "Android", "ads") for m in range(50)],
+        (3, t(2025, 11, 4, 10), "Android", "ads"),
+    ]
+    df = spark.createDataFrame(rows, "user_id long, ts timestamp_ntz, os string, source string")
+    df = df.withColumn("event_date", F.to_date("ts"))
+    got = {(r.os, r.source, r.day_number): (r.cohort_size, r.users)
+           for r in audience.retention_by_segment(audience.segment_cohort_days(df)).collect()}
+    assert got[("Android", "ads", 0)] == (2, 2)
+    assert got[("Android", "ads", 1)] == (2, 1)
+    assert got[("Android", "ads", 2)] == (2, 1)
+    assert got[(None, "organic", 0)] == (1, 1) and got[(None, "organic", 2)] == (1, 0)
+    assert len(got) == 2 * 3
+
+
 def test_feed_report_sends_once_per_run_date(spark, sf001, scratch):
     feed = logs.load_clean_feed(spark, sf001)
     for _ in range(2):
