@@ -41,19 +41,33 @@ def arm_days(experiments: DataFrame) -> DataFrame:
                        F.explode(F.sequence("start_date", "end_date")).alias("event_date"))
 
 
-def user_ctr(clean_feed: DataFrame, experiments: DataFrame) -> DataFrame:
+UNKNOWN_SEGMENT = "unknown"
+
+
+def user_ctr(clean_feed: DataFrame, experiments: DataFrame, segment: str | None = None) -> DataFrame:
     """The unit table: likes, views and CTR per experiment, arm and user.
 
     The arm-day table has one row per experiment arm and day; it is broadcast
     after a size check and matched on (exp_group, event_date), so the feed is
     scanned once for all experiments.
+
+    With `segment` (e.g. "os"), each unit also carries that attribute from
+    the user's earliest row inside the experiment (ties go to a known value,
+    then the smallest; "unknown" when no row has one). It is a partial
+    aggregate like the counts, so a user with many rows reduces map-side.
     """
     days = broadcast_if_small(arm_days(experiments))
-    rows = clean_feed.where(F.col("exp_group").isNotNull()).select("exp_group", "event_date", "user_id", "action")
+    cols = ["exp_group", "event_date", "user_id", "action"] + (["ts", segment] if segment else [])
+    rows = clean_feed.where(F.col("exp_group").isNotNull()).select(*cols)
     joined = rows.join(days, ["exp_group", "event_date"], "inner")
-    units = joined.groupBy("experiment_id", "arm", "exp_group", "user_id").agg(
-        F.count_if(F.col("action") == "like").alias("likes"),
-        F.count_if(F.col("action") == "view").alias("views"))
+    aggs = [F.count_if(F.col("action") == "like").alias("likes"),
+            F.count_if(F.col("action") == "view").alias("views")]
+    if segment:
+        aggs.append(F.min(F.struct(F.col("ts"), F.col(segment).isNull().alias("missing"),
+                                   F.col(segment).alias("value"))).alias("first_row"))
+    units = joined.groupBy("experiment_id", "arm", "exp_group", "user_id").agg(*aggs)
+    if segment:
+        units = units.withColumn(segment, F.coalesce(F.col("first_row.value"), F.lit(UNKNOWN_SEGMENT))).drop("first_row")
     return units.withColumn("ctr", ratio("likes", "views"))
 
 

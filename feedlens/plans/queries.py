@@ -345,6 +345,18 @@ def experiments_all_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.experiment_report(units)
 
 
+def experiment_segment_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All six methods per finished CTR experiment and platform, to see whether an effect differs by OS.
+
+    Each user is placed on the platform of their earliest row in the experiment,
+    so the arms of every platform are disjoint and the tests stay valid.
+    """
+    storage_root(spark)
+    exps = experiments.finished_experiments(logs.read_experiments(spark, data_dir))
+    units = experiments.user_ctr(_feed(spark, data_dir), exps, segment="os").checkpoint(eager=True)
+    return experiments.experiment_report(units, by=("experiment_id", "os"))
+
+
 # --- sample size and power -----------------------------------------------------------
 
 def _week_units(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,6 +27,20 @@ def test_all_experiments_report_matches_single_report(spark, sf01):
     assert one.count() == 6
 
 
+def test_platform_report_is_the_report_of_each_platform(spark, sf01):
+    from feedlens.operators import experiments
+    seg = q.experiment_segment_report(spark, sf01)
+    exps = experiments.finished_experiments(logs.read_experiments(spark, sf01))
+    units = experiments.user_ctr(logs.load_clean_feed(spark, sf01), exps, segment="os").checkpoint(eager=True)
+    for (v,) in seg.select("os").distinct().collect():
+        one = experiments.experiment_report(units.where(F.col("os") == v))
+        assert _rows(seg.where(F.col("os") == v), drop=("os",)) == _rows(one)
+    whole = q.experiments_all_report(spark, sf01).where("method = 'welch_ctr'")
+    split = seg.where("method = 'welch_ctr'").groupBy("experiment_id").agg(F.sum("n1").alias("n1"),
+                                                                          F.sum("n2").alias("n2"))
+    assert _rows(split) == _rows(whole.select("experiment_id", "n1", "n2"))
+
+
 def test_bucket_assignment_matches_python_xxhash(spark, sf01):
     units = q.user_ctr(spark, sf01).toPandas()
     units["bucket"] = [xxhash.xxh64_intdigest(struct.pack("<q", int(u)), seed=0) % 50 for u in units["user_id"]]
