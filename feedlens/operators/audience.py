@@ -71,6 +71,38 @@ def same_day_message_share(clean_feed: DataFrame, clean_messages: DataFrame) ->
     return out.withColumn("share", ratio("viewers_who_sent", "viewers"))
 
 
+def conversion_funnel(clean_feed: DataFrame, clean_messages: DataFrame) -> DataFrame:
+    """Per day, an ordered funnel: viewers, viewers who then liked, likers who then sent a message.
+
+    A user liked "then" when a like comes at or after their first view of the
+    day, and messaged "then" when a sent message comes at or after that first
+    such like. The last step holds exactly when some like lies between the
+    first view and the last sent message of the day, so each user-day needs
+    only its first view and last message (partial aggregates) and one pass
+    over its likes. The like rows join a table with one row per user-day; a
+    user-day with very many likes is split by adaptive skew-join handling.
+    """
+    keys = ["user_id", "event_date"]
+    first_view = (clean_feed.where(F.col("action") == "view").groupBy(*keys)
+                  .agg(F.min("ts").alias("first_view")))
+    last_sent = clean_messages.groupBy(*keys).agg(F.max("ts").alias("last_sent"))
+    viewers = first_view.join(last_sent, keys, "left")
+    likes = clean_feed.where(F.col("action") == "like").select(*keys, "ts")
+    after_view = F.col("ts") >= F.col("first_view")
+    before_sent = F.coalesce(F.col("ts") <= F.col("last_sent"), F.lit(False))
+    steps = (likes.join(viewers, keys).groupBy(*keys)
+             .agg(F.max(after_view).alias("liked"), F.max(after_view & before_sent).alias("messaged")))
+    per_user = viewers.select(*keys).join(steps, keys, "left")
+    out = per_user.groupBy("event_date").agg(
+        F.count(F.lit(1)).alias("viewers"),
+        F.count_if(F.coalesce("liked", F.lit(False))).alias("likers"),
+        F.count_if(F.coalesce("messaged", F.lit(False))).alias("messagers"))
+    return out.select("event_date", "viewers", "likers", "messagers",
+                      ratio("likers", "viewers").alias("like_rate"),
+                      ratio("messagers", "likers").alias("message_rate"),
+                      ratio("messagers", "viewers").alias("conversion"))
+
+
 def message_volume(clean_messages: DataFrame) -> DataFrame:
     return clean_messages.groupBy("event_date").agg(F.count(F.lit(1)).alias("messages"),
                                                     F.count_distinct("user_id").alias("senders"))
@@ -278,6 +310,24 @@ LEFT JOIN (SELECT DISTINCT event_date, user_id FROM clean_messages) s
 GROUP BY v.event_date
 """
 
+CONVERSION_FUNNEL_SQL = CLEAN_LOGS_SQL + """,
+v AS (SELECT user_id, event_date, min(ts) AS first_view FROM clean_feed WHERE action = 'view' GROUP BY 1, 2),
+l AS (SELECT v.user_id, v.event_date,
+             (SELECT min(f.ts) FROM clean_feed f WHERE f.action = 'like' AND f.user_id = v.user_id
+                AND f.event_date = v.event_date AND f.ts >= v.first_view) AS first_like
+      FROM v),
+u AS (SELECT l.event_date, l.first_like IS NOT NULL AS liked,
+             EXISTS (SELECT 1 FROM clean_messages m WHERE m.user_id = l.user_id AND m.event_date = l.event_date
+                       AND m.ts >= l.first_like) AS messaged
+      FROM l)
+SELECT event_date, CAST(count(*) AS BIGINT) AS viewers, CAST(count(*) FILTER (WHERE liked) AS BIGINT) AS likers,
+       CAST(count(*) FILTER (WHERE messaged) AS BIGINT) AS messagers,
+       count(*) FILTER (WHERE liked) / count(*) AS like_rate,
+       count(*) FILTER (WHERE messaged) / nullif(count(*) FILTER (WHERE liked), 0) AS message_rate,
+       count(*) FILTER (WHERE messaged) / count(*) AS conversion
+FROM u GROUP BY event_date
+"""
+
 MESSAGE_VOLUME_SQL = CLEAN_LOGS_SQL + """
 SELECT event_date, CAST(count(*) AS BIGINT) AS messages, CAST(count(DISTINCT user_id) AS BIGINT) AS senders
 FROM clean_messages GROUP BY event_date

@@ -184,6 +184,10 @@ def same_day_message_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.same_day_message_share(_feed_set(spark, data_dir), _messages_set(spark, data_dir))
 
 
+def conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audience.conversion_funnel(_feed_set(spark, data_dir), _messages_set(spark, data_dir))
+
+
 def message_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.message_volume(_messages(spark, data_dir))
 

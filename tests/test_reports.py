@@ -70,6 +70,24 @@ def test_retention_by_segment_uses_first_row_and_zero_fills(spark):
     assert len(got) == 2 * 3
 
 
+def test_conversion_funnel_respects_step_order(spark):
+    t = dt.datetime
+    feed = [
+        (1, "like", t(2025, 11, 3, 7)), (1, "view", t(2025, 11, 3, 8)),   # like before the first view only
+        (2, "view", t(2025, 11, 3, 8)), (2, "like", t(2025, 11, 3, 9)),   # message before the like only
+        (3, "view", t(2025, 11, 3, 8)), (3, "like", t(2025, 11, 3, 9)),   # message at the like's instant
+        (4, "view", t(2025, 11, 3, 8)), (4, "like", t(2025, 11, 3, 8)),   # no message at all
+        *[(5, "like", t(2025, 11, 3, 10, m)) for m in range(40)], (5, "view", t(2025, 11, 3, 9)),
+    ]
+    msgs = [(2, t(2025, 11, 3, 8, 30)), (3, t(2025, 11, 3, 9)), (5, t(2025, 11, 3, 10, 20))]
+    f = spark.createDataFrame(feed, "user_id long, action string, ts timestamp_ntz").withColumn("event_date", F.to_date("ts"))
+    m = spark.createDataFrame(msgs, "user_id long, ts timestamp_ntz").withColumn("event_date", F.to_date("ts"))
+    r = audience.conversion_funnel(f, m).collect()
+    assert len(r) == 1
+    assert (r[0].viewers, r[0].likers, r[0].messagers) == (5, 4, 2)
+    assert r[0].message_rate == 0.5 and r[0].conversion == 0.4
+
+
 def test_feed_report_sends_once_per_run_date(spark, sf001, scratch):
     feed = logs.load_clean_feed(spark, sf001)
     for _ in range(2):
