@@ -1,8 +1,8 @@
 """SimHash fingerprints of texts, and the search for all fingerprints within a Hamming radius.
 
-A text's terms are its words and its pairs of neighbouring words. Each occurrence
-of a term votes on every bit of the fingerprint with the term's hash, so a term
-weighs as much as it occurs. Everything runs in Spark SQL functions.
+A text's terms are its words and its pairs of neighbouring words. Each distinct term
+votes on every bit of the fingerprint with its hash; pairs, which say more about a
+text than single words, weigh more. Everything runs in Spark SQL functions.
 """
 
 from __future__ import annotations
@@ -13,29 +13,35 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BITS = 64
+WORD_WEIGHT, PAIR_WEIGHT = 1, 3
 HALF = 0x0000000100000001  # a bit in the lower and one in the upper half of a long
 
 
 def terms(text: Column) -> Column:
-    """Hashes of the words and word pairs of a text in lower case; an empty text has one, empty word."""
+    """Array of (weight, hashes): the distinct words, and the distinct pairs, of a text in lower case.
+
+    An empty text has one, empty word.
+    """
     words = F.transform(F.split(F.trim(F.lower(text)), r"\s+"), lambda w: F.xxhash64(w))
     pairs = F.zip_with(
         F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))),
         F.slice(words, 2, F.size(words)),
         lambda a, b: F.xxhash64(a, b),
     )
-    return F.concat(words, pairs)
+    weighted = ((WORD_WEIGHT, words), (PAIR_WEIGHT, pairs))
+    return F.array(*(F.struct(F.lit(w).alias("weight"), F.array_distinct(h).alias("hashes")) for w, h in weighted))
 
 
 def fingerprints(texts: DataFrame, text: str, keys: list[str]) -> DataFrame:
     """`keys` and `fingerprint` (long), one row for each distinct `keys`; equal texts get equal fingerprints.
 
-    Two bits share one sum: their counts lie in the halves of a long. A bit is set
-    if more than half of the votes are for it.
+    Two bits share one sum: their weights add up in the halves of a long. A bit is
+    set if more than half of the weight is for it.
     """
-    votes = texts.select(*keys, F.explode(terms(F.coalesce(F.col(text), F.lit("")))).alias("term"))
-    sums = [F.sum(F.shiftrightunsigned("term", i).bitwiseAND(F.lit(HALF))).alias(f"v{i}") for i in range(BITS // 2)]
-    counted = votes.groupBy(*keys).agg(F.count("*").alias("votes"), *sums)
+    kinds = texts.select(*keys, F.explode(terms(F.coalesce(F.col(text), F.lit("")))).alias("kind"))
+    votes = kinds.select(*keys, "kind.weight", F.explode("kind.hashes").alias("term"))
+    sums = [F.sum(F.col("weight") * F.shiftrightunsigned("term", i).bitwiseAND(F.lit(HALF))).alias(f"v{i}") for i in range(BITS // 2)]
+    counted = votes.groupBy(*keys).agg(F.sum("weight").alias("votes"), *sums)
 
     def bit(i: int) -> Column:
         count = F.shiftrightunsigned(f"v{i % 32}", i // 32 * 32).bitwiseAND(F.lit(0xFFFFFFFF))
