@@ -38,8 +38,8 @@ def fingerprints(texts: DataFrame, text: str, keys: list[str]) -> DataFrame:
     Two bits share one sum: their weights add up in the halves of a long. A bit is
     set if more than half of the weight is for it.
     """
-    kinds = texts.select(*keys, F.explode(terms(F.coalesce(F.col(text), F.lit("")))).alias("kind"))
-    votes = kinds.select(*keys, "kind.weight", F.explode("kind.hashes").alias("term"))
+    kinds = texts.select(*keys, F.explode(terms(F.coalesce(F.col(text), F.lit("")))).alias("voters"))
+    votes = kinds.select(*keys, "voters.weight", F.explode("voters.hashes").alias("term"))
     sums = [F.sum(F.col("weight") * F.shiftrightunsigned("term", i).bitwiseAND(F.lit(HALF))).alias(f"v{i}") for i in range(BITS // 2)]
     counted = votes.groupBy(*keys).agg(F.sum("weight").alias("votes"), *sums)
 

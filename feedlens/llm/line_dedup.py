@@ -71,15 +71,17 @@ def remove_widespread_lines(
         .groupBy("found_key")
         .agg(F.collect_set("line").alias("found_lines"))
     )
+    lines = _lines(F.col(f"row.{text}"))
     kept = F.filter(
-        _lines(F.col(text)),
+        lines,
         lambda line: (F.char_length(F.trim(line)) < least_chars) | ~F.array_contains("found_lines", _line_hash(line)),
     )
-    joined = documents.join(found, documents[key] == found["found_key"], "left")
+    rows = documents.select(F.struct(*documents.columns).alias("row"))
+    joined = rows.join(found, F.col(f"row.{key}") == F.col("found_key"), "left")
     removed = F.col("found_lines").isNotNull()
     cleaned = {
-        text: F.when(removed, F.array_join(kept, "\n")).otherwise(F.col(text)),
-        "lines_removed": F.when(removed, F.size(_lines(F.col(text))) - F.size(kept)).otherwise(0).cast("long"),
+        text: F.when(removed, F.array_join(kept, "\n")).otherwise(F.col(f"row.{text}")),
+        "lines_removed": F.when(removed, F.size(lines) - F.size(kept)).otherwise(0).cast("long"),
     }
-    others = [F.col(c) for c in documents.columns if c not in cleaned]
-    return joined.select(*others, *(c.alias(name) for name, c in cleaned.items()))
+    columns = {c: F.col(f"row.{c}") for c in documents.columns} | cleaned
+    return joined.select(*(value.alias(name) for name, value in columns.items()))

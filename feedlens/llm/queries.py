@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from feedlens.llm import (
     fingerprints,
     html_text,
+    jaccard_groups,
     language_id,
     license_rules,
     line_dedup,
@@ -21,9 +22,14 @@ from feedlens.llm.byte_bpe import ByteBpe
 from feedlens.llm.tables import id_remainder, read_table
 
 
-def encode_and_decode(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
+def rank_file(folder: str | None = None) -> str:
+    """The multilingual rank file of a tokenizer folder, by default the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+
+
+def encode_and_decode(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token count and digests of every document's token ids and of the bytes they decode to."""
-    bpe = ByteBpe(spark, rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    bpe = ByteBpe(spark, rank_file(tokenizer_dir))
     encoded = read_table(spark, data_dir, "documents").select("doc_id", bpe.encode(F.col("text")).alias("ids"))
     return encoded.select(
         "doc_id",
@@ -53,18 +59,18 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.withColumn("n_chars", F.char_length("text").cast("long"))
 
 
-def learn_quality(spark: SparkSession, data_dir: str) -> quality_votes.LabelledVectors:
+def learn_quality(spark: SparkSession, data_dir: str, documents: DataFrame) -> quality_votes.LabelledVectors:
     """The quality model of a folder's labels; a third of the documents, by id, is held out of the learning."""
     labels = read_table(spark, data_dir, "labels").filter(id_remainder(F.col("doc_id"), 3) != 1)
-    return quality_votes.fit_votes(read_table(spark, data_dir, "documents"), "text", labels, "quality", "doc_id")
+    return quality_votes.fit_votes(documents, "text", labels, "quality", "doc_id")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document, and whether it is likelier good than not."""
-    score = quality_votes.quality_score(spark, F.col("text"), learn_quality(spark, data_dir))
+    documents = read_table(spark, data_dir, "documents")
+    score = quality_votes.quality_score(spark, F.col("text"), learn_quality(spark, data_dir, documents))
     return (
-        read_table(spark, data_dir, "documents")
-        .select("doc_id", (id_remainder(F.col("doc_id"), 3) == 1).alias("held_out"), score.alias("score"))
+        documents.select("doc_id", (id_remainder(F.col("doc_id"), 3) == 1).alias("held_out"), score.alias("score"))
         .withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
     )
 
@@ -138,3 +144,10 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
         fingerprints.likeness(F.col("own"), F.col("following")).alias("near_next"),
         F.when(is_query, F.coalesce("count", F.lit(0))).alias("near_count"),
     )
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents linked by at least 90 % of their three-word shingles, with the component of each."""
+    return jaccard_groups.link_documents(read_table(spark, data_dir, "documents"), words=3, percent=90).select(
+        "doc_id", "n_shingles", "component_id", "n_links"
+    )
