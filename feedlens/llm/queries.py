@@ -116,21 +116,25 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = fingerprints.with_next_text(read_table(spark, data_dir, "documents"), "doc_id", "text", ranges)
     edited = fingerprints.replace_last_third(F.col("text"), F.col("next_text"))
+    digest = lambda text, name: [F.xxhash64(F.lit(i), text).alias(f"{name}_{i}") for i in range(2)]
     rows = rows.select(
         F.monotonically_increasing_id().alias("row"),
         F.col("key").alias("doc_id"),
         F.char_length("text").cast("long").alias("n_chars"),
         "text",
-        "next_text",
         edited.alias("edited"),
+        *digest("text", "own"),
+        *digest("next_text", "next"),
     ).withColumn("edited_sha256", F.sha2(F.col("edited").cast("binary"), 256))
-    keys = ["row", "doc_id", "n_chars", "edited_sha256"]
-    kinds = F.array(*(F.struct(F.lit(i).alias("kind"), F.col(c).alias("text")) for i, c in enumerate(["text", "edited", "next_text"])))
+    keys = ["row", "doc_id", "n_chars", "edited_sha256", "own_0", "own_1", "next_0", "next_1"]
+    kinds = F.array(*(F.struct(F.lit(c).alias("kind"), F.col(c).alias("text")) for c in ("text", "edited")))
     texts = rows.select(*keys, F.explode(kinds).alias("t")).select(*keys, "t.kind", "t.text")
     each = fingerprints.fingerprints(texts, "text", [*keys, "kind"])
-    own, other, following = (F.max(F.when(F.col("kind") == i, F.col("fingerprint"))) for i in range(3))
-    found = each.groupBy(*keys).agg(own.alias("own"), other.alias("edited"), following.alias("following")).checkpoint()
-    is_query = F.col("doc_id") % 50 == 0
+    own, other = (F.max(F.when(F.col("kind") == c, F.col("fingerprint"))) for c in ("text", "edited"))
+    found = each.groupBy(*keys).agg(own.alias("own"), other.alias("edited")).checkpoint()
+    # The next document's fingerprint is that of any document with the same text.
+    following = found.groupBy(F.col("own_0").alias("next_0"), F.col("own_1").alias("next_1"))
+    found = found.join(following.agg(F.max("own").alias("following")), ["next_0", "next_1"])
     prints = found.select("doc_id", F.col("own").alias("fingerprint"))
     near = fingerprints.within_radius(prints.filter(is_query), prints).filter("query <> found").groupBy("query").count()
     text_of = lambda value: F.lpad(F.lower(F.hex(value)), 16, "0")
