@@ -103,6 +103,9 @@ def top_k(rows: DataFrame, row_id: str, weights: Column, is_query: Column, k: in
                 q, c, s = best_of_block(batch["queries"][i].values, batch["candidates"][i].values, k)
                 yield pa.RecordBatch.from_pydict({"query_id": q, "found_id": c, "score": s})
 
+    # Few bytes stand for much work here, so the pairs are spread by number, not by size.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = pairs.repartition(tasks, "candidates_block", "queries_block")
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "found_id")
     return (
         pairs.select("queries", "candidates")
