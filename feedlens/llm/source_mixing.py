@@ -94,49 +94,51 @@ def mix_sources(
     its size, which damps large sources. Documents of a source come in the order of
     a hash of their key. Each fills its characters (at least one) from `mix_offset`
     on, and lies in the block where it starts. A missing source counts as an empty
-    name, a null text as empty; every row and column is returned.
+    name, a null text as empty; every row is returned,
+    with every column whose name does not start with `mix_`.
     """
+    kept = [c for c in documents.columns if not c.startswith("mix_")]
     rows = documents.select(
-        F.struct(*documents.columns).alias("row"),
+        *kept,
         F.coalesce(F.col(source).cast("string"), F.lit("")).alias("mix_source"),
-        F.greatest(F.lit(1), F.coalesce(F.char_length(text), F.lit(1))).cast("long").alias("size"),
-        F.xxhash64(key).alias("draw"),
+        F.greatest(F.lit(1), F.coalesce(F.char_length(text), F.lit(1))).cast("long").alias("mix_size"),
+        F.xxhash64(key).alias("mix_draw"),
     )
-    sizes = dict(rows.groupBy("mix_source").agg(F.sum("size")).collect())
+    sizes = dict(rows.groupBy("mix_source").agg(F.sum("mix_size")).collect())
     if not sizes:
         return documents.withColumns({"mix_slot": F.lit(0).cast("long"), "mix_offset": F.lit(0).cast("long")})
     if weights is None:
         weights = {s: n**0.5 for s, n in sizes.items()}
     shares = {s: weights.get(s, min(weights.values())) for s in sizes}
     schedule = spark.createDataFrame(plan({s: -(-n // block_chars) for s, n in sizes.items()}, shares), PLAN_SCHEMA)
+    schedule = schedule.select("mix_source", F.struct(*schedule.columns[1:]).alias("mix_plan"))
 
     # A source's running size comes from chunks of it, so that no task holds a large source.
     n_chunks = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     total = sum(sizes.values())
-    chunks = spark.createDataFrame([(s, -(-n * n_chunks // total)) for s, n in sizes.items()], "mix_source string, chunks long")
-    rows = rows.join(F.broadcast(chunks), "mix_source").withColumn("chunk", F.pmod("draw", "chunks"))
-    before = Window.partitionBy("mix_source").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = spark.createDataFrame([(s, -(-n * n_chunks // total)) for s, n in sizes.items()], "mix_source string, mix_chunks long")
+    rows = rows.join(F.broadcast(chunks), "mix_source").withColumn("mix_chunk", F.pmod("mix_draw", "mix_chunks"))
+    before = Window.partitionBy("mix_source").orderBy("mix_chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (  # one row for each chunk
-        rows.groupBy("mix_source", "chunk")
-        .agg(F.sum("size").alias("chunk_size"))
-        .select("mix_source", "chunk", F.coalesce(F.sum("chunk_size").over(before), F.lit(0)).alias("chunk_start"))
+        rows.groupBy("mix_source", "mix_chunk")
+        .agg(F.sum("mix_size").alias("mix_chunk_size"))
+        .select("mix_source", "mix_chunk", F.coalesce(F.sum("mix_chunk_size").over(before), F.lit(0)).alias("mix_chunk_start"))
     )
     inside = (
-        Window.partitionBy("mix_source", "chunk").orderBy("draw", f"row.{key}").rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy("mix_source", "mix_chunk").orderBy("mix_draw", key).rowsBetween(Window.unboundedPreceding, -1)
     )
     placed = (
-        rows.withColumn("offset", F.coalesce(F.sum("size").over(inside), F.lit(0)))
-        .join(F.broadcast(offsets), ["mix_source", "chunk"])
-        .withColumn("offset", F.col("offset") + F.col("chunk_start"))
-        .withColumn("block", F.floor(F.col("offset") / block_chars))
+        rows.withColumn("mix_offset", F.coalesce(F.sum("mix_size").over(inside), F.lit(0)))
+        .join(F.broadcast(offsets), ["mix_source", "mix_chunk"])
+        .withColumn("mix_offset", F.col("mix_offset") + F.col("mix_chunk_start"))
+        .withColumn("mix_block", F.floor(F.col("mix_offset") / block_chars))
         .join(F.broadcast(schedule), "mix_source")  # (number of sources) squared rows at most
-        .filter("block >= from_block and block < to_block")
+        .filter("mix_block >= mix_plan.from_block and mix_block < mix_plan.to_block")
     )
-    step = F.col("block") - F.col("from_block")
+    step = F.col("mix_block") - F.col("mix_plan.from_block")
     slot = (
-        F.col("first_slot")
-        + F.floor(step / F.col("weight")) * F.col("period")
-        + F.get("slots", (step % F.col("weight")).cast("int"))
+        F.col("mix_plan.first_slot")
+        + F.floor(step / F.col("mix_plan.weight")) * F.col("mix_plan.period")
+        + F.get("mix_plan.slots", (step % F.col("mix_plan.weight")).cast("int"))
     )
-    kept = [F.col(f"row.{c}").alias(c) for c in documents.columns if c not in ("mix_slot", "mix_offset")]
-    return placed.select(*kept, slot.alias("mix_slot"), F.col("offset").alias("mix_offset"))
+    return placed.select(*kept, slot.alias("mix_slot"), "mix_offset")
