@@ -74,11 +74,11 @@ def remove_widespread_lines(
     lines = _lines(F.col(f"row.{text}"))
     kept = F.filter(
         lines,
-        lambda line: (F.char_length(F.trim(line)) < least_chars) | ~F.array_contains("found_lines", _line_hash(line)),
+        lambda line: (F.char_length(F.trim(line)) < least_chars) | ~F.array_contains(found["found_lines"], _line_hash(line)),
     )
     rows = documents.select(F.struct(*documents.columns).alias("row"))
-    joined = rows.join(found, F.col(f"row.{key}") == F.col("found_key"), "left")
-    removed = F.col("found_lines").isNotNull()
+    joined = rows.join(found, F.col(f"row.{key}") == found["found_key"], "left")
+    removed = found["found_lines"].isNotNull()
     cleaned = {
         text: F.when(removed, F.array_join(kept, "\n")).otherwise(F.col(f"row.{text}")),
         "lines_removed": F.when(removed, F.size(lines) - F.size(kept)).otherwise(0).cast("long"),
