@@ -60,27 +60,29 @@ def hash_uniform(seed: int, *parts: Column) -> Column:
     return F.shiftrightunsigned(h, 11).cast("double") * F.lit(2.0 ** -53)
 
 
-def _poisson_cdf(lam: float, tail: float = 1e-15) -> list[float]:
-    cdf, term, k = [], math.exp(-lam), 0
-    total = term
-    while True:
+def _poisson_cdf(lam: float, tail: float = 1e-15) -> tuple[int, list[float]]:
+    """First value and cumulative probabilities of the Poisson values that matter in double precision."""
+    span = 9 * math.sqrt(lam) + 40
+    first = max(0, math.floor(lam - span))
+    cdf, total, k = [], 0.0, first
+    while k <= lam or 1.0 - total > tail and k <= lam + span:
+        total += math.exp(k * math.log(lam) - lam - math.lgamma(k + 1))
         cdf.append(total)
-        if 1.0 - total < tail or k > 200:
-            return cdf
         k += 1
-        term *= lam / k
-        total += term
+    return first, cdf
 
 
 def poisson_draw(u: Column, lam: float) -> Column:
-    """Poisson(lam) variate by inverting the CDF at the uniform `u`.
+    """Poisson(lam) variate by inverting the CDF at the uniform `u`, for a mean of any size.
 
-    A chain of `when` tests in increasing order stops at the first threshold
-    above `u`, so the expected number of comparisons is about 1 + lam.
+    For small means a chain of `when` tests stops at the first threshold above
+    `u`; larger means count the thresholds at or below it.
     """
     if lam <= 0:
         return F.lit(0)
-    cdf = _poisson_cdf(lam)
+    first, cdf = _poisson_cdf(lam)
+    if lam > 20:
+        return F.size(F.filter(F.array(*map(F.lit, cdf)), lambda c: c <= u)) + first
     out = F.when(u < F.lit(cdf[0]), F.lit(0))
     for k, c in enumerate(cdf[1:], start=1):
         out = out.when(u < F.lit(c), F.lit(k))

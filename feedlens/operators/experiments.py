@@ -10,12 +10,14 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlens.functions.columns import hash_bucket, hash_uniform, poisson_draw, ratio
+from feedlens.functions.columns import hash_bucket, ratio
 from feedlens.operators import hypothesis
-from feedlens.operators.sizing import attach_scalars, broadcast_if_small
+from feedlens.operators.sizing import attach_scalars, within_dates
 from feedlens.session import storage_root
 from feedlens.sources.logs import CLEAN_LOGS_SQL
 
@@ -47,16 +49,17 @@ UNKNOWN_SEGMENT = "unknown"
 def user_ctr(clean_feed: DataFrame, experiments: DataFrame, segment: str | None = None) -> DataFrame:
     """The unit table: likes, views and CTR per experiment, arm and user.
 
-    The arm-day table has one row per experiment arm and day; it is broadcast
-    after a size check and matched on (exp_group, event_date), so the feed is
-    scanned once for all experiments.
+    The arm-day table has one row per experiment arm and day and is matched on
+    (exp_group, event_date), so the feed is scanned once for all experiments, and
+    only over their dates.
 
     With `segment` (e.g. "os"), each unit also carries that attribute from
     the user's earliest row inside the experiment (ties go to a known value,
     then the smallest; "unknown" when no row has one). It is a partial
     aggregate like the counts, so a user with many rows reduces map-side.
     """
-    days = broadcast_if_small(arm_days(experiments))
+    days = arm_days(experiments)
+    clean_feed = within_dates(clean_feed, experiments)
     cols = ["exp_group", "event_date", "user_id", "action"] + (["ts", segment] if segment else [])
     rows = clean_feed.where(F.col("exp_group").isNotNull()).select(*cols)
     joined = rows.join(days, ["exp_group", "event_date"], "inner")
@@ -107,7 +110,7 @@ def metric_histogram(units: DataFrame, value: str = "ctr", bins: int = 100,
         F.least(F.floor((F.col(value) - F.col("lo")) / width) + 1, F.lit(bins))).cast("int")
     tagged = attach_scalars(vals, rng)
     counts = tagged.groupBy(*by, idx.alias("bin")).agg(F.count(F.lit(1)).alias("users"))
-    arms = attach_scalars(vals.select(*by).distinct(), rng)
+    arms = attach_scalars(units.select(*by).distinct(), rng)
     grid = arms.select(*by, "lo", "hi", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
     out = grid.join(counts, [*by, "bin"], "left")
     w = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
@@ -175,22 +178,36 @@ def poisson_bootstrap(units: DataFrame, replicates: int = 2000, seed: int = 2024
                       by: tuple[str, ...] = ("exp_group",)) -> DataFrame:
     """Poisson(1)-weighted bootstrap of each arm's ratio of sums.
 
-    Each (replicate, arm, user) weight is a hashed Poisson draw, so a seed gives
-    the same rows on any partitioning. Replicates are generated inside the scan
-    of the unit table and folded into a partial aggregate, so the
-    users x replicates expansion is never shuffled or stored.
+    Users with the same counts are interchangeable, and a sum of Poisson(1)
+    weights is Poisson with their number as mean, so weights are drawn once per
+    distinct (arm, likes, views) and replicate: the work does not grow with the
+    number of users. Draws are seeded by those values, so a seed gives the same
+    rows on any partitioning.
     """
-    spark = units.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    spread = units.select(*by, "user_id", num, den).repartition(parts, "user_id")
-    reps = spread.select(*by, "user_id", num, den,
-                         F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("replicate"))
-    parts_h = [F.col(c).cast("long") for c in by]
-    u = hash_uniform(seed, F.col("replicate").cast("long"), *parts_h, F.col("user_id"))
-    w = poisson_draw(u, 1.0)
-    agg = reps.withColumn("_w", w).groupBy("replicate", *by).agg(
-        F.sum(F.col("_w") * F.col(num)).alias("_num"), F.sum(F.col("_w") * F.col(den)).alias("_den"))
-    return agg.select(F.col("replicate").cast("int"), *by, ratio("_num", "_den").alias("ctr"))
+    counts = [F.coalesce(F.col(c), F.lit(0)).alias(n) for c, n in ((num, "_num"), (den, "_den"))]
+    equal = units.groupBy(*by, *counts).agg(
+        F.count(F.lit(1)).alias("_users"))
+    equal = equal.withColumn("_seed", F.shiftrightunsigned(F.xxhash64(F.lit(seed), *by, "_num", "_den"), 1))
+
+    def draw(batches):
+        sums = {}
+        for pdf in batches:
+            for row in pdf.itertuples(index=False):
+                key = tuple(row[:len(by)])
+                weights = np.random.default_rng(row[-1]).poisson(row[-2], replicates)
+                pair = sums.setdefault(key, np.zeros((2, replicates)))
+                pair += weights * np.array([[row[-4]], [row[-3]]])
+        for key, (likes, views) in sums.items():
+            out = pd.DataFrame({"replicate": np.arange(1, replicates + 1, dtype="int32"), "_num": likes, "_den": views})
+            for name, value in zip(by, key):
+                out[name] = value
+            yield out[["replicate", *by, "_num", "_den"]]
+
+    types = dict(units.dtypes)
+    schema = ", ".join(["replicate int", *(f"`{c}` {types[c]}" for c in by), "_num double", "_den double"])
+    sums = equal.mapInPandas(draw, schema).groupBy("replicate", *by).agg(
+        F.sum("_num").alias("_num"), F.sum("_den").alias("_den"))
+    return sums.select("replicate", *by, ratio("_num", "_den").alias("ctr"))
 
 
 def bootstrap_difference(boot: DataFrame, control=1, treatment=2, arm: str = "exp_group",

@@ -17,12 +17,13 @@ from pyspark.sql import types as T
 
 from feedlens.functions.columns import ratio
 from feedlens.operators import damped_trend
-from feedlens.operators.sizing import attach_scalars, broadcast_if_small
+from feedlens.operators.sizing import attach_scalars
 from feedlens.sources.logs import CLEAN_LOGS_SQL
 
 SERIES_METRICS = ("dau", "actions", "messages", "total_activity")
 TRENDS = ("linear", "loglinear")
 Z_90 = damped_trend.Z_90
+TREND_BOUND = 1.645  # standard errors from the prediction to its 5% and 95% bounds
 REGRESSION_TERMS = ("intercept", "t", "dau", "campaign")
 # The six damped local-trend variants: two global trends, each with no
 # regressor, active users, or active users and the campaign flag.
@@ -44,7 +45,7 @@ def join_on_keys(rows: DataFrame, per_series: DataFrame, keys: tuple[str, ...])
     as scalar subqueries instead of a join.
     """
     if keys:
-        return rows.join(F.broadcast(per_series), list(keys), "inner")
+        return rows.join((per_series), list(keys), "inner")
     return attach_scalars(rows, per_series)
 
 
@@ -61,7 +62,7 @@ def daily_activity(clean_feed: DataFrame, clean_messages: DataFrame, campaigns:
     m = clean_messages.groupBy("event_date").agg(F.count(F.lit(1)).alias("messages"))
     j = f.join(m, "event_date", "full_outer")
     zero = F.lit(0).cast("long")
-    days = broadcast_if_small(campaign_days(campaigns).withColumn("_c", F.lit(1)))
+    days = (campaign_days(campaigns).withColumn("_c", F.lit(1)))
     out = j.select("event_date", F.coalesce("dau", zero).alias("dau"), F.coalesce("actions", zero).alias("actions"),
                    F.coalesce("messages", zero).alias("messages"))
     out = out.withColumn("total_activity", F.col("actions") + F.col("messages"))
@@ -102,7 +103,7 @@ def destandardize(forecast: DataFrame, stats: DataFrame, cols: tuple[str, ...],
 
     With no `on`, `stats` is one row and its values are scalar subqueries.
     """
-    j = forecast.join(F.broadcast(stats), list(on), "inner") if on else attach_scalars(forecast, stats)
+    j = forecast.join((stats), list(on), "inner") if on else attach_scalars(forecast, stats)
     return j.withColumns({c: F.col(c) * F.col("sd") + F.col("mean") for c in cols}).drop("sd", "mean")
 
 
@@ -143,11 +144,11 @@ def trend_fit(series: DataFrame, y: str = "total_activity", keys: tuple[str, ...
 def trend_forecast(fit: DataFrame, future: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """Point forecast with 5% and 95% bounds, sigma = sqrt(sse / (n - 2))."""
     per_trend = future.withColumn("trend", F.explode(F.array(*[F.lit(t) for t in TRENDS])))
-    j = per_trend.join(F.broadcast(fit), [*keys, "trend"], "inner")
+    j = per_trend.join((fit), [*keys, "trend"], "inner")
     pred = F.col("intercept") + F.col("slope") * _trend_x(F.col("trend"), F.col("t"))
     sigma = F.sqrt(F.try_divide(F.col("sse"), F.col("n") - 2))
-    return j.select(*keys, "trend", "event_date", (pred - Z_90 * sigma).alias("prediction_5"),
-                    pred.alias("prediction"), (pred + Z_90 * sigma).alias("prediction_95"))
+    return j.select(*keys, "trend", "event_date", (pred - TREND_BOUND * sigma).alias("prediction_5"),
+                    pred.alias("prediction"), (pred + TREND_BOUND * sigma).alias("prediction_95"))
 
 
 _COEF_SCHEMA = "term string, coefficient double"
@@ -190,12 +191,15 @@ def forecast_components(series: DataFrame, coefficients: DataFrame, y: str = "to
                     (F.col(y) - trend - reg).alias("residual"))
 
 
-def model_information_criterion(trends: DataFrame, components: DataFrame, coefficients: DataFrame,
+def model_information_criterion(trends: DataFrame, components: DataFrame, series: DataFrame,
                                 keys: tuple[str, ...] = ()) -> DataFrame:
-    """BIC = n ln(sse/n) + k ln(n) of the trend fits and the regression; rank 1 is best."""
+    """BIC = n ln(sse/n) + k ln(n) of the trend fits and the regression; rank 1 is best.
+
+    k counts the intercept, the slope and each regressor that varies in `series`.
+    """
     t = trends.select(*keys, F.col("trend").alias("model"), "n", F.lit(2).alias("k"), "sse")
-    k_reg = coefficients.where(F.col("term").isin("dau", "campaign")).groupBy(*keys).agg(
-        (F.lit(2) + F.count_if(F.col("coefficient") != 0)).alias("k"))
+    varies = [(F.min(c) != F.max(c)).cast("int") for c in ("dau", "campaign")]
+    k_reg = series.groupBy(*keys).agg((F.lit(2) + varies[0] + varies[1]).alias("k"))
     r = components.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("residual") ** 2).alias("sse"))
     r = join_on_keys(r, k_reg, keys)
     r = r.select(*keys, F.lit("regression").alias("model"), "n", F.col("k").cast("int").alias("k"), "sse")
@@ -226,8 +230,7 @@ def backtest_splits(series: DataFrame, keys: tuple[str, ...] = (), min_train: in
                          (F.row_number().over(part.orderBy("event_date")) - 1).alias("i"),
                          F.count(F.lit(1)).over(part).alias("n"))
     folds = F.floor((F.col("n") - min_train - horizon) / step) + 1
-    rows = rows.withColumn("fold", F.explode(F.sequence(F.lit(1), F.greatest(folds, F.lit(0)))))
-    rows = rows.where(F.col("fold") >= 1)
+    rows = rows.withColumn("fold", F.explode(F.when(folds >= 1, F.sequence(F.lit(1).cast("long"), folds))))
     s = F.lit(min_train) + (F.col("fold") - 1) * step
     rows = rows.withColumn("window", F.explode(F.array(*[F.lit(w) for w in WINDOWS])))
     is_test = (F.col("i") >= s) & (F.col("i") < s + horizon)
@@ -475,8 +478,8 @@ p AS (SELECT f.trend, fut.event_date,
              f.intercept + f.slope * CASE WHEN f.trend = 'linear' THEN fut.t ELSE ln(1 + fut.t) END AS prediction,
              sqrt(f.sse / (f.n - 2)) AS sigma
       FROM fit2 f, fut)
-SELECT trend, event_date, prediction - 1.6448536269514722 * sigma AS prediction_5, prediction,
-       prediction + 1.6448536269514722 * sigma AS prediction_95
+SELECT trend, event_date, prediction - 1.645 * sigma AS prediction_5, prediction,
+       prediction + 1.645 * sigma AS prediction_95
 FROM p
 """
 

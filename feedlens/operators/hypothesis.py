@@ -23,11 +23,10 @@ def welch_from_moments(df: DataFrame, by: list[str], alpha: float = 0.05) -> Dat
     t is control minus treatment; t, df and p_value are NULL when an arm has
     fewer than two values or both variances are 0.
     """
-    se2 = F.col("var1") / F.col("n1") + F.col("var2") / F.col("n2")
+    a1, a2 = F.try_divide("var1", "n1"), F.try_divide("var2", "n2")
+    se2 = a1 + a2
     ok = (F.col("n1") >= 2) & (F.col("n2") >= 2) & (se2 > 0)
     t = F.when(ok, (F.col("mean1") - F.col("mean2")) / F.sqrt(se2))
-    a1 = F.col("var1") / F.col("n1")
-    a2 = F.col("var2") / F.col("n2")
     dof = F.when(ok, se2 * se2 / (a1 * a1 / (F.col("n1") - 1) + a2 * a2 / (F.col("n2") - 1)))
     out = df.select(*by, F.col("n1").cast("long").alias("n1"), F.col("n2").cast("long").alias("n2"),
                     F.col("mean1").cast("double").alias("mean1"), F.col("mean2").cast("double").alias("mean2"),
@@ -57,7 +56,7 @@ def welch_from_weighted_sums(sums: DataFrame, by: list[str], alpha: float = 0.05
     """
     def moments(w: str, s: str, ss: str):
         n = F.col(w).cast("double")
-        mean = F.col(s) / n
+        mean = F.try_divide(F.col(s), n)
         var = F.when(n > 1, (F.col(ss) - F.col(s) * F.col(s) / n) / (n - 1))
         return n, mean, F.greatest(var, F.lit(0.0))
 
@@ -104,18 +103,20 @@ def mann_whitney(values: DataFrame, value: str, arm: str, control, treatment,
               .withColumn("_hi", F.col("_off") + F.sum("t").over(within))
               .withColumn("_mid", F.col("_hi").cast("double") - (F.col("t") - 1) / 2.0))
     tt = F.col("t").cast("double")
-    agg = ranked.groupBy(*keys).agg(
+    # A single test has a row even when no value is left.
+    none = F.lit(0).cast("long")
+    agg = (ranked.groupBy(*keys) if by else ranked).agg(
         F.sum(F.col("c1") * F.col("_mid")).alias("r1"),
-        F.sum("c1").cast("long").alias("n1"), F.sum("c2").cast("long").alias("n2"),
+        F.coalesce(F.sum("c1").cast("long"), none).alias("n1"), F.coalesce(F.sum("c2").cast("long"), none).alias("n2"),
         F.sum(tt * tt * tt - tt).alias("ties"))
     n1, n2 = F.col("n1").cast("double"), F.col("n2").cast("double")
     big_n = n1 + n2
     u = F.col("r1") - n1 * (n1 + 1) / 2.0
-    var = n1 * n2 / 12.0 * ((big_n + 1) - F.col("ties") / (big_n * (big_n - 1)))
+    var = n1 * n2 / 12.0 * ((big_n + 1) - F.try_divide(F.col("ties"), big_n * (big_n - 1)))
     ok = (F.col("n1") > 0) & (F.col("n2") > 0) & (var > 0)
     z = F.when(ok, F.greatest(F.abs(u - n1 * n2 / 2.0) - 0.5, F.lit(0.0)) / F.sqrt(var))
-    out = agg.select(*keys, "n1", "n2", F.when((F.col("n1") > 0) & (F.col("n2") > 0), u).alias("u_statistic"),
+    out = agg.select(*by, "n1", "n2", F.when((F.col("n1") > 0) & (F.col("n2") > 0), u).alias("u_statistic"),
                      z.alias("z"))
     out = out.withColumn("p_value", normal_two_sided(F.col("z")))
     out = out.withColumn("reject", F.coalesce(F.col("p_value") < alpha, F.lit(False)))
-    return out.drop("_test") if not by else out
+    return out

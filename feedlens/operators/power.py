@@ -12,6 +12,8 @@ results do not depend on partitioning or retries.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -125,64 +127,49 @@ def simulated_tests(units: DataFrame, n_units: int, scenarios: list[dict], repli
     set. With `triggered`, both arms keep only copies whose original views
     reach the threshold. Returns (scenario, replicate, p_value, reject).
 
-    One row per (user, replicate) carries both arms' copy counts for every
-    scenario, so all scenarios share one scan and one pair of hashes. Copies
-    without uplift contribute w, w*x and w*x^2 directly; only the copies of
-    eligible users in arm B, which need their own draws, are expanded one row
-    per copy.
+    Users with the same views and likes are interchangeable: their copies are drawn
+    together, Poisson with their number times size / n_units as mean. Copies that get
+    the uplift are split by the probability of 0, 1 and 2 extra likes, which are
+    independent Poisson draws again. So the work depends on the distinct pairs of
+    views and likes, not on the number of users.
     """
-    rows = _spread(units).select(
-        "user_id", "views", "likes", F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("replicate"))
-    rep = F.col("replicate").cast("long")
-    u_a = hash_uniform(seed, F.lit(_COPIES).cast("long"), rep, F.lit(0).cast("long"), F.col("user_id"))
-    u_b = hash_uniform(seed, F.lit(_COPIES).cast("long"), rep, F.lit(1).cast("long"), F.col("user_id"))
-    lams = sorted({s["size"] / n_units for s in scenarios})
-    draws = {}
-    for j, lam in enumerate(lams):
-        draws[lam] = (f"_a{j}", f"_b{j}")
-    rows = rows.select("*", *[poisson_draw(u_a, lam).alias(a) for lam, (a, _) in draws.items()],
-                       *[poisson_draw(u_b, lam).alias(b) for lam, (_, b) in draws.items()])
-    x = F.col("likes").cast("double")
-    sums = []
-    for i, s in enumerate(scenarios):
-        a, b = draws[s["size"] / n_units]
-        thr = s.get("threshold")
-        keep = (F.col("views") >= F.lit(thr)) if s.get("triggered") else F.lit(True)
-        wa = F.when(keep, F.col(a)).otherwise(F.lit(0)).cast("double")
-        # Arm B copies that need no per-copy draw: all of them without uplift, else the ineligible ones.
-        plain_b = keep if thr is None else keep & (F.col("views") < F.lit(thr))
-        wb = F.when(plain_b, F.col(b)).otherwise(F.lit(0)).cast("double")
-        sums += [F.sum(wa).alias(f"w1_{i}"), F.sum(wa * x).alias(f"s1_{i}"), F.sum(wa * x * x).alias(f"ss1_{i}"),
-                 F.sum(wb).alias(f"w2_{i}"), F.sum(wb * x).alias(f"s2_{i}"), F.sum(wb * x * x).alias(f"ss2_{i}")]
-    wide = rows.groupBy("replicate").agg(*sums)
-    long = wide.select("replicate", F.explode(F.array(*[
-        F.struct(F.lit(s["name"]).alias("scenario"),
-                 *[F.col(f"{c}_{i}").alias(c) for c in ("w1", "s1", "ss1", "w2", "s2", "ss2")])
-        for i, s in enumerate(scenarios)])).alias("_s")).select("replicate", "_s.*")
-
-    treated = [(i, s) for i, s in enumerate(scenarios) if s.get("threshold") is not None]
-    if treated:
-        lowest = min(s["threshold"] for _, s in treated)
-        eligible = rows.where(F.col("views") >= F.lit(lowest))
-        spec = F.array(*[F.struct(F.lit(i).alias("_sid"), F.lit(s["name"]).alias("scenario"),
-                                  F.col(draws[s["size"] / n_units][1]).alias("_w"),
-                                  F.lit(s["threshold"]).alias("_thr")) for i, s in treated])
-        per = (eligible.select("replicate", "user_id", "views", "likes", F.explode(spec).alias("_s"))
-               .select("replicate", "user_id", "views", "likes", "_s.*")
-               .where((F.col("views") >= F.col("_thr")) & (F.col("_w") >= 1)))
-        copies = per.select("*", F.explode(F.sequence(F.lit(1), F.col("_w"))).alias("copy"))
-        extra = None
-        for i, s in treated:
-            e = _uplift_columns(uplift_seed, s["threshold"], reach)["extra_likes"]
-            extra = F.when(F.col("_sid") == i, e) if extra is None else extra.when(F.col("_sid") == i, e)
-        y = (F.col("likes") + extra).cast("double")
-        zero = F.lit(0.0)
-        boosted = copies.select("scenario", "replicate", zero.alias("w1"), zero.alias("s1"), zero.alias("ss1"),
-                                F.lit(1.0).alias("w2"), y.alias("s2"), (y * y).alias("ss2"))
-        long = long.unionByName(boosted).groupBy("scenario", "replicate").agg(
-            *[F.sum(c).alias(c) for c in ("w1", "s1", "ss1", "w2", "s2", "ss2")])
-    tests = hypothesis.welch_from_weighted_sums(long, ["scenario", "replicate"], alpha)
-    return tests.select("scenario", "replicate", "p_value", "reject")
+    pairs = units.groupBy("views", "likes").agg(F.count(F.lit(1)).alias("users"))
+
+    def simulate(batches):
+        sums = np.zeros((len(scenarios), 6, replicates))
+        for pdf in batches:
+            for views, likes, users in pdf[["views", "likes", "users"]].itertuples(index=False):
+                for i, s in enumerate(scenarios):
+                    threshold = s.get("threshold")
+                    if s.get("triggered") and views < threshold:
+                        continue
+                    mean = users * s["size"] / n_units
+                    rng = np.random.default_rng([seed, uplift_seed, i, views, likes])
+                    add_copies(sums[i, :3], rng.poisson(mean, replicates), likes)
+                    treated = threshold is not None and views >= threshold
+                    for extra, share in enumerate(extra_like_shares(views, likes, reach) if treated else [1.0]):
+                        add_copies(sums[i, 3:], rng.poisson(mean * share, replicates), likes + extra)
+        for s, columns in zip(scenarios, sums):
+            named = dict(zip(("w1", "s1", "ss1", "w2", "s2", "ss2"), columns))
+            yield pd.DataFrame({"scenario": s["name"], "replicate": np.arange(1, replicates + 1), **named})
+
+    schema = "scenario string, replicate long, w1 double, s1 double, ss1 double, w2 double, s2 double, ss2 double"
+    sums = pairs.mapInPandas(simulate, schema).groupBy("scenario", "replicate").agg(
+        *[F.sum(c).alias(c) for c in ("w1", "s1", "ss1", "w2", "s2", "ss2")])
+    tests = hypothesis.welch_from_weighted_sums(sums, ["scenario", "replicate"], alpha)
+    return tests.select("scenario", F.col("replicate").cast("int"), "p_value", "reject")
+
+
+def add_copies(sums: np.ndarray, copies: np.ndarray, value: int) -> None:
+    """Adds w, w*x and w*x^2 of each replicate's copies of a value to three rows of sums."""
+    sums += copies * np.array([[1.0], [value], [value * value]])
+
+
+def extra_like_shares(views: int, likes: int, reach: float) -> tuple[float, float, float]:
+    """Probabilities of 0, 1 and 2 extra likes: one or two extra views with probability `reach`, each liked at the user's CTR."""
+    p = min(1.0, likes / views) if views else 0.0
+    one, two = reach * (p / 2 + p * (1 - p)), reach * p * p / 2
+    return 1 - one - two, one, two
 
 
 def rejection_rate(tests: DataFrame) -> DataFrame:

@@ -1,25 +1,33 @@
-"""Size-checked broadcast joins.
-
-A side is broadcast only after its row count is measured below a limit; above
-it the join stays a shuffle join, which adaptive execution may still convert
-at run time from real sizes.
-"""
+"""Small tables next to large logs: date ranges as filters, and one-row tables as scalars."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_MAX_ROWS = 1_000_000
-
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
-    """`broadcast(df)` when it has at most `max_rows` rows, else `df` unchanged.
+def within_dates(rows: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Rows whose event_date lies in one of the (start_date, end_date) ranges.
 
-    Counting stops early: only `max_rows + 1` rows are ever read for the check.
+    The ranges come from a small planning table and enter as literals, so the
+    filter reaches the scan and nothing outside them is read or de-duplicated.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    found = ranges.select("start_date", "end_date").where("start_date <= end_date").distinct().collect()
+    inside = F.lit(False)
+    for start, end in merged(sorted(map(tuple, found))):
+        inside = inside | F.col("event_date").between(F.lit(start), F.lit(end))
+    return rows.where(inside)
+
+
+def merged(ranges: list[tuple]) -> list[tuple]:
+    """Sorted ranges with overlapping ones joined."""
+    out: list[tuple] = []
+    for start, end in ranges:
+        if out and start <= out[-1][1]:
+            out[-1] = (out[-1][0], max(end, out[-1][1]))
+        else:
+            out.append((start, end))
+    return out
 
 
 def attach_scalars(rows: DataFrame, one_row: DataFrame) -> DataFrame:

@@ -22,21 +22,16 @@ def write_clean_logs(raw: DataFrame, kind: str, clean_path: str, quarantine_path
                      period: config.LogPeriod = config.DEFAULT_PERIOD) -> None:
     """Writes validated rows partitioned by event_date and rejected rows with their reason.
 
-    Both writes replace what an earlier run of the same input wrote: clean
-    rows by dynamic partition overwrite, the quarantine by replacing the
-    partitions of the rejection reasons.
+    Both writes replace the whole table of an earlier run, so days and reasons
+    that no longer occur in the logs go too. Rows are rebalanced by size: a hot day
+    is split over tasks, and small ones share files.
     """
     if kind == "feed":
         clean, rejected = logs.clean_feed(raw, period), logs.feed_quarantine(raw, period)
     else:
         clean, rejected = logs.clean_messages(raw, period), logs.message_quarantine(raw, period)
-    # Range partitioning on (event_date, user_id) gives balanced tasks that each
-    # cover one or two days, so files stay few and large even when one day or
-    # user is hot, and each day's rows come clustered by user for later reads.
-    parts = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sinks.overwrite_partitions(clean.repartitionByRange(parts, "event_date", "user_id"), clean_path, "event_date")
-    (rejected.coalesce(max(1, parts // 8)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("reason").parquet(quarantine_path))
+    sinks.replace_table(clean.hint("rebalance", "event_date"), clean_path, "event_date")
+    sinks.replace_table(rejected.hint("rebalance", "reason"), quarantine_path, "reason")
 
 
 def read_clean(spark: SparkSession, clean_path: str, columns: list[str]) -> DataFrame:
@@ -80,9 +75,9 @@ def backfill(spark: SparkSession, clean_feed: DataFrame, clean_messages: DataFra
     own partitions, then records its dates in the progress table; a restart
     skips recorded dates and redoes the rest. A chunk stopped half-way is
     redone whole, and overwriting makes that safe, so every day ends up in the
-    table exactly once.
+    table exactly once. A finished run clears the progress table, so the next
+    one builds every day of the logs anew, and days that they no longer hold go.
     """
-    sinks.create_table_if_absent(spark, target, schemas.SLICE_SCHEMA)
     day_schema = "event_date date"
     sinks.create_table_if_absent(spark, progress, spark.createDataFrame([], day_schema).schema, partition_by=None)
     # The dates to build. Repeated rows never change the set of dates, so a caller
@@ -90,6 +85,8 @@ def backfill(spark: SparkSession, clean_feed: DataFrame, clean_messages: DataFra
     all_days = days if days is not None else (
         clean_feed.select("event_date").union(clean_messages.select("event_date")).distinct())
     done = spark.read.schema(day_schema).parquet(progress)
+    if done.isEmpty():
+        sinks.replace_table(spark.createDataFrame([], schemas.SLICE_SCHEMA), target, "event_date")
     todo = sorted(r.event_date for r in all_days.join(done, "event_date", "left_anti").collect())
     for i in range(0, len(todo), days_per_run):
         chunk = todo[i:i + days_per_run]
@@ -97,6 +94,7 @@ def backfill(spark: SparkSession, clean_feed: DataFrame, clean_messages: DataFra
         rows = rows.where(F.col("event_date").isin(*chunk))
         sinks.overwrite_partitions(rows, target, compact=True)
         spark.createDataFrame([(d,) for d in chunk], day_schema).write.mode("append").parquet(progress)
+    sinks.replace_table(spark.createDataFrame([], day_schema), progress)
     return sinks.read_partitioned(spark, target, schemas.SLICE_SCHEMA)
 
 

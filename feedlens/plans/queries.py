@@ -207,6 +207,7 @@ def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retention_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day-N retention by cohort, split by the platform and traffic source of each user's first row."""
+    storage_root(spark)
     cols = ["user_id", "ts", "event_date", *audience.RETENTION_SEGMENTS]
     rows = _feed_set(spark, data_dir).select(*cols).unionByName(_messages_set(spark, data_dir).select(*cols))
     active = audience.segment_cohort_days(rows).checkpoint(eager=True)
@@ -485,7 +486,7 @@ def forecast_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_information_criterion(spark: SparkSession, data_dir: str) -> DataFrame:
     s = _series(spark, data_dir)
     coefs = forecast.regression_coefficients(s)
-    return forecast.model_information_criterion(forecast.trend_fit(s), forecast.forecast_components(s, coefs), coefs)
+    return forecast.model_information_criterion(forecast.trend_fit(s), forecast.forecast_components(s, coefs), s)
 
 
 def backtest_splits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,8 +54,12 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> Da
     return spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])
 
 
-def replace_table(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
+def replace_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Replaces the whole table, with every partition that it had."""
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(path)
 
 
 def send_to_outbox(spark: SparkSession, messages: DataFrame, path: str) -> DataFrame:

@@ -49,11 +49,11 @@ class SliceUpdater:
         raw = batch.where(F.col(_KIND) == kind).select(*cols)
         reject = logs.feed_rejection(self.period) if kind == "feed" else logs.message_rejection(self.period)
         tagged = raw.withColumn("reason", reject)
-        (tagged.where(F.col("reason").isNotNull()).withColumn("batch_id", F.lit(batch_id)).coalesce(1)
+        (tagged.where(F.col("reason").isNotNull()).withColumn("batch_id", F.lit(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
          .parquet(f"{self.quarantine}/{kind}"))
         valid = tagged.where(F.col("reason").isNull()).drop("reason").withColumn("event_date", F.to_date("ts"))
-        valid.repartition("event_date").write.mode("append").partitionBy("event_date").parquet(
+        valid.repartition("event_date", "user_id").write.mode("append").partitionBy("event_date").parquet(
             f"{self.staging}/{kind}")
         return valid.select("event_date").distinct()
 

@@ -44,20 +44,33 @@ def test_uplift_rules(spark):
 
 
 def test_weighted_welch_equals_welch_on_materialised_copies(spark):
-    units = _units(spark, n=150)
-    reps = 5
-    tests = power.simulated_tests(units, 150, [{"name": "u", "size": 75, "threshold": 30, "triggered": False}], reps)
-    fast = {r.replicate: r.p_value for r in tests.collect()}
-    drawn = power.resample_users(units, size=75, n_units=150, replicates=reps)
-    a = (drawn.where("arm = 'A'").select("replicate", "likes", F.explode(F.sequence(F.lit(1), "copies")).alias("c"))
-         .select("replicate", F.lit(1).alias("arm"), F.col("likes").cast("double").alias("x")))
-    b = (power.inject_uplift(drawn.where("arm = 'B'"), threshold=30)
-         .select("replicate", F.lit(2).alias("arm"), (F.col("likes") + F.col("extra_likes")).cast("double").alias("x")))
-    slow = hypothesis.welch_ttest(a.unionByName(b), "x", "arm", 1, 2, by=["replicate"])
-    for r in slow.collect():
+    drawn = power.resample_users(_units(spark, n=150), size=75, n_units=150, replicates=5)
+    w, x = F.col("copies").cast("double"), F.col("likes")
+    sums = drawn.groupBy("replicate").agg(*[
+        F.sum(F.when(F.col("arm") == arm, w * factor).otherwise(0.0)).alias(f"{name}{i}")
+        for i, arm in ((1, "A"), (2, "B")) for name, factor in (("w", F.lit(1)), ("s", x), ("ss", x * x))])
+    fast = {r.replicate: r.p_value for r in hypothesis.welch_from_weighted_sums(sums, ["replicate"]).collect()}
+    copies = drawn.select("replicate", "arm", "likes", F.explode(F.sequence(F.lit(1), "copies")))
+    slow = hypothesis.welch_ttest(copies, "likes", "arm", "A", "B", by=["replicate"]).collect()
+    assert len(slow) == len(fast) == 5
+    for r in slow:
         assert fast[r.replicate] == pytest.approx(r.p_value, rel=1e-9)
 
 
+def test_simulation_draws_the_uplift_of_single_copies(spark):
+    users = spark.range(40000).select(F.col("id").alias("user_id"), F.lit(1).alias("replicate"), F.lit(1).alias("copies"),
+                                      F.lit(40).alias("views"), F.lit(10).alias("likes"))
+    seen = dict(power.inject_uplift(users, threshold=30).groupBy("extra_likes").count().collect())
+    for extra, share in enumerate(power.extra_like_shares(40, 10, 0.9)):
+        assert seen[extra] / 40000 == pytest.approx(share, abs=0.01)
+
+
+def test_simulated_tests_without_uplift_reject_at_their_level(spark):
+    scenario = {"name": "aa", "size": 400, "threshold": None, "triggered": False}
+    tests = power.simulated_tests(_units(spark), 400, [scenario], 4000)
+    assert power.rejection_rate(tests).first().rate == pytest.approx(0.05, abs=0.012)
+
+
 def test_aa_rate_is_near_alpha_and_uplift_raises_power(spark):
     units = _units(spark, n=600, heavy_share=0.3)
     scenarios = [{"name": "aa", "size": 300, "threshold": None},
