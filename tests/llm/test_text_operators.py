@@ -24,6 +24,8 @@ def test_bpe_matches_tiktoken_and_round_trips(spark):
         ranks = byte_bpe.parse_ranks(f.read())
     rnd = random.Random(5)
     texts = ODD_TEXTS + ["".join(rnd.choice("aeinst hé,.1\n") for _ in range(300)) for _ in range(20)]
+    # Words of every length around the one from which a piece has a tree of its own.
+    texts.append(" ".join("".join(rnd.choice("aeinstßé") for _ in range(n)) for n in range(1, 90)))
     own = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     bpe = byte_bpe.ByteBpe(spark, path)
     rows = _texts(spark, texts).select("doc_id", bpe.encode(F.col("text")).alias("ids"))
