@@ -34,8 +34,9 @@ Z_90 = 1.6448536269514722  # standard normal quantile of 0.95
 
 
 def trend_feature(t: np.ndarray, trend: str) -> np.ndarray:
+    """The global trend's regressor: time, its logarithm, or nothing for a flat one."""
     t = np.asarray(t, dtype=float)
-    return t if trend == "linear" else np.log1p(t)
+    return {"linear": t, "loglinear": np.log1p(t), "flat": np.zeros_like(t)}[trend]
 
 
 def nonnegative_lstsq(base: np.ndarray, regs: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.columns import hash_bucket, ratio
+from feedlens.functions.pvalues import normal_two_sided
 from feedlens.operators import hypothesis
 from feedlens.operators.sizing import attach_scalars, within_dates
 from feedlens.session import storage_root
@@ -267,6 +268,63 @@ def experiment_report(units: DataFrame, by: tuple[str, ...] = ("experiment_id",)
     return out.select(*by, *REPORT_COLUMNS)
 
 
+def split_check(valid_feed: DataFrame, experiments: DataFrame, last_date: str, alpha: float = 0.05) -> DataFrame:
+    """Whether each experiment's users were split evenly, and how many were seen in both arms.
+
+    Running experiments count up to `last_date`. The arms are planned to be equal,
+    which a chi-square test with one degree of freedom checks.
+    """
+    spans = experiments.withColumn("end_date", F.coalesce("end_date", F.lit(last_date).cast("date")))
+    days = arm_days(spans.where("start_date <= end_date"))
+    rows = within_dates(valid_feed, spans).select("exp_group", "event_date", "user_id")
+    in_arm = lambda arm: F.max((F.col("arm") == arm).cast("int"))
+    users = rows.join(days, ["exp_group", "event_date"]).groupBy("experiment_id", "user_id").agg(
+        in_arm(1).alias("control"), in_arm(2).alias("treatment"))
+    counts = users.groupBy("experiment_id").agg(
+        F.sum("control").alias("control_users"), F.sum("treatment").alias("treatment_users"),
+        F.sum(F.col("control") * F.col("treatment")).alias("users_in_both"))
+    out = experiments.select("experiment_id").join(counts, "experiment_id", "left").na.fill(0)
+    c, t = F.col("control_users").cast("double"), F.col("treatment_users").cast("double")
+    out = out.withColumn("chi2", F.try_divide((c - t) * (c - t), c + t))
+    # The square root of such a chi-square value is a standard normal deviation.
+    out = out.withColumn("p_value", normal_two_sided(F.sqrt("chi2")))
+    return out.withColumn("uneven", F.col("p_value") < alpha)
+
+
+def cuped_report(clean_feed: DataFrame, experiments: DataFrame) -> DataFrame:
+    """Welch's test per experiment on CTR adjusted for each user's CTR in as many days before it.
+
+    A user without views then counts with the mean earlier CTR. The adjustment
+    removes the part of the variance that the earlier CTR explains.
+    """
+    storage_root(clean_feed.sparkSession)
+    units = user_ctr(clean_feed, experiments).where("ctr is not null").select("experiment_id", "arm", "user_id", "ctr")
+    before = experiments.where("start_date <= end_date").select(
+        "experiment_id", F.expr("date_sub(start_date, datediff(end_date, start_date) + 1)").alias("start_date"),
+        F.date_sub("start_date", 1).alias("end_date"))
+    days = before.select("experiment_id", F.explode(F.sequence("start_date", "end_date")).alias("event_date"))
+    earlier = within_dates(clean_feed, before).select("event_date", "user_id", "action").join(days, "event_date")
+    earlier = earlier.groupBy("experiment_id", "user_id").agg(
+        ratio(F.count_if(F.col("action") == "like"), F.count_if(F.col("action") == "view")).alias("x"))
+    units = units.join(earlier, ["experiment_id", "user_id"], "left").checkpoint()
+
+    by = ["experiment_id"]
+    means = units.groupBy(*by).agg(F.count("x").alias("matched"), F.avg("x").alias("mean_x"))
+    filled = units.join(means, by).withColumn("x", F.coalesce("x", "mean_x"))
+    slopes = filled.groupBy(*by).agg(
+        F.coalesce(F.try_divide(F.covar_pop("x", "ctr"), F.var_pop("x")), F.lit(0.0)).alias("theta"))
+    shift = F.col("theta") * (F.col("x") - F.col("mean_x"))
+    adjusted = filled.join(slopes, by).withColumn("adjusted", F.col("ctr") - F.coalesce(shift, F.lit(0.0)))
+    kept = F.try_divide(F.var_pop("adjusted"), F.var_pop("ctr"))
+    spread = adjusted.groupBy(*by).agg(F.least(kept, F.when(kept.isNotNull(), 1.0)).alias("variance_ratio"))
+    tests = hypothesis.welch_ttest(adjusted, "adjusted", "arm", 1, 2, by=by)
+    out = experiments.select(*by)
+    for part in (means.drop("mean_x"), slopes, spread, tests):
+        out = out.join(part, by, "left")
+    return out.na.fill(0, ["matched", "theta", "n1", "n2"]).na.fill(False, ["reject"]).select(
+        *by, "matched", "theta", "variance_ratio", *hypothesis.WELCH_COLUMNS)
+
+
 # --- the same results in SQL, to check the jobs with DuckDB ---
 
 _UNITS_CTE = CLEAN_LOGS_SQL + """,

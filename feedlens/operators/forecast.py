@@ -296,7 +296,9 @@ def best_model(scores: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
 
 # --- damped local-trend models -----------------------------------------------------
 
-_MODEL_SPECS = {name: (trend, regs) for name, trend, regs in DAMPED_MODELS}
+# Models of one metric on its own, for series without regressors.
+PLAIN_MODELS = ("dlt_flat", "dlt_linear", "dlt_loglinear")
+_MODEL_SPECS = {name: (trend, regs) for name, trend, regs in (*DAMPED_MODELS, ("dlt_flat", "flat", ()))}
 
 
 def _fit_predict_group(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -422,6 +424,44 @@ def forecast_chained(series: DataFrame, periods: int = 30, keys: tuple[str, ...]
                                                   "prediction_5", "prediction", "prediction_95")
 
 
+HOLDOUT_DAYS = 30
+
+
+def forecast_with_holdout(series: DataFrame, y: str, periods: int = HOLDOUT_DAYS) -> DataFrame:
+    """Forecasts a daily ratio for `periods` dates, and again for its last `periods` known dates.
+
+    `series` has event_date and `y`. Both parts choose their model by backtest on
+    the days they may know, so the holdout shows what the forecast is worth.
+    Series shorter than two months have no holdout.
+    """
+    known = series.where(F.col(y).isNotNull()).select("event_date", F.col(y).cast("double").alias("y"))
+    known = known.withColumn("left", F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(F.desc("event_date"))))
+    known = known.withColumn("days", F.count(F.lit(1)).over(Window.partitionBy(F.lit(0))))
+    parts = F.when(F.col("days") >= 2 * periods, F.array(F.lit("forecast"), F.lit("holdout"))).otherwise(
+        F.array(F.lit("forecast")))
+    rows = known.withColumn("part", F.explode(parts)).withColumns({"dau": F.lit(0), "campaign": F.lit(0)})
+    held = (F.col("part") == "holdout") & (F.col("left") <= periods)
+    rows = rows.withColumn("held", held).checkpoint()
+    keys = ("part",)
+    train = rows.where("not held").select("part", "event_date", "y", "dau", "campaign")
+    splits = backtest_splits(train, keys, min_train=14, horizon=14).where("window = 'expanding'").checkpoint()
+    predictions = damped_backtest_predict(splits, train, "y", keys, PLAIN_MODELS).checkpoint()
+    scores = backtest_scores(predictions, splits, train, "y", keys)
+    best = best_model(scores, keys).where("metric = 'mae'").select("part", F.col("model").alias("best"))
+
+    first = train.groupBy("part").agg(F.min("event_date").alias("first"))
+    ahead = future_frame(train, periods, keys).where("part = 'forecast'").select(
+        "part", "event_date", F.lit(None).cast("double").alias("actual"))
+    wanted = ahead.union(rows.where("held").select("part", "event_date", "y"))
+    future = wanted.join(first, "part").select(
+        "part", "event_date", "actual", F.datediff("event_date", "first").alias("t"), F.lit(0).alias("dau"),
+        F.lit(0).alias("campaign"))
+    found = damped_forecast(train, future, "y", keys, PLAIN_MODELS).join(best, "part", "left")
+    found = found.where(F.col("model") == F.coalesce("best", F.lit(PLAIN_MODELS[0])))
+    bounds = [F.greatest(F.col(c), F.lit(0.0)).alias(c) for c in ("prediction_5", "prediction", "prediction_95")]
+    return found.join(wanted, ["part", "event_date"]).select("part", "event_date", "actual", *bounds)
+
+
 # --- the same results in SQL, to check the jobs with DuckDB ---
 
 _SERIES_CTE = CLEAN_LOGS_SQL + """,

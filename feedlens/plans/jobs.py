@@ -171,15 +171,32 @@ def alert_flags(clean_feed: DataFrame, clean_messages: DataFrame, now: str, minu
     return anomaly.detect_anomalies(anomaly.iqr_bands(series, keys, a, n), keys)
 
 
+def write_alert_charts(flags: DataFrame, alerts: DataFrame, charts: str) -> None:
+    """Stores each alerting series with its bands under the alert's key; a rerun replaces the alert's rows."""
+    keys = ["service", "metric"]
+    rows = flags.join(alerts.select(*keys, F.col("ts").alias("alert_ts")), keys).where(F.col("ts") <= F.col("alert_ts"))
+    sinks.create_table_if_absent(rows.sparkSession, charts, schemas.ALERT_CHART_SCHEMA, [*keys, "alert_ts"])
+    (rows.select(*schemas.ALERT_CHART_SCHEMA.names).coalesce(1).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*keys, "alert_ts").parquet(charts))
+
+
+def alert_charts(spark: SparkSession, alerts: DataFrame, charts: str) -> DataFrame:
+    """The stored chart rows of the given alerts."""
+    keys = alerts.select("service", "metric", F.col("ts").alias("alert_ts"))
+    stored = sinks.read_partitioned(spark, charts, schemas.ALERT_CHART_SCHEMA)
+    return stored.join(keys, ["service", "metric", "alert_ts"], "left_semi")
+
+
 def alert_check(spark: SparkSession, clean_feed: DataFrame, clean_messages: DataFrame, now: str, outbox: str,
-                minutes: int = 15) -> DataFrame:
+                charts: str, minutes: int = 15) -> DataFrame:
     """The 15-minute alert run: newest closed bucket of each metric against its band.
 
     One alert per anomalous series goes to the outbox, keyed by (service,
-    metric, ts); a rerun for the same `now` sends nothing twice.
+    metric, ts), and the series with its bands to the chart table; a rerun for
+    the same `now` sends and stores nothing twice.
     """
     storage_root(spark)
-    flags = alert_flags(clean_feed, clean_messages, now, minutes)
+    flags = alert_flags(clean_feed, clean_messages, now, minutes).checkpoint(eager=True)
     latest = anomaly.latest_per_series(flags).where(F.col("is_anomaly"))
     alerts = latest.select(*ALERT_COLUMNS).checkpoint(eager=True)
     message = alerts.select(
@@ -187,4 +204,5 @@ def alert_check(spark: SparkSession, clean_feed: DataFrame, clean_messages: Data
         F.concat_ws("/", F.lit("alert"), "service", "metric", F.date_format("ts", "yyyy-MM-dd'T'HH:mm")).alias("key"),
         F.col("ts"), anomaly.alert_text().alias("text"))
     sinks.send_to_outbox(spark, message, outbox)
+    write_alert_charts(flags, alerts, charts)
     return alerts

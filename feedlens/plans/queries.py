@@ -16,9 +16,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens import schemas
+from feedlens import config, schemas
 from feedlens.operators import (anomaly, audience, engagement, etl, experiments, forecast, hypothesis, power,
-                                reports)
+                                reports, users)
 from feedlens.plans import jobs
 from feedlens.session import dataset_folder, storage_root
 from feedlens.sources import logs
@@ -165,8 +165,24 @@ def campaign_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return engagement.campaign_comparison(_feed(spark, data_dir), logs.read_campaigns(spark, data_dir))
 
 
+def campaign_top_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three most liked posts published during each finished campaign, whose authors win its prizes."""
+    return engagement.campaign_top_posts(_feed(spark, data_dir), logs.read_posts(spark, data_dir),
+                                         logs.read_campaigns(spark, data_dir))
+
+
 # --- dashboard ---------------------------------------------------------------------
 
+def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per user with settled attributes and activity totals."""
+    return users.user_profiles(_feed(spark, data_dir), _messages(spark, data_dir))
+
+
+def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's visits to the app over both logs."""
+    return users.user_sessions(_feed(spark, data_dir), _messages(spark, data_dir))
+
+
 def active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.active_users(_feed_set(spark, data_dir)).select("grain", "period_start", "users")
 
@@ -251,7 +267,12 @@ def detect_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_check(spark: SparkSession, data_dir: str, now: str = ALERT_NOW) -> DataFrame:
     return jobs.alert_check(spark, _feed(spark, data_dir), _messages(spark, data_dir), now,
-                            dataset_folder(spark, data_dir, "outbox"))
+                            dataset_folder(spark, data_dir, "outbox"), dataset_folder(spark, data_dir, "alert_charts"))
+
+
+def alert_charts(spark: SparkSession, data_dir: str, now: str = ALERT_NOW) -> DataFrame:
+    """The chart rows sent with the alerts of one alert run: each alerting metric and its bands since yesterday."""
+    return jobs.alert_charts(spark, alert_check(spark, data_dir, now), dataset_folder(spark, data_dir, "alert_charts"))
 
 
 def segment_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -362,6 +383,18 @@ def experiment_segment_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.experiment_report(units, by=("experiment_id", "os"))
 
 
+def experiment_split_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each experiment, running ones included, split its users evenly and kept them to one arm."""
+    return experiments.split_check(_feed_set(spark, data_dir), logs.read_experiments(spark, data_dir),
+                                   config.DEFAULT_PERIOD.last_date)
+
+
+def experiments_cuped_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every finished CTR experiment retested on CTR adjusted for the users' earlier CTR."""
+    exps = experiments.finished_experiments(logs.read_experiments(spark, data_dir))
+    return experiments.cuped_report(_feed(spark, data_dir), exps)
+
+
 # --- sample size and power -----------------------------------------------------------
 
 def _week_units(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -510,7 +543,6 @@ def best_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_backtest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = ("country",)
-    from feedlens import config
     storage_root(spark)
     s = forecast.segment_activity(_feed(spark, data_dir), _messages(spark, data_dir), "country",
                                   config.DEFAULT_PERIOD.first_date,
@@ -551,6 +583,12 @@ def forecast_activity(spark: SparkSession, data_dir: str, periods: int = 30, win
         "model", "horizon", "event_date", "prediction_5", "prediction", "prediction_95")
 
 
+def forecast_likes_per_post(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Likes per post for the 30 days ahead, and for the last 30 known days as a test of the forecast."""
+    storage_root(spark)
+    return forecast.forecast_with_holdout(likes_per_post(spark, data_dir), "likes_per_post")
+
+
 # --- streaming -----------------------------------------------------------------------
 
 def stream_bucket_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

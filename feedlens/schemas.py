@@ -81,3 +81,14 @@ OUTBOX_SCHEMA = T.StructType([
     T.StructField("ts", T.TimestampNTZType()),
     T.StructField("text", T.StringType()),
 ])
+
+# The points of an alerting metric and its bands, stored under the alert's key.
+ALERT_CHART_SCHEMA = T.StructType([
+    T.StructField("service", T.StringType()),
+    T.StructField("metric", T.StringType()),
+    T.StructField("alert_ts", T.TimestampNTZType()),
+    T.StructField("ts", T.TimestampNTZType()),
+    T.StructField("value", T.DoubleType()),
+    T.StructField("up", T.DoubleType()),
+    T.StructField("low", T.DoubleType()),
+])

@@ -23,7 +23,7 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def create_table_if_absent(spark: SparkSession, path: str, schema: T.StructType,
-                           partition_by: str | None = "event_date") -> None:
+                           partition_by: str | list[str] | None = "event_date") -> None:
     """Creates an empty Parquet table with `schema` unless one is there."""
     if table_exists(spark, path):
         return

@@ -101,8 +101,8 @@ def test_feed_report_sends_once_per_run_date(spark, sf001, scratch):
 
 def test_alert_check_sends_each_alert_once(spark, sf001, scratch):
     feed, msgs = logs.load_clean_feed(spark, sf001), logs.load_clean_messages(spark, sf001)
-    a = jobs.alert_check(spark, feed, msgs, "2026-01-20 20:22:00", f"{scratch}/outbox").count()
-    b = jobs.alert_check(spark, feed, msgs, "2026-01-20 20:22:00", f"{scratch}/outbox").count()
+    a = jobs.alert_check(spark, feed, msgs, "2026-01-20 20:22:00", f"{scratch}/outbox", f"{scratch}/charts").count()
+    b = jobs.alert_check(spark, feed, msgs, "2026-01-20 20:22:00", f"{scratch}/outbox", f"{scratch}/charts").count()
     assert a == b
     import os
     if os.path.exists(f"{scratch}/outbox"):
