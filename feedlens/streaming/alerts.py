@@ -1,10 +1,10 @@
 """Anomaly alerts checked once per newly closed bucket, as the logs stream in.
 
 Windowed metrics of both logs are emitted once per closed 15-minute window.
-Each micro-batch appends the new buckets to the bucket history, reads back only
-the last few buckets of every series before the new ones (the short history a
-band needs), computes the bands each new bucket had when it was the newest
-(live smoothing) and sends one alert per anomaly through the outbox.
+Each micro-batch reads the last few buckets before the new ones (the short
+history a band needs), computes the bands each new bucket had when it was the
+newest (live smoothing), sends one alert per anomaly through the outbox and
+leaves the last few buckets to the next micro-batch.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ from feedlens.sources import sinks
 from feedlens.streaming.buckets import service_window_metrics, valid_feed_events, valid_message_events
 from feedlens.streaming.sources import feed_stream, message_stream
 
-HISTORY_SCHEMA = "service string, ts timestamp_ntz, users long, views long, likes long, messages long"
 ALERT_SCHEMA = ("service string, metric string, ts timestamp_ntz, value double, previous double, up double, "
                 "low double, deviation double")
 
@@ -52,27 +51,23 @@ class AlertChecker:
         (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
 
+    def _recent(self, batch_id: int) -> str:
+        """Where a micro-batch leaves the recent buckets. Two places take turns, so a replayed one finds its input."""
+        return f"{self.history}/{batch_id % 2}"
+
     def _check(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        new = batch.select("service", "ts", "users", "views", "likes", "messages")
-        first_new = {r.service: r.first for r in new.groupBy("service").agg(F.min("ts").alias("first")).collect()}
-        if not first_new:
+        columns = ["service", "ts", "users", "views", "likes", "messages"]
+        new = batch.select(*columns)
+        buckets = new
+        if sinks.table_exists(spark, self._recent(batch_id - 1)):
+            buckets = spark.read.parquet(self._recent(batch_id - 1)).select(*columns).unionByName(new)
+        newest = Window.partitionBy("service").orderBy(F.desc("ts"))
+        recent = buckets.withColumn("_r", F.row_number().over(newest)).where(F.col("_r") <= self.n + 2).drop("_r")
+        sinks.replace_table(recent.coalesce(1), self._recent(batch_id))
+        if new.isEmpty():
             return
-        keep = self.n + 2
-        series_new = self._series(new)
-        if sinks.table_exists(spark, self.history):
-            past = (spark.read.parquet(self.history).where(F.col("batch_id") != batch_id)
-                    .select("service", "ts", "users", "views", "likes", "messages"))
-            cond = None
-            for service, first in first_new.items():
-                c = (F.col("service") == service) & (F.col("ts") < F.lit(first))
-                cond = c if cond is None else cond | c
-            past = self._series(past.where(cond))
-            w = Window.partitionBy("service", "metric").orderBy(F.desc("ts"))
-            past = past.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= keep).drop("_r")
-            series = past.unionByName(series_new)
-        else:
-            series = series_new
+        series, series_new = self._series(buckets), self._series(new)
         flags = anomaly.detect_anomalies(anomaly.iqr_bands(series, a=self.a, n=self.n, mode="live"))
         found = flags.join(series_new.select("service", "metric", "ts"), ["service", "metric", "ts"], "left_semi")
         found = found.where(F.col("is_anomaly")).select("service", "metric", "ts", "value", "previous", "up", "low",
@@ -84,7 +79,6 @@ class AlertChecker:
             "ts", anomaly.alert_text().alias("text"))
         sinks.send_to_outbox(spark, message, self.outbox)
         self._write_batch(found, self.alerts, batch_id)
-        self._write_batch(new, self.history, batch_id)
 
 
 def run_stream_alerts(spark: SparkSession, feed_location: str, message_location: str, state: str,
@@ -94,7 +88,7 @@ def run_stream_alerts(spark: SparkSession, feed_location: str, message_location:
     feed = valid_feed_events(feed_stream(spark, feed_location, max_files_per_trigger), lateness)
     msgs = valid_message_events(message_stream(spark, message_location, max_files_per_trigger), lateness)
     windows = service_window_metrics(feed, msgs, minutes)
-    handler = AlertChecker(f"{state}/history", f"{state}/alerts", f"{state}/outbox")
+    handler = AlertChecker(f"{state}/recent", f"{state}/alerts", f"{state}/outbox")
     writer = windows.writeStream.outputMode("append").foreachBatch(handler).option(
         "checkpointLocation", f"{state}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import os
 
 import pytest
@@ -13,6 +15,7 @@ from feedlens.plans import jobs
 from feedlens.sources import logs
 from feedlens.streaming import alerts, buckets
 from feedlens.streaming import etl as stream_etl
+from tests.rawtables import feed_row, message_row
 
 
 def _split(spark, raw, folder, parts, seed=1):
@@ -82,3 +85,27 @@ def test_stream_alerts_send_each_alert_once(spark, sf001, scratch):
     if n:
         outbox = spark.read.parquet(f"{state}/outbox")
         assert outbox.count() == outbox.select("key").distinct().count() == n
+
+
+def test_spike_in_a_stream_of_files_sends_one_alert(spark, scratch):
+    """Three users view steadily for a day; in one bucket the same users view ten times as much."""
+    start, spike = dt.datetime(2025, 12, 1), 60
+    rows = []
+    for bucket in range(96):
+        for i in range(30 if bucket == spike else 3):
+            when = start + dt.timedelta(minutes=15 * bucket, seconds=10 * i)
+            rows.append(feed_row(i % 3, when=when, post_id=i))
+    for part in range(0, len(rows), 80):
+        spark.createDataFrame(rows[part:part + 80], schemas.FEED_SCHEMA).coalesce(1).write.mode("append").parquet(
+            f"{scratch}/feed")
+    # Windows close only when both logs have passed them.
+    sent = [message_row(1, 2, start + dt.timedelta(days=day)) for day in (0, 1)]
+    spark.createDataFrame(sent, schemas.MESSAGE_SCHEMA).coalesce(1).write.parquet(
+        f"{scratch}/messages")
+    state = f"{scratch}/alerts"
+    found = alerts.run_stream_alerts(spark, f"{scratch}/feed/*.parquet", f"{scratch}/messages/*.parquet", state,
+                                     max_files_per_trigger=1).collect()
+    assert [(r.metric, r.ts, r.value) for r in found] == [("views", start + dt.timedelta(minutes=15 * spike), 30.0)]
+    assert spark.read.parquet(f"{state}/outbox").count() == 1
+    for place in (0, 1):
+        assert spark.read.parquet(f"{state}/recent/{place}").where("service = 'feed'").count() <= 7
