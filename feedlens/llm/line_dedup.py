@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SKETCH_LOG_SIZE = 10
@@ -14,26 +14,37 @@ def _lines(text: Column) -> Column:
     return F.split(text, "\n", -1)
 
 
-def _line_hash(line: Column) -> Column:
-    return F.xxhash64(F.trim(line))
+def _filled_lines(text: Column) -> Column:
+    """Index, hash and length of every line that is not blank."""
+    lines = F.transform(
+        _lines(text),
+        lambda line, i: F.struct(
+            i.alias("index"), F.xxhash64(F.trim(line)).alias("line"), F.char_length(F.trim(line)).alias("chars")
+        ),
+    )
+    return F.filter(lines, lambda line: line["chars"] > 0)
 
 
-def widespread_lines(documents: DataFrame, text: str, site: str, key: str, sites: int, least_chars: int) -> DataFrame:
-    """Lines of at least `least_chars` characters found on `sites` or more sites: (line, first_key).
+def widespread_lines(documents: DataFrame, text: str, site: str, key: str, sites: int) -> DataFrame:
+    """Lines of any length found on `sites` or more sites: (line, first_key, n_documents).
 
     A HyperLogLog sketch per line hash estimates the sites; lines whose estimate is
     within its error of the threshold get an exact count. `first_key` is the
     smallest key of a document with the line.
     """
-    lines = (
-        documents.select(F.col(key).alias("key"), F.col(site).alias("site"), F.explode(_lines(F.col(text))).alias("text"))
-        .filter(F.char_length(F.trim("text")) >= least_chars)
-        .select("key", F.coalesce(F.col("site").cast("string"), F.lit("")).alias("site"), _line_hash(F.col("text")).alias("line"))
+    lines = documents.select(
+        F.col(key).alias("key"),
+        F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site"),
+        F.explode(F.array_distinct(_filled_lines(F.col(text))["line"])).alias("line"),
     )
     spread = (
         lines.groupBy("line")
-        .agg(F.hll_sketch_agg("site", F.lit(SKETCH_LOG_SIZE)).alias("sketch"), F.min("key").alias("first_key"))
-        .select("line", "first_key", F.hll_sketch_estimate("sketch").alias("estimate"))
+        .agg(
+            F.hll_sketch_agg("site", F.lit(SKETCH_LOG_SIZE)).alias("sketch"),
+            F.min("key").alias("first_key"),
+            F.count("*").alias("n_documents"),
+        )
+        .select("line", "first_key", "n_documents", F.hll_sketch_estimate("sketch").alias("estimate"))
         .filter(F.col("estimate") >= sites * (1 - SKETCH_ERROR))
         .checkpoint()
     )
@@ -47,37 +58,56 @@ def widespread_lines(documents: DataFrame, text: str, site: str, key: str, sites
         .filter(F.col("count") >= sites)
     )
     sure = spread.filter(F.col("estimate") > sites * (1 + SKETCH_ERROR))
-    return sure.select("line", "first_key").union(near.join(exact, "line", "left_semi").select("line", "first_key"))
+    return sure.union(near.join(exact, "line", "left_semi")).drop("estimate")
 
 
 def remove_widespread_lines(
-    documents: DataFrame, text: str = "text", site: str = "source", key: str = "doc_id", sites: int = 5, least_chars: int = 20
+    documents: DataFrame,
+    text: str = "text",
+    site: str = "source",
+    key: str = "doc_id",
+    sites: int = 5,
+    least_chars: int = 20,
+    short_share: float = 0.0075,
 ) -> DataFrame:
     """The documents without the lines that `sites` or more sites share; adds `lines_removed` (long).
 
-    The document with the smallest key keeps such a line, so nothing is lost from
-    the corpus. White space around a line does not count; shorter lines than
-    `least_chars`, which clean texts share by chance, always stay. A missing site
-    counts as a site of its own. A null text stays null, and a document without a
-    key keeps its text. Every row and every other column is returned.
+    Clean texts share lines of fewer than `least_chars` characters by chance. Such a
+    line goes only where it stands beside another widespread line, as in a menu, or
+    if at least `short_share` of all documents have it.
+
+    The document with the smallest key keeps a widespread line, so nothing is lost
+    from the corpus. White space around a line does not count, and blank lines stay.
+    A missing site counts as a site of its own. A null text stays null, and a document
+    without a key keeps its text. Every row and every other column is returned.
     """
-    widespread = widespread_lines(documents, text, site, key, sites, least_chars)
+    widespread = widespread_lines(documents, text, site, key, sites)
+    document = ["found_key", "found_text"]  # rows that share a key can differ in text
+    beside = Window.partitionBy(*document).orderBy("place").rangeBetween(-1, 1)
     found = (
-        documents.select(F.col(key).alias("found_key"), F.explode(_lines(F.col(text))).alias("text"))
-        .filter(F.char_length(F.trim("text")) >= least_chars)
-        .select("found_key", _line_hash(F.col("text")).alias("line"))
+        documents.filter(F.col(key).isNotNull())
+        .select(
+            F.col(key).alias("found_key"),
+            F.xxhash64(text).alias("found_text"),
+            F.posexplode(_filled_lines(F.col(text))).alias("place", "found"),
+        )
+        .select(*document, F.col("place").cast("long").alias("place"), "found.*")
         .join(widespread, "line")
+        .withColumn("in_company", F.max("place").over(beside) > F.min("place").over(beside))
+        .filter(
+            (F.col("chars") >= least_chars)
+            | F.col("in_company")
+            | (F.col("n_documents") >= short_share * documents.count())
+        )
         .filter(F.col("found_key") != F.col("first_key"))
-        .groupBy("found_key")
-        .agg(F.collect_set("line").alias("found_lines"))
+        .groupBy(*document)
+        .agg(F.collect_set("index").alias("found_lines"))
     )
     lines = _lines(F.col(f"row.{text}"))
-    kept = F.filter(
-        lines,
-        lambda line: (F.char_length(F.trim(line)) < least_chars) | ~F.array_contains(found["found_lines"], _line_hash(line)),
-    )
+    kept = F.filter(lines, lambda line, i: ~F.array_contains(found["found_lines"], i))
     rows = documents.select(F.struct(*documents.columns).alias("row"))
-    joined = rows.join(found, F.col(f"row.{key}") == found["found_key"], "left")
+    same = (F.col(f"row.{key}") == found["found_key"]) & (F.xxhash64(f"row.{text}") == found["found_text"])
+    joined = rows.join(found, same, "left")
     removed = found["found_lines"].isNotNull()
     cleaned = {
         text: F.when(removed, F.array_join(kept, "\n")).otherwise(F.col(f"row.{text}")),

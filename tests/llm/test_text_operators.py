@@ -90,11 +90,26 @@ def test_lines_on_many_sites_stay_once(spark):
     out = {r.doc_id: r for r in line_dedup.remove_widespread_lines(docs).collect()}
     assert len(out) == 31 and out[1].found_lines == "z"
     assert shared in out[0].text and out[0].lines_removed == 0
-    assert all(shared not in out[i].text and out[i].lines_removed == 1 for i in range(1, 28))
+    # "short" stands beside the shared line; document 1 is the first that has it.
+    assert all(shared not in out[i].text and out[i].lines_removed == (1 if i == 1 or i % 7 == 0 else 2) for i in range(1, 28))
     assert all(local in out[i].text for i in (0, 7, 14)) and "short" in out[1].text
     assert out[40].text is None and out[41].text == "" and out[None].text == shared
 
 
+def test_short_lines_go_from_menus_and_when_common_but_not_by_chance(spark):
+    own = lambda i: f"the only text that has the number {i}"
+    texts = [f"Home\n\nNews\n{own(i)}" for i in range(7)]
+    texts += [f"{own(i)}\nAnd.\n{own(-i)}" for i in range(7, 14)]
+    texts += [f"{own(i)}\nShare\n{own(-i)}" for i in range(14, 34)]
+    texts += [own(i) for i in range(34, 100)]
+    docs = spark.createDataFrame([(i, t, f"s{i % 7}") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    out = {r.doc_id: r.text for r in line_dedup.remove_widespread_lines(docs, short_share=0.1).collect()}
+    assert [out[i] for i in (0, 7, 14)] == [texts[i] for i in (0, 7, 14)]
+    assert all(out[i] == f"\n{own(i)}" for i in range(1, 7))
+    assert all(out[i] == texts[i] for i in range(8, 14))
+    assert all(out[i] == f"{own(i)}\n{own(-i)}" for i in range(15, 34))
+
+
 def test_licences_by_ordered_rules(spark):
     texts = [
         "Hello.\nLicensed under the Apache License, Version 2.0.\nReleased under the MIT License.",
