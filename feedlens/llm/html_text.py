@@ -53,13 +53,22 @@ FURNITURE = re.compile(
     r"sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget|complementary|contentinfo|alert)(?:$|[\s_-])",
     re.I,
 )
+# Elements whose names only describe the page, such as <body class="has-sidebar">.
+NEVER_FURNITURE = frozenset("html body main article".split())
+# Names of furniture that can be longer than the article and still is none of it.
+LONG_FURNITURE = re.compile(
+    r"(?:^|\s)(?:comments?|comment-?list|comments-(?:area|list|section)|disqus\w*|replies|respond|"
+    r"(?:cookies?|consent)(?:-\w+)*)(?:$|\s)",
+    re.I,
+)
 
 
 class Node:
-    __slots__ = ("children", "furniture", "parent", "tag")
+    __slots__ = ("children", "furniture", "may_wrap", "parent", "tag")
 
-    def __init__(self, tag: str, parent: Node | None, furniture: bool = False):
+    def __init__(self, tag: str, parent: Node | None, furniture: bool = False, may_wrap: bool = False):
         self.tag, self.parent, self.furniture = tag, parent, furniture
+        self.may_wrap = may_wrap  # furniture unless it holds most of the page's text
         self.children: list[Node | str] = []
 
 
@@ -86,7 +95,10 @@ class TreeBuilder(HTMLParser):
         named = dict(attrs)
         names = " ".join(named.get(k) or "" for k in ("class", "id", "role"))
         hidden = "hidden" in named or named.get("aria-hidden") == "true"
-        node = Node(tag, self.open, tag in SKIPPED or hidden or bool(names.strip() and FURNITURE.search(names)))
+        marked = tag not in NEVER_FURNITURE and bool(names.strip() and FURNITURE.search(names))
+        certain = hidden or (tag in SKIPPED and tag != "form") or (marked and bool(LONG_FURNITURE.search(names)))
+        may_wrap = not certain and (marked or tag == "form")
+        node = Node(tag, self.open, certain or may_wrap, may_wrap)
         self.open.children.append(node)
         if tag not in VOID:
             self.open = node
@@ -109,6 +121,26 @@ def _in_order(root: Node) -> list[Node]:
     return nodes
 
 
+def keep_wrappers(root: Node) -> None:
+    """Makes forms and marked elements that hold most of the page's text ordinary containers.
+
+    On a page with an <article> or <main> outside them they hold no article.
+    """
+    if any(n.tag in ("article", "main") for n in _in_order(root)):
+        return
+    nodes, stack = [], [root]
+    while stack:
+        node = stack.pop()
+        nodes.append(node)
+        stack.extend(c for c in node.children if isinstance(c, Node) and (c.may_wrap or not c.furniture))
+    chars: dict[Node, int] = {}
+    for node in reversed(nodes):
+        chars[node] = sum(len(c.strip()) if isinstance(c, str) else chars.get(c, 0) for c in node.children)
+    for node in nodes:
+        if node.may_wrap and 2 * chars[node] > chars[root]:
+            node.furniture = False
+
+
 def main_element(root: Node) -> Node:
     """The subtree that holds the article, by composite text density."""
     nodes = _in_order(root)
@@ -179,6 +211,7 @@ def extract_text(html: str) -> str:
     builder = TreeBuilder()
     builder.feed(html)
     builder.close()
+    keep_wrappers(builder.root)
     return "\n\n".join(blocks_of(main_element(builder.root)))
 
 

@@ -52,6 +52,22 @@ def test_page_text_keeps_the_article_and_drops_the_rest(spark):
     assert got == {0: "", 1: "", 2: "plain", 3: "unclosed", 4: "", 5: "deep"}
 
 
+def test_page_text_survives_names_and_forms_around_the_article():
+    story = "<p>First paragraph with enough words to count as text.</p><p>Second one, also long enough to be dense text.</p>"
+    want = ["First paragraph with enough words to count as text.", "Second one, also long enough to be dense text."]
+    aside = "<div class=sidebar>Other stories</div>"
+    comments = f"<div id=comments class=comments-area><p>{'A long answer from a reader. ' * 20}</p></div>"
+    for page in (
+        f'<body class="has-sidebar"><div>{story}</div>{aside}</body>',
+        f'<body><article class="post comments-open">{story}</article>{aside}{comments}</body>',
+        f'<body><main class="with-sidebar">{story}</main>{aside}</body>',
+        f'<body><div class="content with-sidebar">{story}{aside}</div></body>',
+        f'<body><form id=aspnetForm><div class="with-sidebar">{story}</div>{aside}</form></body>',
+        f"<body><div>{story}</div><form>Your address <input></form>{comments}</body>",
+    ):
+        assert html_text.extract_text(page).split("\n\n") == want
+
+
 def test_language_of_texts_that_were_not_learned(spark):
     words = {"xx": "bala muro tiko sena".split(), "yy": "gryf plonk strub wexil".split()}  # made-up languages
     rnd = random.Random(1)
