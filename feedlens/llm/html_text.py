@@ -5,6 +5,9 @@ of characters and tags that sit inside links. The element whose children have
 the greatest density sum lies in the article. On the path from it up to <body>,
 the density of the innermost element that still holds all of the page's text is
 the threshold: the article is the topmost element below that one that reaches it.
+If other children of the innermost element reach it too, they are sections of the
+same article, which is then the whole element. Headings before the article's
+element belong to it.
 An <article> or <main> on the path bounds the article by itself.
 """
 
@@ -32,6 +35,7 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp"
     " small span strike strong sub sup time tt u var wbr".split()
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Start tags that end an open <p>, and the elements that end an open one of their own kind.
 ENDS_PARAGRAPH = frozenset(
     "address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main"
@@ -174,7 +178,20 @@ def main_element(root: Node) -> Node:
     if marked:
         return marked[-1]
     shell = next(i for i, n in enumerate(path) if chars[n] == chars[body])
-    return next((n for n in reversed(path[:shell]) if dense[n] >= dense[path[shell]]), path[0 if shell else shell])
+    if not shell:
+        return path[0]
+    whole, section = path[shell], path[shell - 1]
+    others = [c for c in whole.children if isinstance(c, Node) and not c.furniture and c is not section]
+    if any(dense[c] >= dense[whole] for c in others):
+        return whole
+    article = next((n for n in reversed(path[:shell]) if dense[n] >= dense[whole]), path[0])
+    before = article.parent.children[: article.parent.children.index(article)]
+    headings = [c for c in before if isinstance(c, Node) and c.tag in HEADINGS and not c.furniture]
+    if not headings:
+        return article
+    titled = Node("div", None)
+    titled.children = [*headings, article]
+    return titled
 
 
 def blocks_of(root: Node) -> list[str]:

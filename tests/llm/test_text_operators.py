@@ -68,6 +68,19 @@ def test_page_text_survives_names_and_forms_around_the_article():
         assert html_text.extract_text(page).split("\n\n") == want
 
 
+def test_page_text_has_all_sections_and_the_headline():
+    paragraphs = [f"{i} " + "word " * 79 + "end." for i in range(5)]
+    section = lambda texts: "<div>" + "".join(f"<p>{t}</p>" for t in texts) + "</div>"
+    nav = "<nav><a href=/>Home</a></nav>"
+    both = section(paragraphs[:3]) + section(paragraphs[3:])
+    text = lambda inner: html_text.extract_text(f"<body>{nav}<div>{inner}</div></body>").split("\n\n")
+    assert text(both) == paragraphs
+    assert text(f"<h1>Headline</h1>{both}") == ["Headline", *paragraphs]
+    assert text(f"<h1>Headline</h1>{section(paragraphs)}") == ["Headline", *paragraphs]
+    links = "<div>" + "<a href=/x>Another story</a> " * 9 + "</div>"
+    assert text(section(paragraphs) + links) == paragraphs
+
+
 def test_language_of_texts_that_were_not_learned(spark):
     words = {"xx": "bala muro tiko sena".split(), "yy": "gryf plonk strub wexil".split()}  # made-up languages
     rnd = random.Random(1)
