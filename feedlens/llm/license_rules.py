@@ -1,9 +1,10 @@
 """Licence recognition: known licence sentences, then ordered rules over their sequence.
 
-A text is cut into sentences; those that mention licensing are normalised and
-named by the first pattern they fit. The names in text order are matched against
-the rules, fullest wording first, and a match uses up its sentences, so that a
-three-clause text is not also reported as a two-clause one.
+A text is cut into sentences; those that mention licensing are normalised and get
+the names of all patterns they fit. A pattern uses up its words, the more specific
+ones first, so that a Lesser GPL is not also reported as a GPL. The names in text
+order are matched against the rules, fullest wording first, and a match uses up its
+names, so that a three-clause text is not also reported as a two-clause one.
 """
 
 from __future__ import annotations
@@ -11,11 +12,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Only sentences with one of these can belong to a licence.
-MENTIONS = r"(?i)licen[sc]e|copyright|rights reserved|warrant|redistribut|permission|public domain|liable|endorse"
+# Sentences with one of these speak of licensing, whether or not a pattern knows them.
+LICENSING = r"(?i)licen[sc]e|copyright|rights reserved|warrant|redistribut|permission|public domain|liable|endorse"
+# Only sentences with one of these, or with a licence's own name, can belong to a licence.
+MENTIONS = LICENSING + r"|gpl|\bcc[ -]?(?:by|0)|creative commons|\bmpl|apache|\bbsd\b|(?-i:\bMIT\b)|as is\b"
+# Ends of sentences, but not the full stop of "v. 2.0", and blank lines.
+SENTENCE_END = r"(?<=[.!?])(?<!\b[vV]\.)\s+|\n\s*\n"
 UNKNOWN = "unknown"
+# What may stand between a licence's name and its version: no other licence, and no name already found.
+GAP = r"(?:(?! licen[sc]e\b)[^<]){0,200}?"
 
-# Name of a licence sentence, and a pattern for it in lower case with single spaces and no punctuation.
+# Name of a licence wording, and a pattern for it in lower case with single spaces and no punctuation.
 SENTENCES = [
     ("cc_by_nc_sa", r"(cc|creative commons) (by|attribution) (nc|noncommercial|non commercial) (sa|sharealike)"),
     ("cc_by_nc_nd", r"(cc|creative commons) (by|attribution) (nc|noncommercial|non commercial) (nd|noderivatives)"),
@@ -24,18 +31,18 @@ SENTENCES = [
     ("cc_by_nd", r"(cc|creative commons) (by|attribution) (nd|noderivatives|no derivatives)"),
     ("cc_by", r"(cc|creative commons) (by|attribution)"),
     ("cc0", r"cc0|creative commons zero"),
-    ("agpl_3", r"affero general public license.*\b(version|v) ?3|agpl ?(version|v)? ?3"),
-    ("lgpl_3", r"(lesser|library) general public license.*\b(version|v) ?3|lgpl ?(version|v)? ?3"),
-    ("lgpl_2_1", r"(lesser|library) general public license.*\b(version|v) ?2 1|lgpl ?(version|v)? ?2 1"),
-    ("gpl_3", r"general public license.*\b(version|v) ?3|\bgpl ?(version|v)? ?3"),
-    ("gpl_2", r"general public license.*\b(version|v) ?2|\bgpl ?(version|v)? ?2"),
-    ("gpl_any", r"gnu general public license|\bgnu gpl\b"),
-    ("apache_2_grant", r"licensed under the apache license.*(version|v) ?2|apache license (version|v)? ?2"),
+    ("agpl_3", rf"affero general public license{GAP}\b(version|v) ?3|\bagpl ?(version|v)? ?3"),
+    ("lgpl_3", rf"(lesser|library) general public license{GAP}\b(version|v) ?3|\blgpl ?(version|v)? ?3"),
+    ("lgpl_2_1", rf"(lesser|library) general public license{GAP}\b(version|v) ?2 1|\blgpl ?(version|v)? ?2 1"),
+    ("gpl_3", rf"general public license{GAP}\b(version|v) ?3|\bgpl ?(version|v)? ?3"),
+    ("gpl_2", rf"general public license{GAP}\b(version|v) ?2|\bgpl ?(version|v)? ?2"),
+    ("gpl_any", r"gnu general public license|\bgpl\b"),
+    ("apache_2_grant", rf"apache license{GAP}\b(version|v) ?2|\bapache (license )?(version |v)?2\b"),
     ("apache_condition", r"you may not use this file except in compliance with the license"),
     ("apache_copy", r"you may obtain a copy of the license"),
     ("apache_warranty", r"distributed under the license is distributed on an as is basis"),
-    ("mpl_2", r"mozilla public license.*(version|v)? ?2"),
-    ("mit_name", r"\bmit license\b|\bmit licence\b|license mit\b"),
+    ("mpl_2", rf"mozilla public license{GAP}\b(version |v ?)?2\b|\bmpl ?(version|v)? ?2"),
+    ("mit_name", r"\bmit licen[sc]e\b|\blicense mit\b|\bunder (the )?mit\b"),
     ("mit_grant", r"permission is hereby granted free of charge to any person obtaining a copy"),
     ("mit_notice", r"copyright notice and this permission notice shall be included"),
     ("as_is_software", r"the software is provided as is"),
@@ -44,11 +51,11 @@ SENTENCES = [
     ("bsd_source", r"redistributions of source code must retain"),
     ("bsd_binary", r"redistributions in binary form must reproduce"),
     ("bsd_endorse", r"may be used to endorse or promote products"),
-    ("bsd_warranty", r"this software is provided by .* as is"),
+    ("bsd_warranty", r"this software is provided by [^<]*? as is"),
     ("bsd_3_name", r"\b(3|three) clause bsd|\bbsd (3|three) clause"),
     ("bsd_2_name", r"\b(2|two) clause bsd|\bbsd (2|two) clause"),
     ("unlicense", r"free and unencumbered software released into the public domain"),
-    ("liability", r"in no event shall .* be liable"),
+    ("liability", r"in no event shall [^<]*? be liable"),
     ("all_rights", r"all rights reserved"),
     ("copyright", r"^copyright\b|\bcopyright c\b|\bcopyright [12][0-9]{3}"),
 ]
@@ -82,17 +89,18 @@ RULES = [
 
 
 def licence_sentences(text: Column) -> Column:
-    """Names of the text's licence sentences in order; `unknown` for one that fits no pattern."""
+    """Names of the text's licence wordings in order; `unknown` for a licensing sentence that fits no pattern."""
 
-    def name(sentence: Column) -> Column:
-        plain = F.trim(F.regexp_replace(F.lower(sentence), "[^a-z0-9]+", " "))
-        named = F.when(plain.rlike(SENTENCES[0][1]), SENTENCES[0][0])
-        for label, pattern in SENTENCES[1:]:
-            named = named.when(plain.rlike(pattern), label)
-        return named.otherwise(UNKNOWN)
+    def names(sentence: Column) -> Column:
+        left = F.trim(F.regexp_replace(F.lower(sentence), "[^a-z0-9]+", " "))
+        for label, pattern in SENTENCES:
+            left = F.regexp_replace(left, pattern, f"<{label.upper()}>")  # no pattern has capitals
+        found = F.transform(F.regexp_extract_all(left, F.lit("<([A-Z0-9_]+)>"), F.lit(1)), F.lower)
+        unknown = F.when(sentence.rlike(LICENSING), F.array(F.lit(UNKNOWN))).otherwise(F.array().cast("array<string>"))
+        return F.when(left.contains("<"), found).otherwise(unknown)
 
-    sentences = F.filter(F.split(text, r"(?<=[.!?:;])\s+|\n\s*\n"), lambda s: s.rlike(MENTIONS))
-    return F.when(text.rlike(MENTIONS), F.transform(sentences, name)).otherwise(F.array().cast("array<string>"))
+    sentences = F.filter(F.split(text, SENTENCE_END), lambda s: s.rlike(MENTIONS))
+    return F.when(text.rlike(MENTIONS), F.flatten(F.transform(sentences, names))).otherwise(F.array().cast("array<string>"))
 
 
 def licences(sentence_names: Column) -> Column:

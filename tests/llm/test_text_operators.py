@@ -155,6 +155,32 @@ def test_licences_by_ordered_rules(spark):
     assert got[3][0] == ["unknown"] and got[5][0] == []
 
 
+def test_licences_in_common_notices(spark):
+    notice = (
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {}General Public "
+        "License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    )
+    want = {
+        notice.format("", "2"): ["GPL-2.0"],
+        notice.format("Lesser ", "2.1"): ["LGPL-2.1"],
+        notice.format("Affero ", "3"): ["AGPL-3.0"],
+        "Distributed under GPLv3.": ["GPL-3.0"],
+        "Available under CC BY-SA 4.0.": ["CC-BY-SA"],
+        "Licensed under the MIT License or the Apache License, Version 2.0": ["Apache-2.0", "MIT"],
+        "Licensed under the GNU General Public License or the Apache License, version 2.0.": ["Apache-2.0", "GPL"],
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": ["MPL-2.0"],
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance '
+        "with the License.": ["Apache-2.0"],
+        "Copyright (c) 2020 A. All rights reserved.": ["All-rights-reserved"],
+        "The Apache web server is fast.": [],
+        "license " + "word " * 20000: [],
+        "gnu general public license " + "word " * 20000: ["GPL"],
+    }
+    found = license_rules.licences(license_rules.licence_sentences(F.col("text")))
+    got = {r.doc_id: r.found for r in _texts(spark, want).select("doc_id", found.alias("found")).collect()}
+    assert got == dict(enumerate(want.values()))
+
+
 def test_every_prefix_of_the_mix_is_within_one_block():
     weights = {"a": 5, "b": 3, "c": 3, "d": 1}
     slots = source_mixing.one_period(weights)
