@@ -1,81 +1,109 @@
 """Interleaves sources so that every prefix of the mix is close to the target weights.
 
-Each source's documents fill blocks of equal size. As in Pfair scheduling, a
-source of weight w gets its j-th block a release slot floor(j/w) and a deadline
-ceil((j+1)/w), and the earliest deadline among released blocks goes next, which
-keeps each source within one block of its share at every slot. With weights in
-whole parts of a period the schedule repeats, so one period is planned for the
-sources and every document finds its slot by arithmetic.
+Each source's documents fill blocks of equal size. The ideal mix fills every slot
+with all remaining sources at once, in proportion to their weights. As in Pfair
+scheduling, a block may go from the slot in which the ideal mix begins it, is due in
+the slot in which the ideal mix ends it, and the earliest due among the released
+blocks goes next. That keeps each source within one block of the ideal mix at every
+slot, however long the mix is.
 """
 
 from __future__ import annotations
 
 import heapq
-from bisect import bisect_left
+from bisect import bisect_right
+from collections.abc import Iterator
+from itertools import islice
+from math import ceil, floor
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-PERIOD = 1000  # slots of a period; weights are rounded to whole parts of it
+BATCH = 10_000  # slots handed to Spark at a time
+ROUNDING = 1e-6  # slots by which a computed time may miss a whole number
 
-PLAN_SCHEMA = (
-    "mix_source string, from_block long, to_block long, first_slot long, weight long, period long, slots array<long>"
-)
 
+class IdealMix:
+    """The mix of sources with `blocks` blocks each, by `weights`; a source that ends leaves its part to the others.
 
-def whole_weights(weights: dict[str, float], period: int = PERIOD) -> dict[str, int]:
-    """Weights as whole parts of a period, at least 1 each, by largest remainder."""
-    total = sum(weights.values())
-    period = max(period, 2 * len(weights))
-    exact = {s: max(1.0, w / total * period) for s, w in weights.items()}
-    parts = {s: int(w) for s, w in exact.items()}
-    short = period - sum(parts.values())
-    for s in sorted(exact, key=lambda s: (parts[s] - exact[s], s))[: max(0, short)]:
-        parts[s] += 1
-    return parts
+    A source of weight w ends its j-th block when j / w rounds have passed. Slots per
+    round are the weights of the remaining sources together.
+    """
+
+    def __init__(self, blocks: list[int], weights: list[float]):
+        self.blocks = blocks
+        self.weights = [w or 1e-9 * max(weights) for w in weights]  # weight 0 comes last
+        ends = sorted((n / w, w) for n, w in zip(blocks, self.weights))
+        self.rounds, self.slots, self.rates = [0.0], [0.0], [0.0]
+        for _, w in reversed(ends):
+            self.rates.append(self.rates[-1] + w)
+        self.rates.reverse()
+        for end, _ in ends:
+            passed = (end - self.rounds[-1]) * self.rates[len(self.rounds) - 1]
+            self.rounds.append(end)
+            self.slots.append(self.slots[-1] + passed)
+
+    def time(self, source: int, block: int) -> float:
+        """Slots that have passed when the ideal mix begins that block."""
+        rounds = block / self.weights[source]
+        i = bisect_right(self.rounds, rounds) - 1
+        return self.slots[i] + (rounds - self.rounds[i]) * self.rates[i]
+
+    def deal(self, done: list[int], first: int, last: int) -> Iterator[tuple[int, int]]:
+        """Source and block of each slot from `first` to before `last`; `done` counts the blocks before, and is kept up."""
+
+        def window(source: int) -> tuple[int, int, int]:
+            begin, end = (self.time(source, done[source] + i) for i in (0, 1))
+            return floor(begin + ROUNDING), ceil(end - ROUNDING), source
+
+        waiting = [window(s) for s, n in enumerate(self.blocks) if done[s] < n]
+        heapq.heapify(waiting)
+        ready: list[tuple[int, int]] = []
+        for slot in range(first, last):
+            while waiting and (waiting[0][0] <= slot or not ready):
+                heapq.heappush(ready, heapq.heappop(waiting)[1:])
+            _, source = heapq.heappop(ready)
+            yield source, done[source]
+            done[source] += 1
+            if done[source] < self.blocks[source]:
+                heapq.heappush(waiting, window(source))
 
 
 def one_period(weights: dict[str, int]) -> dict[str, list[int]]:
-    """Slots that each source gets in a period, earliest deadline first among released blocks."""
-    period = sum(weights.values())
-    waiting = [(0, -(-period // w), s, 0) for s, w in weights.items()]  # (release, deadline, source, block)
-    heapq.heapify(waiting)
-    ready: list[tuple[int, str, int]] = []
-    slots: dict[str, list[int]] = {s: [] for s in weights}
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
-            _, deadline, source, block = heapq.heappop(waiting)
-            heapq.heappush(ready, (deadline, source, block))
-        _, source, block = heapq.heappop(ready)
-        slots[source].append(slot)
-        if block + 1 < weights[source]:
-            w = weights[source]
-            heapq.heappush(
-                waiting, ((block + 1) * period // w, -(-(block + 2) * period // w), source, block + 1)
-            )
+    """Slots of each source in a mix that has as many blocks of it as its weight."""
+    names, parts = list(weights), list(weights.values())
+    slots: dict[str, list[int]] = {s: [] for s in names}
+    for slot, (source, _) in enumerate(IdealMix(parts, parts).deal([0] * len(parts), 0, sum(parts))):
+        slots[names[source]].append(slot)
     return slots
 
 
-def plan(blocks: dict[str, int], weights: dict[str, float]) -> list[tuple]:
-    """Rows of PLAN_SCHEMA for sources with that many blocks.
-
-    When a source runs out, the others go on in proportion to their weights, so
-    there is one row for each source and each stretch between two such ends.
-    """
-    left, done, start, rows = dict(blocks), dict.fromkeys(blocks, 0), 0, []
-    while left:
-        parts = whole_weights({s: weights[s] for s in left})
-        slots, period = one_period(parts), sum(parts.values())
-        last = {s: (n - 1) // parts[s] * period + slots[s][(n - 1) % parts[s]] for s, n in left.items()}
-        length = min(last.values()) + 1
-        for s in sorted(left):
-            used = length // period * parts[s] + bisect_left(slots[s], length % period)
-            rows.append((s, done[s], done[s] + used, start, parts[s], period, slots[s]))
-            done[s] += used
-            left[s] -= used
-        left = {s: n for s, n in left.items() if n}
-        start += length
-    return rows
+def schedule(spark: SparkSession, blocks: dict[str, int], weights: dict[str, float]) -> DataFrame:
+    """The slot of every block: (mix_source, mix_block, mix_slot)."""
+    names = sorted(blocks)
+    mix = IdealMix([blocks[s] for s in names], [weights[s] for s in names])
+    shared = spark.sparkContext.broadcast((names, mix))
+    stretches = [(0, sum(mix.blocks), [0] * len(names))]
+
+    def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, mix = shared.value
+        for batch in batches:
+            for row in batch.to_pylist():
+                first, last, done = row["first"], row["last"], row["done"]
+                dealt = mix.deal(done, first, last)
+                for start in range(first, last, BATCH):
+                    part = list(islice(dealt, BATCH))
+                    yield pa.RecordBatch.from_pydict(
+                        {
+                            "mix_source": pa.array([names[s] for s, _ in part], pa.string()),
+                            "mix_block": pa.array([b for _, b in part], pa.int64()),
+                            "mix_slot": pa.array(range(start, start + len(part)), pa.int64()),
+                        }
+                    )
+
+    starts = spark.createDataFrame(stretches, "first long, last long, done array<long>")
+    return starts.mapInArrow(slots, "mix_source string, mix_block long, mix_slot long")
 
 
 def mix_sources(
@@ -110,8 +138,7 @@ def mix_sources(
     if weights is None:
         weights = {s: n**0.5 for s, n in sizes.items()}
     shares = {s: weights.get(s, min(weights.values())) for s in sizes}
-    schedule = spark.createDataFrame(plan({s: -(-n // block_chars) for s, n in sizes.items()}, shares), PLAN_SCHEMA)
-    schedule = schedule.select("mix_source", F.struct(*schedule.columns[1:]).alias("mix_plan"))
+    slots = schedule(spark, {s: -(-n // block_chars) for s, n in sizes.items()}, shares)
 
     # A source's running size comes from chunks of it, so that no task holds a large source.
     n_chunks = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -132,13 +159,6 @@ def mix_sources(
         .join(F.broadcast(offsets), ["mix_source", "mix_chunk"])
         .withColumn("mix_offset", F.col("mix_offset") + F.col("mix_chunk_start"))
         .withColumn("mix_block", F.floor(F.col("mix_offset") / block_chars))
-        .join(F.broadcast(schedule), "mix_source")  # (number of sources) squared rows at most
-        .filter("mix_block >= mix_plan.from_block and mix_block < mix_plan.to_block")
-    )
-    step = F.col("mix_block") - F.col("mix_plan.from_block")
-    slot = (
-        F.col("mix_plan.first_slot")
-        + F.floor(step / F.col("mix_plan.weight")) * F.col("mix_plan.period")
-        + F.get("mix_plan.slots", (step % F.col("mix_plan.weight")).cast("int"))
+        .join(slots, ["mix_source", "mix_block"])
     )
-    return placed.select(*kept, slot.alias("mix_slot"), "mix_offset")
+    return placed.select(*kept, "mix_slot", "mix_offset")

@@ -189,6 +189,16 @@ def test_every_prefix_of_the_mix_is_within_one_block():
         assert all(abs(sum(x < t for x in slots[s]) - w * t / 12) < 1 for s, w in weights.items())
 
 
+def test_long_mixes_stay_within_one_block_of_the_true_weights():
+    weights, done = [0.7004, 0.2995, 0.0001], [0, 0, 0]
+    mix = source_mixing.IdealMix([round(w * 200_000) for w in weights], weights)
+    for t, _ in enumerate(mix.deal(done, 0, 200_000)):
+        assert all(abs(n - w * t) < 1 for n, w in zip(done, weights))
+    # When a source ends, the others go on by their weights.
+    order = [s for s, _ in source_mixing.IdealMix([10, 300, 100], [2, 3, 1]).deal([0, 0, 0], 0, 410)]
+    assert order[:30].count(0) in (9, 10) and abs(order[30:230].count(1) - 150) <= 1
+
+
 def test_mix_gives_every_document_its_own_place(spark):
     rows = [(i, "x" * (i % 50), "big" if i % 4 else "small", "e") for i in range(400)] + [(None, None, None, "e")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, draw string")
