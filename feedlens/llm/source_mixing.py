@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BATCH = 10_000  # slots handed to Spark at a time
+STRETCH = 100_000  # slots that a task deals, at least
 ROUNDING = 1e-6  # slots by which a computed time may miss a whole number
 
 
@@ -79,12 +80,28 @@ def one_period(weights: dict[str, int]) -> dict[str, list[int]]:
     return slots
 
 
-def schedule(spark: SparkSession, blocks: dict[str, int], weights: dict[str, float]) -> DataFrame:
-    """The slot of every block: (mix_source, mix_block, mix_slot)."""
+def stretches(mix: IdealMix, length: int) -> list[tuple[int, int, list[int]]]:
+    """First slot, end, and blocks dealt before, of each stretch of `length` slots."""
+    total, done, found = sum(mix.blocks), [0] * len(mix.blocks), []
+    for first in range(0, total, length):
+        last = min(first + length, total)
+        found.append((first, last, done.copy()))
+        if last < total:
+            for _ in mix.deal(done, first, last):
+                pass
+    return found
+
+
+def schedule(spark: SparkSession, blocks: dict[str, int], weights: dict[str, float], length: int = STRETCH) -> DataFrame:
+    """The slot of every block: (mix_source, mix_block, mix_slot).
+
+    The driver only counts the blocks before each stretch; tasks make the rows. Stretches
+    grow with the number of sources, so that these counts stay fewer than the blocks.
+    """
     names = sorted(blocks)
     mix = IdealMix([blocks[s] for s in names], [weights[s] for s in names])
     shared = spark.sparkContext.broadcast((names, mix))
-    stretches = [(0, sum(mix.blocks), [0] * len(names))]
+    starts = stretches(mix, max(length, 20 * len(names)))
 
     def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, mix = shared.value
@@ -102,8 +119,8 @@ def schedule(spark: SparkSession, blocks: dict[str, int], weights: dict[str, flo
                         }
                     )
 
-    starts = spark.createDataFrame(stretches, "first long, last long, done array<long>")
-    return starts.mapInArrow(slots, "mix_source string, mix_block long, mix_slot long")
+    rows = spark.createDataFrame(starts, "first long, last long, done array<long>").repartition(len(starts))
+    return rows.mapInArrow(slots, "mix_source string, mix_block long, mix_slot long")
 
 
 def mix_sources(

@@ -199,6 +199,18 @@ def test_long_mixes_stay_within_one_block_of_the_true_weights():
     assert order[:30].count(0) in (9, 10) and abs(order[30:230].count(1) - 150) <= 1
 
 
+def test_schedule_of_many_sources_has_one_row_for_each_block(spark):
+    blocks = {f"s{i}": 1 + i % 5 for i in range(3000)}
+    weights = {s: 1.0 + i % 7 for i, s in enumerate(blocks)}
+    rows = source_mixing.schedule(spark, blocks, weights).collect()
+    assert {(r.mix_source, r.mix_block) for r in rows} == {(s, j) for s, n in blocks.items() for j in range(n)}
+    assert sorted(r.mix_slot for r in rows) == list(range(sum(blocks.values())))
+    # Stretches dealt apart give the same order as one.
+    few = {"a": 70, "b": 200, "c": 31}
+    parts, whole = (source_mixing.schedule(spark, few, {"a": 3, "b": 2, "c": 1}, length=n).collect() for n in (60, 1000))
+    assert sorted(parts) == sorted(whole)
+
+
 def test_mix_gives_every_document_its_own_place(spark):
     rows = [(i, "x" * (i % 50), "big" if i % 4 else "small", "e") for i in range(400)] + [(None, None, None, "e")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, draw string")
