@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +18,11 @@ from feedlens.llm import (
     quality_votes,
     source_mixing,
     topk_search,
+    warc_archive,
 )
 from feedlens.llm.byte_bpe import ByteBpe
 from feedlens.llm.tables import id_remainder, read_table
+from feedlens.session import storage_root
 
 
 def rank_file(folder: str | None = None) -> str:
@@ -59,6 +62,21 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.withColumn("n_chars", F.char_length("text").cast("long"))
 
 
+def archived_pages(spark: SparkSession, data_dir: str, captured: str = "2026-01-31T00:00:00Z") -> DataFrame:
+    """Archives every web page in the shared folder and describes the records read back from there."""
+    folder = os.path.join(storage_root(spark), "page-archive", uuid.uuid4().hex)
+    warc_archive.write_archive(read_table(spark, data_dir, "pages"), folder, captured)
+    header = lambda name: warc_archive.header_field(F.col("header"), name)
+    refers_to = F.regexp_extract(header("WARC-Refers-To"), "^<urn:record:(.*)>$", 1)
+    return warc_archive.read_archive(spark, folder).select(
+        F.col("key").alias("page_id"),
+        F.octet_length("payload").cast("long").alias("payload_bytes"),
+        F.substring_index(header("WARC-Payload-Digest"), ":", -1).alias("payload_digest"),
+        header("WARC-Type").alias("record_type"),
+        refers_to.cast("long").alias("refers_to"),
+    )
+
+
 def learn_quality(spark: SparkSession, data_dir: str, documents: DataFrame) -> quality_votes.LabelledVectors:
     """The quality model of a folder's labels; a third of the documents, by id, is held out of the learning."""
     labels = read_table(spark, data_dir, "labels").filter(id_remainder(F.col("doc_id"), 3) != 1)
