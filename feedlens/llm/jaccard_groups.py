@@ -5,9 +5,10 @@ members' shingles in a token-group matrix, and a document is compared only with
 members of groups whose union shares enough of its shingles.
 
 On the cluster this takes three steps. First, documents that could be similar are
-brought together: a document's shingles are dealt into one part more than two
-similar documents can differ in, so such documents agree on a whole part, and those
-that share one form a family. Second, families are cut into blocks of bounded size,
+brought together: a document's shingles are dealt into more parts than two similar
+documents can differ in, so such documents agree on a whole part, even on one of their
+rarer parts. Documents that share such a part form a family; a passage that many
+documents have brings none together, as its parts are the common ones. Second, families are cut into blocks of bounded size,
 and every two blocks of a family meet in one task, which applies the matrix. Third,
 the links found are joined into components. No similar pair is missed in any step.
 """
@@ -15,8 +16,7 @@ the links found are joined into components. No similar pair is missed in any ste
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
-from math import ceil, exp, floor, log
+from math import ceil, floor, log
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +27,11 @@ from pyspark.sql import functions as F
 from feedlens.llm.components import components
 from feedlens.llm.tables import whole_text
 
-BLOCK = 512  # documents of a family that one side of a task holds
+BLOCK = 512  # documents of a family that one side of a task holds, fewer if they are long
+LONG = 2000  # shingles that count like a document of their own
 GROUP = 32  # documents that share one union of shingles
 TOKENS_AT_ONCE = 1 << 16  # shingles of the documents compared at a time
+SPARE_PARTS = 1.3  # parts of a set for each one that has to be compared
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -53,45 +55,34 @@ def shingle_set(text: str, words: int) -> np.ndarray:
     return np.unique(runs)
 
 
-@cache
-def _parts(size_class: int, percent: int) -> tuple[int, int]:
-    """(number of parts, empty parts allowed for) of sets whose pairs meet in a size class; no parts if only equal sets link."""
-    largest = _class_base(percent) ** (size_class + 1)
-    differing = floor(2 * largest * (100 - percent) / (100 + percent))
-    if not differing:
-        return 0, 0
-    empty = (differing + 1) * exp(-(_class_base(percent) ** (size_class - 1)) / (differing + 1))
-    spare = ceil(empty + 3 * empty**0.5)
-    return differing + 1 + spare, spare
-
-
 def _class_base(percent: int) -> float:
     """Ratio of size classes: similar sets are in the same or in neighbouring classes."""
     return 100.1 / percent
 
 
-def part_hashes(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of parts of the set; two sets with at least `percent` similarity that are not equal share one.
+def part_hashes(shingles: np.ndarray, percent: int) -> Iterator[tuple[int, np.ndarray, int]]:
+    """(size class, hashes of parts of the set, how many of them are spare) for each class in which the set meets others.
 
-    Of the parts, at most as many differ as shingles do. Equal empty parts prove
-    nothing, so there are spare parts for them; only a set with even more empty
-    parts gives hashes for those too.
+    Sets are dealt into more parts than similar ones can differ in, so such sets agree on
+    some even if each leaves out its spare parts: those that most sets have. Empty parts
+    count as the most common ones and appear only if a set has too few others. Sets that
+    must be equal to be similar have no parts.
     """
-    if not len(shingles):
-        return shingles
-    own = floor(log(len(shingles)) / log(_class_base(percent)))
-    found = []
-    for size_class in (own, own + 1):
-        n, spare = _parts(size_class, percent)
-        if n:
-            part = ((shingles >> np.uint64(11)) % np.uint64(n)).astype(np.int64)
-            order = np.argsort(part, kind="stable")
-            used, starts = np.unique(part[order], return_index=True)
-            sums = np.zeros(n, np.uint64)
-            sums[used] = np.add.reduceat(_mix(shingles[order]), starts)
-            which = used if n - len(used) <= spare else np.arange(n)
-            found.append(_mix(_mix(sums[which] + which.astype(np.uint64) * MIX) + np.uint64(size_class)))
-    return np.concatenate(found) if found else np.zeros(0, np.uint64)
+    own = floor(log(len(shingles)) / log(_class_base(percent))) if len(shingles) else -1
+    for size_class in (own, own + 1) if own >= 0 else ():
+        differing = floor(2 * _class_base(percent) ** (size_class + 1) * (100 - percent) / (100 + percent))
+        if not differing:
+            continue
+        n = ceil(SPARE_PARTS * (differing + 1))
+        part = ((shingles >> np.uint64(11)) % np.uint64(n)).astype(np.int64)
+        order = np.argsort(part, kind="stable")
+        used, starts = np.unique(part[order], return_index=True)
+        sums = np.zeros(n, np.uint64)
+        sums[used] = np.add.reduceat(_mix(shingles[order]), starts)
+        spare = len(used) - differing - 1
+        which = used if spare >= 0 else np.append(used, np.setdiff1d(np.arange(n), used)[:-spare])
+        hashes = _mix(_mix(sums[which] + which.astype(np.uint64) * MIX) + np.uint64(size_class))
+        yield size_class, hashes, max(0, spare)
 
 
 def _signed(x: np.ndarray) -> np.ndarray:
@@ -200,16 +191,18 @@ def link_documents(
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()  # copies within a task give the same hashes
         for batch in batches:
-            nodes, hashes = [], []
+            found = []
             for t in batch["text"]:
                 shingles = shingle_set(t.as_py(), words)
                 node = int(np.frombuffer(xxhash.xxh3_128_digest(shingles.tobytes()), np.int64)[0])
                 if node not in seen:
                     seen.add(node)
-                    hashes.append(part_hashes(shingles, percent))
-                    nodes.append(np.full(len(hashes[-1]), node, np.int64))
-            if nodes:
-                yield pa.RecordBatch.from_pydict({"node": np.concatenate(nodes), "part": _signed(np.concatenate(hashes))})
+                    for size_class, hashes, spare in part_hashes(shingles, percent):
+                        # The last bit tells the two size classes of a set apart.
+                        role = np.full(len(hashes), node & ~1 | size_class & 1, np.int64)
+                        found.append((role, _signed(hashes), np.full(len(hashes), spare, np.int32)))
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], ["node", "part", "spare"])
 
     def shingles_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -230,15 +223,20 @@ def link_documents(
 
     key_type = documents.select(F.col(key).cast("long").alias("key")).schema["key"].dataType.simpleString()
     described = rows.mapInArrow(describe, f"key {key_type}, n long, h1 long, h2 long").checkpoint()
-    classes = described.filter("n > 0").groupBy("h1", "h2").agg(F.min("key").alias("key"), F.count("*").alias("copies"))
-
-    shared = rows.select("text").mapInArrow(parts, "node long, part long")
-    least = F.min("node").over(Window.partitionBy("part"))
-    families = components(shared.select(F.col("node").alias("a"), least.alias("b")))
-
-    members = classes.join(families, classes["h1"] == families["node"]).filter("key is not null")
-    members = members.select("key", "copies", F.col("component").alias("family")).checkpoint()
-    sizes = members.groupBy("family").agg(F.count("*").alias("size"))
+    classes = described.filter("n > 0").groupBy("h1", "h2")
+    classes = classes.agg(F.min("key").alias("key"), F.count("*").alias("copies"), F.max("n").alias("n"))
+
+    found_parts = rows.select("text").mapInArrow(parts, "node long, part long, spare int")
+    shared = found_parts.withColumn("sets", F.count("*").over(Window.partitionBy("part"))).filter("sets > 1").distinct()
+    commonest = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("sets"), F.desc("part")))
+    needed = shared.withColumn("nth", commonest).filter("nth > spare")
+    needed = needed.select(F.col("node").bitwiseAND(F.lit(~1)).alias("node"), "part").checkpoint()
+    least = needed.groupBy("part").agg(F.min("node").alias("least"), F.max("node").alias("most")).filter("least < most")
+    families = components(needed.join(least, "part").select(F.col("node").alias("a"), F.col("least").alias("b")))
+
+    members = classes.join(families, classes["h1"].bitwiseAND(F.lit(~1)) == families["node"]).filter("key is not null")
+    members = members.select("key", "copies", "n", F.col("component").alias("family")).checkpoint()
+    sizes = members.groupBy("family").agg(F.sum(1 + F.floor(F.col("n") / LONG)).alias("size"))
     small = sizes.filter(F.col("size") <= BLOCK).agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
     # Small families share tasks; a large one has a task for every two of its blocks.
     n_blocks = F.ceil(F.col("size") / BLOCK)
