@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,40 +28,36 @@ def _filled_lines(text: Column) -> Column:
     return F.filter(lines, lambda line: line["chars"] > 0)
 
 
-def widespread_lines(documents: DataFrame, text: str, site: str, key: str, sites: int) -> DataFrame:
-    """Lines of any length found on `sites` or more sites: (line, first_key, n_documents).
+def widespread_lines(documents: DataFrame, text: str, site: str, key: str, thresholds: list[int]) -> DataFrame:
+    """Lines of any length on at least as many sites as the least threshold: (line, first_key, n_sites).
 
     A HyperLogLog sketch per line hash estimates the sites; lines whose estimate is
-    within its error of the threshold get an exact count. `first_key` is the
-    smallest key of a document with the line.
+    within its error of a threshold get an exact count. `first_key` is the smallest key
+    of a document with the line.
     """
     lines = documents.select(
         F.col(key).alias("key"),
         F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site"),
         F.explode(F.array_distinct(_filled_lines(F.col(text))["line"])).alias("line"),
     )
+    estimate = F.col("estimate")
     spread = (
         lines.groupBy("line")
-        .agg(
-            F.hll_sketch_agg("site", F.lit(SKETCH_LOG_SIZE)).alias("sketch"),
-            F.min("key").alias("first_key"),
-            F.count("*").alias("n_documents"),
-        )
-        .select("line", "first_key", "n_documents", F.hll_sketch_estimate("sketch").alias("estimate"))
-        .filter(F.col("estimate") >= sites * (1 - SKETCH_ERROR))
+        .agg(F.hll_sketch_agg("site", F.lit(SKETCH_LOG_SIZE)).alias("sketch"), F.min("key").alias("first_key"))
+        .select("line", "first_key", F.hll_sketch_estimate("sketch").alias("estimate"))
+        .filter(estimate >= min(thresholds) * (1 - SKETCH_ERROR))
         .checkpoint()
     )
-    near = spread.filter(F.col("estimate") <= sites * (1 + SKETCH_ERROR))
+    near = reduce(or_, (F.abs(estimate - n) <= n * SKETCH_ERROR for n in thresholds))
     exact = (
-        lines.join(near.select("line"), "line", "left_semi")
+        lines.join(spread.filter(near).select("line"), "line", "left_semi")
         .groupBy("line", "site")
         .agg(F.lit(1).alias("one"))
         .groupBy("line")
-        .count()
-        .filter(F.col("count") >= sites)
+        .agg(F.count("*").alias("exact"))
     )
-    sure = spread.filter(F.col("estimate") > sites * (1 + SKETCH_ERROR))
-    return sure.union(near.join(exact, "line", "left_semi")).drop("estimate")
+    counted = spread.join(exact, "line", "left").withColumn("n_sites", F.coalesce("exact", "estimate"))
+    return counted.filter(F.col("n_sites") >= min(thresholds)).select("line", "first_key", "n_sites")
 
 
 def remove_widespread_lines(
@@ -68,20 +67,22 @@ def remove_widespread_lines(
     key: str = "doc_id",
     sites: int = 5,
     least_chars: int = 20,
-    short_share: float = 0.0075,
+    short_sites: int = 15,
+    removed: str = "lines_removed",
 ) -> DataFrame:
-    """The documents without the lines that `sites` or more sites share; adds `lines_removed` (long).
+    """The documents without the lines that `sites` or more sites share; adds the column `removed`, their number.
 
     Clean texts share lines of fewer than `least_chars` characters by chance. Such a
-    line goes only where it stands beside another widespread line, as in a menu, or
-    if at least `short_share` of all documents have it.
+    line goes only where it stands beside another widespread line, as in a menu, or if
+    `short_sites` sites share it; it stays where it is the whole document.
 
     The document with the smallest key keeps a widespread line, so nothing is lost
     from the corpus. White space around a line does not count, and blank lines stay.
     A missing site counts as a site of its own. A null text stays null, and a document
-    without a key keeps its text. Every row and every other column is returned.
+    without a key keeps its text. Every row and every other column is returned; one that
+    is named like `removed` is replaced.
     """
-    widespread = widespread_lines(documents, text, site, key, sites)
+    widespread = widespread_lines(documents, text, site, key, [sites, short_sites])
     document = ["found_key", "found_text"]  # rows that share a key can differ in text
     beside = Window.partitionBy(*document).orderBy("place").rangeBetween(-1, 1)
     found = (
@@ -89,15 +90,16 @@ def remove_widespread_lines(
         .select(
             F.col(key).alias("found_key"),
             F.xxhash64(text).alias("found_text"),
+            (F.size(_filled_lines(F.col(text))) == 1).alias("alone"),
             F.posexplode(_filled_lines(F.col(text))).alias("place", "found"),
         )
-        .select(*document, F.col("place").cast("long").alias("place"), "found.*")
+        .select(*document, "alone", F.col("place").cast("long").alias("place"), "found.*")
         .join(widespread, "line")
         .withColumn("in_company", F.max("place").over(beside) > F.min("place").over(beside))
         .filter(
             (F.col("chars") >= least_chars)
             | F.col("in_company")
-            | (F.col("n_documents") >= short_share * documents.count())
+            | ((F.col("n_sites") >= short_sites) & ~F.col("alone"))
         )
         .filter(F.col("found_key") != F.col("first_key"))
         .groupBy(*document)
@@ -108,10 +110,10 @@ def remove_widespread_lines(
     rows = documents.select(F.struct(*documents.columns).alias("row"))
     same = (F.col(f"row.{key}") == found["found_key"]) & (F.xxhash64(f"row.{text}") == found["found_text"])
     joined = rows.join(found, same, "left")
-    removed = found["found_lines"].isNotNull()
+    has_some = found["found_lines"].isNotNull()
     cleaned = {
-        text: F.when(removed, F.array_join(kept, "\n")).otherwise(F.col(f"row.{text}")),
-        "lines_removed": F.when(removed, F.size(lines) - F.size(kept)).otherwise(0).cast("long"),
+        text: F.when(has_some, F.array_join(kept, "\n")).otherwise(F.col(f"row.{text}")),
+        removed: F.when(has_some, F.size(lines) - F.size(kept)).otherwise(0).cast("long"),
     }
     columns = {c: F.col(f"row.{c}") for c in documents.columns} | cleaned
     return joined.select(*(value.alias(name) for name, value in columns.items()))

@@ -125,18 +125,20 @@ def test_lines_on_many_sites_stay_once(spark):
     assert out[40].text is None and out[41].text == "" and out[None].text == shared
 
 
-def test_short_lines_go_from_menus_and_when_common_but_not_by_chance(spark):
+def test_short_lines_go_from_menus_and_when_on_many_sites_but_not_by_chance(spark):
     own = lambda i: f"the only text that has the number {i}"
     texts = [f"Home\n\nNews\n{own(i)}" for i in range(7)]
     texts += [f"{own(i)}\nAnd.\n{own(-i)}" for i in range(7, 14)]
-    texts += [f"{own(i)}\nShare\n{own(-i)}" for i in range(14, 34)]
-    texts += [own(i) for i in range(34, 100)]
-    docs = spark.createDataFrame([(i, t, f"s{i % 7}") for i, t in enumerate(texts)], "doc_id long, text string, source string")
-    out = {r.doc_id: r.text for r in line_dedup.remove_widespread_lines(docs, short_share=0.1).collect()}
-    assert [out[i] for i in (0, 7, 14)] == [texts[i] for i in (0, 7, 14)]
-    assert all(out[i] == f"\n{own(i)}" for i in range(1, 7))
-    assert all(out[i] == texts[i] for i in range(8, 14))
-    assert all(out[i] == f"{own(i)}\n{own(-i)}" for i in range(15, 34))
+    texts += [f"{own(i)}\nShare\n{own(-i)}" for i in range(14, 34)] + ["Share"]
+    unrelated = [own(i) for i in range(35, 400)]
+    for given in (texts, texts + unrelated):  # what else is in the corpus changes nothing
+        rows = [(i, t, f"s{i}") for i, t in enumerate(given)]
+        docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+        out = {r.doc_id: r.text for r in line_dedup.remove_widespread_lines(docs).collect()}
+        assert [out[i] for i in (0, 7, 14, 34)] == [texts[i] for i in (0, 7, 14, 34)]
+        assert all(out[i] == f"\n{own(i)}" for i in range(1, 7))
+        assert all(out[i] == texts[i] for i in range(8, 14))
+        assert all(out[i] == f"{own(i)}\n{own(-i)}" for i in range(15, 34))
 
 
 def test_licences_by_ordered_rules(spark):
