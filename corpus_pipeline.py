@@ -19,16 +19,27 @@ from feedlens.llm.queries import learn_quality, rank_file
 from feedlens.session import storage_root
 
 
+def _free_name(docs: DataFrame, name: str) -> str:
+    """The name, with underscores before it until no column has it."""
+    while name in docs.columns:
+        name = f"_{name}"
+    return name
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents that score below one half."""
+    """Drops documents that score below one half. A null or empty text gets a score like any other."""
     score = quality_votes.quality_score(spark, F.col("text"), learn_quality(spark, data_dir, docs))
     return docs.filter(score >= 0.5)
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Removes lines that many sources share, and documents of which nothing else is left."""
-    cleaned = line_dedup.remove_widespread_lines(docs)
-    emptied = (F.col("lines_removed") > 0) & (F.trim("text") == "")
+    """Removes lines that many sources share, and documents of which nothing else is left.
+
+    Documents that were empty or null before stay.
+    """
+    removed = _free_name(docs, "lines_removed")
+    cleaned = line_dedup.remove_widespread_lines(docs, removed=removed)
+    emptied = (F.col(removed) > 0) & (F.trim("text") == "")
     kept = cleaned.filter(~F.coalesce(emptied, F.lit(False)))
     return kept.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
@@ -36,26 +47,33 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each group linked by 80 % of their five-word shingles.
 
-    Rows that share an id count as one document; rows without an id all stay.
+    Of rows that share an id, the one with the least digest of its columns stays; rows
+    without an id all stay, as do null and empty texts, which resemble nothing.
     """
     linked = jaccard_groups.link_documents(docs, words=5, percent=80)
     first = linked.filter("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.select(docs.columns).union(docs.filter("doc_id is null"))
+    kept = docs.filter("doc_id is not null").join(first, "doc_id", "left_semi")
+    row, digest = F.struct(*docs.columns), F.xxhash64(*docs.columns)
+    kept = kept.groupBy("doc_id").agg(F.min_by(row, digest).alias("row")).select("row.*")
+    return kept.union(docs.filter("doc_id is null"))
 
 
 def mix_by_weight(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Orders the documents so that any stretch holds the sources by their target weights."""
-    mixed = source_mixing.mix_sources(spark, docs)
-    return (
-        mixed.repartitionByRange("mix_slot", "mix_offset")
-        .sortWithinPartitions("mix_slot", "mix_offset")
-        .select(docs.columns)
-    )
+    """Orders the documents so that any stretch holds the sources by their target weights.
+
+    A null or empty text counts as one character.
+    """
+    # The mix has columns of its own, so the others travel under names that it does not use.
+    names = {c: f"_{c}" for c in docs.columns if c.startswith("mix_")}
+    while set(names.values()) & set(docs.columns):
+        names = {c: f"_{name}" for c, name in names.items()}
+    mixed = source_mixing.mix_sources(spark, docs.withColumnsRenamed(names))
+    ordered = mixed.repartitionByRange("mix_slot", "mix_offset").sortWithinPartitions("mix_slot", "mix_offset")
+    return ordered.select(*(F.col(names.get(c, c)).alias(c) for c in docs.columns))
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of every document, in the order of the mix."""
+    """Token ids of every document, in the order of the mix; a null or empty text has none."""
     ids = ByteBpe(spark, rank_file()).encode(F.col("text"))
     return docs.select("doc_id", "source", ids.alias("ids")).withColumn("n_tokens", F.size("ids").cast("long"))
 
