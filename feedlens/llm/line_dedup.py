@@ -87,12 +87,9 @@ def remove_widespread_lines(
     beside = Window.partitionBy(*document).orderBy("place").rangeBetween(-1, 1)
     found = (
         documents.filter(F.col(key).isNotNull())
-        .select(
-            F.col(key).alias("found_key"),
-            F.xxhash64(text).alias("found_text"),
-            (F.size(_filled_lines(F.col(text))) == 1).alias("alone"),
-            F.posexplode(_filled_lines(F.col(text))).alias("place", "found"),
-        )
+        .select(F.col(key).alias("found_key"), F.xxhash64(text).alias("found_text"), _filled_lines(F.col(text)).alias("all"))
+        .select(*document, "all", (F.size("all") == 1).alias("alone"))
+        .select(*document, "alone", F.posexplode("all").alias("place", "found"))
         .select(*document, "alone", F.col("place").cast("long").alias("place"), "found.*")
         .join(widespread, "line")
         .withColumn("in_company", F.max("place").over(beside) > F.min("place").over(beside))
