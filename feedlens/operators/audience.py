@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.columns import ratio
 from feedlens.operators.sizing import attach_scalars
+from feedlens.session import storage_root
 from feedlens.sources.logs import CLEAN_LOGS_SQL
 
 GRAINS = ("day", "week", "month")
@@ -259,6 +260,40 @@ def weekly_lifecycle(user_days: DataFrame) -> DataFrame:
     return out.select("week_start", "status", F.coalesce("users", F.lit(0)).cast("long").alias("users"))
 
 
+def daily_users(feed: DataFrame, messages: DataFrame) -> DataFrame:
+    """One row per date and user of either log, with the services used: (event_date, user_id, feed, messenger)."""
+    rows = feed.select("event_date", "user_id", F.lit(True).alias("feed"), F.lit(False).alias("messenger")).unionByName(
+        messages.select("event_date", "user_id", F.lit(False).alias("feed"), F.lit(True).alias("messenger")))
+    return rows.groupBy("event_date", "user_id").agg(F.max("feed").alias("feed"), F.max("messenger").alias("messenger"))
+
+
+def rolling_audience(days: DataFrame, week: int = 7, month: int = 30) -> DataFrame:
+    """Users of each service on every date and in the `week` and `month` days ending with it, from `daily_users` rows.
+
+    A user counts on a date through the latest active day up to it. So a stored day counts
+    for the days until the user's next one, at most `month`, and one count per day and
+    such distance holds all that the windows need: no user is repeated for each window.
+    """
+    services = F.filter(F.array(F.lit("app"), F.when(F.col("feed"), "feed"), F.when(F.col("messenger"), "messenger")),
+                        lambda s: s.isNotNull())
+    rows = days.select("event_date", "user_id", F.explode(services).alias("service"))
+    following = F.lead("event_date").over(Window.partitionBy("service", "user_id").orderBy("event_date"))
+    lasts = F.least(F.coalesce(F.date_diff(following, "event_date"), F.lit(month)), F.lit(month))
+    counts = rows.withColumn("lasts", lasts).groupBy("service", "event_date", "lasts").agg(F.count("*").alias("users"))
+    # From here on the tables have a row per day and distance.
+    storage_root(days.sparkSession)
+    counts = counts.checkpoint()
+    ahead = counts.withColumn("ahead", F.explode(F.sequence(F.lit(0), F.col("lasts") - 1)))
+    within = lambda n: F.sum(F.when(F.col("ahead") < n, F.col("users")).otherwise(0))
+    found = ahead.groupBy("service", F.date_add("event_date", F.col("ahead")).alias("event_date")).agg(
+        within(1).alias("dau"), within(week).alias("wau"), within(month).alias("mau"))
+    dates = counts.agg(F.sequence(F.min("event_date"), F.max("event_date")).alias("dates"))
+    frame = dates.select(F.explode("dates").alias("event_date")).select(
+        F.explode(F.array(*map(F.lit, ("feed", "messenger", "app")))).alias("service"), "event_date")
+    filled = frame.join(found, ["service", "event_date"], "left").fillna(0, ["dau", "wau", "mau"])
+    return filled.select("service", "event_date", "dau", "wau", "mau", ratio("dau", "mau").alias("stickiness"))
+
+
 # --- the same results in SQL, to check the jobs with DuckDB ---
 
 ACTIVE_USERS_SQL = CLEAN_LOGS_SQL + """
@@ -380,3 +415,20 @@ SELECT g.week_start, g.status, CAST(count(e.status) AS BIGINT) AS users
 FROM grid g LEFT JOIN ev e ON g.week_start = e.week_start AND g.status = e.status
 GROUP BY g.week_start, g.status
 """
+
+ROLLING_AUDIENCE_SQL = CLEAN_LOGS_SQL + """,
+f AS (SELECT DISTINCT event_date, user_id FROM clean_feed),
+m AS (SELECT DISTINCT event_date, user_id FROM clean_messages),
+u AS (SELECT 'feed' AS service, * FROM f UNION ALL SELECT 'messenger', * FROM m
+      UNION ALL SELECT 'app', * FROM (SELECT * FROM f UNION SELECT * FROM m)),
+d AS (SELECT CAST(unnest(range((SELECT min(event_date) FROM u), (SELECT max(event_date) FROM u) + INTERVAL 1 DAY,
+                               INTERVAL 1 DAY)) AS DATE) AS event_date),
+c AS (SELECT s.service, d.event_date,
+             count(DISTINCT u.user_id) FILTER (WHERE u.event_date = d.event_date) AS dau,
+             count(DISTINCT u.user_id) FILTER (WHERE u.event_date > d.event_date - 7) AS wau,
+             count(DISTINCT u.user_id) AS mau
+      FROM d CROSS JOIN (VALUES ('feed'), ('messenger'), ('app')) s(service)
+      LEFT JOIN u ON u.service = s.service AND u.event_date <= d.event_date AND u.event_date > d.event_date - 30
+      GROUP BY ALL)
+SELECT service, event_date, dau, wau, mau, dau / nullif(mau, 0) AS stickiness FROM c
+"""

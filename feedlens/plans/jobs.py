@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens import config, schemas
-from feedlens.operators import anomaly, etl, reports
+from feedlens.operators import anomaly, audience, etl, reports
 from feedlens.sources import logs, sinks
 from feedlens.session import storage_root
 
@@ -61,7 +61,7 @@ def daily_etl(spark: SparkSession, clean_feed: DataFrame, clean_messages: DataFr
     day = _as_date(as_of) - dt.timedelta(days=1)
     sinks.create_table_if_absent(spark, target, schemas.SLICE_SCHEMA)
     rows = daily_slices(clean_feed, clean_messages, day, day)
-    sinks.overwrite_partitions(rows, target, compact=True)
+    sinks.overwrite_partitions(rows, target, compact=True, days=spark.createDataFrame([(day,)], "event_date date"))
     out = sinks.read_partitioned(spark, target, schemas.SLICE_SCHEMA)
     return out.where(F.col("event_date") == F.lit(day))
 
@@ -98,6 +98,23 @@ def backfill(spark: SparkSession, clean_feed: DataFrame, clean_messages: DataFra
     return sinks.read_partitioned(spark, target, schemas.SLICE_SCHEMA)
 
 
+def store_audience_days(spark: SparkSession, feed: DataFrame, messages: DataFrame, target: str, first: str | dt.date,
+                        last: str | dt.date) -> DataFrame:
+    """Stores who was active on each date from `first` to `last`, and returns the table of all stored dates.
+
+    `feed` and `messages` are validated rows, repeats allowed; only those dates of them are
+    read. A daily run stores one date; a rerun replaces what was stored for its dates.
+    """
+    first, last = _as_date(first), _as_date(last)
+    sinks.create_table_if_absent(spark, target, schemas.AUDIENCE_SCHEMA)
+    asked = F.col("event_date").between(F.lit(first), F.lit(last))
+    days = spark.createDataFrame([(first + dt.timedelta(days=i),) for i in range((last - first).days + 1)], "event_date date")
+    users = audience.daily_users(feed.where(asked), messages.where(asked))
+    # Sorted ids take little space and let a file hold a day.
+    sinks.overwrite_partitions(users.hint("rebalance", "event_date").sortWithinPartitions("event_date", "user_id"), target, days=days)
+    return sinks.read_partitioned(spark, target, schemas.AUDIENCE_SCHEMA)
+
+
 def feed_digest(kpis: DataFrame) -> DataFrame:
     """Text summary of the latest day in a KPI table (one row: event_date, text)."""
     last = kpis.agg(F.max_by(F.struct("event_date", "dau", "views", "likes", "ctr_pct"), "event_date").alias("r"))

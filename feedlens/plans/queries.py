@@ -22,7 +22,7 @@ from feedlens.operators import (anomaly, audience, engagement, etl, experiments,
 from feedlens.plans import jobs
 from feedlens.session import dataset_folder, storage_root
 from feedlens.sources import logs
-from feedlens.streaming import alerts, buckets
+from feedlens.streaming import alerts, buckets, outages
 from feedlens.streaming import etl as stream_etl
 
 AS_OF = "2026-02-16"
@@ -107,6 +107,14 @@ def daily_etl_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
                          days=logs.event_dates(feed_raw, msg_raw))
 
 
+def rolling_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily, weekly and monthly users of each service, from the stored days of the whole period."""
+    period = config.DEFAULT_PERIOD
+    days = jobs.store_audience_days(spark, _feed_set(spark, data_dir), _messages_set(spark, data_dir),
+                                    dataset_folder(spark, data_dir, "audience_days"), period.first_date, period.last_date)
+    return audience.rolling_audience(days)
+
+
 # --- reports -----------------------------------------------------------------------
 
 def daily_feed_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -605,6 +613,13 @@ def stream_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
                                     dataset_folder(spark, data_dir, "stream/alerts"))
 
 
+def outage_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silences of the feed and the messenger, found and alerted while both logs stream in."""
+    return outages.run_outage_alerts(spark, logs.table_path(data_dir, "feed_actions"),
+                                     logs.table_path(data_dir, "message_actions"),
+                                     dataset_folder(spark, data_dir, "stream/outages"))
+
+
 def stream_daily_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """The slice table as kept current by the streaming ETL."""
     base = dataset_folder(spark, data_dir, "stream/slices")

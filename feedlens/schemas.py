@@ -92,3 +92,11 @@ ALERT_CHART_SCHEMA = T.StructType([
     T.StructField("up", T.DoubleType()),
     T.StructField("low", T.DoubleType()),
 ])
+
+# Who used which service on a date: one row per date and user.
+AUDIENCE_SCHEMA = T.StructType([
+    T.StructField("event_date", T.DateType()),
+    T.StructField("user_id", T.LongType()),
+    T.StructField("feed", T.BooleanType()),
+    T.StructField("messenger", T.BooleanType()),
+])

@@ -7,6 +7,9 @@ key is new, so rerunning a job for the same date sends nothing twice.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,14 +36,19 @@ def create_table_if_absent(spark: SparkSession, path: str, schema: T.StructType,
     writer.parquet(path)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: str = "event_date", compact: bool = False) -> None:
-    """Replaces exactly the `partition_by` partitions present in `df`.
+def overwrite_partitions(df: DataFrame, path: str, partition_by: str = "event_date", compact: bool = False,
+                         days: DataFrame | None = None) -> None:
+    """Replaces exactly the `partition_by` partitions present in `df`, and those in the one-column table `days`.
 
     Other partitions stay untouched; a rerun of the same rows leaves the table
-    as it was. With `compact`, each partition is written as one file: meant
+    as it was. Each of the `days` gets one row without values, which
+    `read_partitioned` leaves out, so that a day without rows replaces what the
+    table held for it. With `compact`, each partition is written as one file: meant
     for small aggregated outputs such as slice tables, where one file per
     task and partition value would leave many tiny files.
     """
+    if days is not None:
+        df = df.unionByName(days, allowMissingColumns=True)
     if compact:
         df = df.repartition(partition_by)
     (df.write.mode("overwrite")
@@ -49,9 +57,10 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: str = "event_da
        .parquet(path))
 
 
-def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_partitioned(spark: SparkSession, path: str, schema: T.StructType, partition_by: str = "event_date") -> DataFrame:
     """Reads a table written by `overwrite_partitions`, columns in schema order."""
-    return spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])
+    values = [F.col(f.name).isNotNull() for f in schema.fields if f.name != partition_by]
+    return spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields]).where(reduce(or_, values))
 
 
 def replace_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
