@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from feedlens.functions.columns import hash_bucket, ratio
 from feedlens.functions.pvalues import normal_two_sided
 from feedlens.operators import hypothesis
-from feedlens.operators.sizing import attach_scalars, within_dates
+from feedlens.operators.sizing import attach_scalars, spread, within_dates
 from feedlens.session import storage_root
 from feedlens.sources.logs import CLEAN_LOGS_SQL
 
@@ -206,7 +206,7 @@ def poisson_bootstrap(units: DataFrame, replicates: int = 2000, seed: int = 2024
 
     types = dict(units.dtypes)
     schema = ", ".join(["replicate int", *(f"`{c}` {types[c]}" for c in by), "_num double", "_den double"])
-    sums = equal.mapInPandas(draw, schema).groupBy("replicate", *by).agg(
+    sums = spread(equal, "_seed").mapInPandas(draw, schema).groupBy("replicate", *by).agg(
         F.sum("_num").alias("_num"), F.sum("_den").alias("_den"))
     return sums.select("replicate", *by, ratio("_num", "_den").alias("ctr"))
 

@@ -376,12 +376,19 @@ def damped_backtest_predict(splits: DataFrame, series: DataFrame, y: str = "tota
                             models: tuple[str, ...] = tuple(m[0] for m in DAMPED_MODELS)) -> DataFrame:
     """Refits every damped model on every fold and predicts the fold's test block.
 
-    Test rows use the observed regressor values of their dates.
+    Nothing of a fold's test dates is used but the campaign flag, which is planned ahead:
+    models that use active users get a forecast of them, made on the fold's training rows.
     """
     rows = _model_rows(series, y, keys, models)
     sp = splits.select(*[F.col(k).alias(f"_k_{k}") for k in keys], "window", "fold", "event_date", "role")
     j = rows.join(sp, [f"_k_{k}" for k in keys] + ["event_date"], "inner")
     j = j.withColumn("_k_window", F.col("window")).withColumn("_k_fold", F.col("fold")).drop("window", "fold")
+    if any("dau" in _MODEL_SPECS[m][1] for m in models):
+        ahead = damped_backtest_predict(splits, series, "dau", keys, ("dlt_linear",))
+        named = {**{k: f"_k_{k}" for k in (*keys, "window", "fold")}, "event_date": "event_date"}
+        ahead = ahead.select(*[F.col(c).alias(n) for c, n in named.items()], F.greatest("prediction", F.lit(0.0)).alias("_ahead"))
+        j = j.join(ahead, list(named.values()), "left")
+        j = j.withColumn("dau", F.when(F.col("role") == "test", F.col("_ahead")).otherwise(F.col("dau"))).drop("_ahead")
     groups = [c for c in j.columns if c.startswith("_k_")] + ["model"]
     out = j.groupBy(*groups).applyInPandas(_fit_predict_group, _predict_schema(j, []))
     return out.select(*[F.col(f"_k_{k}").alias(k) for k in keys], F.col("_k_window").alias("window"),
@@ -424,6 +431,30 @@ def forecast_chained(series: DataFrame, periods: int = 30, keys: tuple[str, ...]
                                                   "prediction_5", "prediction", "prediction_95")
 
 
+def track_record(series: DataFrame, y: str = "total_activity", first_fold: int = 8, memory: int = 7,
+                 level: float = 0.95) -> DataFrame:
+    """Every expanding fold's forecast as it would have been made at its time, with bounds.
+
+    Each fold takes the model with the least mean absolute error over the `memory` folds
+    before it, all of whose days had passed. The bounds lie as far from the forecast as
+    `level` of that model's errors there, so they are as wide as the forecasts were wrong.
+    """
+    splits = backtest_splits(series).where("window = 'expanding'").checkpoint()
+    found = damped_backtest_predict(splits, series, y).checkpoint()
+    error = F.col("actual") - F.col("prediction")
+    # What a fold's errors tell the folds after it.
+    told = found.select("model", error.alias("error"), F.explode(F.sequence(F.col("fold") + 1, F.col("fold") + memory)).alias("fold"))
+    scores = told.groupBy("fold", "model").agg(
+        F.avg(F.abs("error")).alias("mae"), F.percentile(F.abs("error"), level).alias("margin"))
+    best = scores.groupBy("fold").agg(F.min_by(F.struct("model", "margin"), F.struct("mae", "model")).alias("best"))
+    best = best.select("fold", "best.*")
+    ahead = F.row_number().over(Window.partitionBy("fold").orderBy("event_date"))
+    point, margin = F.col("prediction"), F.col("margin")
+    return found.where(F.col("fold") >= first_fold).join(best, ["fold", "model"]).select(
+        "fold", "event_date", ahead.alias("days_ahead"), F.col("actual").cast("long").alias("actual"),
+        (point - margin).alias("prediction_5"), "prediction", (point + margin).alias("prediction_95"))
+
+
 HOLDOUT_DAYS = 30
 
 

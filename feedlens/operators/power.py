@@ -12,6 +12,9 @@ results do not depend on partitioning or retries.
 
 from __future__ import annotations
 
+import math
+from statistics import NormalDist
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -19,7 +22,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.columns import floor_digits, hash_uniform, poisson_draw
 from feedlens.operators import hypothesis
-from feedlens.operators.sizing import attach_scalars
+from feedlens.operators.sizing import attach_scalars, spread
 from feedlens.sources.logs import CLEAN_LOGS_SQL
 
 ARMS = ("A", "B")
@@ -154,7 +157,7 @@ def simulated_tests(units: DataFrame, n_units: int, scenarios: list[dict], repli
             yield pd.DataFrame({"scenario": s["name"], "replicate": np.arange(1, replicates + 1), **named})
 
     schema = "scenario string, replicate long, w1 double, s1 double, ss1 double, w2 double, s2 double, ss2 double"
-    sums = pairs.mapInPandas(simulate, schema).groupBy("scenario", "replicate").agg(
+    sums = spread(pairs, "views", "likes").mapInPandas(simulate, schema).groupBy("scenario", "replicate").agg(
         *[F.sum(c).alias(c) for c in ("w1", "s1", "ss1", "w2", "s2", "ss2")])
     tests = hypothesis.welch_from_weighted_sums(sums, ["scenario", "replicate"], alpha)
     return tests.select("scenario", F.col("replicate").cast("int"), "p_value", "reject")
@@ -178,6 +181,47 @@ def rejection_rate(tests: DataFrame) -> DataFrame:
                                          F.avg(F.col("reject").cast("double")).alias("rate"))
 
 
+def _needed_effect(power: float, alpha: float) -> float:
+    """Standard errors that a true difference must have to be detected with this power."""
+    normal = NormalDist()
+    return normal.inv_cdf(power) + normal.inv_cdf(1 - alpha / 2)
+
+
+def size_by_moments(units: DataFrame, scenario: dict, target: float = 0.8, reach: float = 0.9,
+                    alpha: float = 0.05) -> float | None:
+    """Users per arm at which the uplift is detected with `target` power if mean likes are normal; None if it adds none."""
+    p = F.least(F.lit(1.0), F.coalesce(F.try_divide(F.col("likes").cast("double"), F.col("views").cast("double")), F.lit(0.0)))
+    treated = F.when(F.col("views") >= scenario["threshold"], F.lit(reach)).otherwise(F.lit(0.0))
+    one, two = treated * (p / 2 + p * (1 - p)), treated * p * p / 2
+    x, extra, extra2 = F.col("likes").cast("double"), one + 2 * two, one + 4 * two
+    kept = F.col("views") >= scenario["threshold"] if scenario["triggered"] else F.lit(True)
+    mean = lambda value, name: F.avg(F.when(kept, value)).alias(name)
+    m = units.agg(mean(x, "x"), mean(x * x, "xx"), mean(extra, "e"), mean(x * extra, "xe"), mean(extra2, "ee"),
+                  F.avg(kept.cast("double")).alias("share")).first()
+    if not m.e:
+        return None
+    variances = m.xx - m.x ** 2 + m.xx + 2 * m.xe + m.ee - (m.x + m.e) ** 2
+    return _needed_effect(target, alpha) ** 2 * variances / m.e ** 2 / m.share
+
+
+def required_sizes(units: DataFrame, n_units: int, scenarios: list[dict], target: float = 0.8, replicates: int = 20_000,
+                   reach: float = 0.9, alpha: float = 0.05, rounds: int = 4) -> dict[str, int | None]:
+    """The smallest expected users per arm, before triggering, at which each scenario reaches `target` power.
+
+    The search starts from the size that normal means would need. Each round simulates
+    all scenarios at their sizes and corrects these by the power found.
+    """
+    sizes = {s["name"]: size_by_moments(units, s, target, reach, alpha) for s in scenarios}
+    open_ones = [s for s in scenarios if sizes[s["name"]]]
+    for _ in range(rounds if open_ones else 0):
+        tests = simulated_tests(units, n_units, [s | {"size": sizes[s["name"]]} for s in open_ones], replicates,
+                                reach=reach, alpha=alpha)
+        for row in rejection_rate(tests).collect():
+            found = _needed_effect(min(max(row.rate, 0.1), 0.99), alpha)
+            sizes[row.scenario] *= (_needed_effect(target, alpha) / found) ** 2
+    return {name: size and math.ceil(size) for name, size in sizes.items()}
+
+
 # --- the same results in SQL, to check the jobs with DuckDB ---
 
 VIEWS_DISTRIBUTION_SQL = CLEAN_LOGS_SQL + """,

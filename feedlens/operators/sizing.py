@@ -37,3 +37,12 @@ def attach_scalars(rows: DataFrame, one_row: DataFrame) -> DataFrame:
     projection, so no join (and no nested-loop join) is planned.
     """
     return rows.select("*", *[one_row.select(c).scalar().alias(c) for c in one_row.columns])
+
+
+def spread(rows: DataFrame, *columns: str, most: int = 32) -> DataFrame:
+    """Deals the rows of a small table over several tasks, for work that is heavy per row.
+
+    Such a table would otherwise be merged into one task, as it has few bytes.
+    """
+    tasks = min(most, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(tasks, *columns)

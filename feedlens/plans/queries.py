@@ -484,6 +484,23 @@ def power_grid(spark: SparkSession, data_dir: str, replicates: int = SIMULATION_
                     (F.col("rate") >= target).alias("meets_target"))
 
 
+SIZE_SCENARIOS = [
+    {"name": "t50", "threshold": 50, "triggered": False},
+    {"name": "t30", "threshold": 30, "triggered": False},
+    {"name": "t30_triggered", "threshold": 30, "triggered": True},
+]
+
+
+def required_sample_size(spark: SparkSession, data_dir: str, replicates: int = SIMULATION_REPLICATES,
+                         target: float = 0.8) -> DataFrame:
+    """Users per arm that the planned experiment needs, and whether two weeks bring them."""
+    units, n, available = _sizing(spark, data_dir)
+    sizes = power.required_sizes(units, n, SIZE_SCENARIOS, target, replicates)
+    rows = [(s["threshold"], s["triggered"], sizes[s["name"]], available["two_weeks"]) for s in SIZE_SCENARIOS]
+    found = spark.createDataFrame(rows, "threshold long, triggered boolean, size long, available long")
+    return found.withColumn("enough", F.col("size") <= F.col("available"))
+
+
 # --- forecasting ---------------------------------------------------------------------
 
 def _series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -591,6 +608,11 @@ def forecast_activity(spark: SparkSession, data_dir: str, periods: int = 30, win
         "model", "horizon", "event_date", "prediction_5", "prediction", "prediction_95")
 
 
+def forecast_track_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each week's activity forecast as it would have been made then, beside what happened."""
+    return forecast.track_record(_series(spark, data_dir))
+
+
 def forecast_likes_per_post(spark: SparkSession, data_dir: str) -> DataFrame:
     """Likes per post for the 30 days ahead, and for the last 30 known days as a test of the forecast."""
     storage_root(spark)
