@@ -85,6 +85,16 @@ def within_radius(queries: DataFrame, table: DataFrame, radius: int = 3, blocks:
     return a.join(b, (a["key"] == b["key"]) & close).select("query", "found").distinct()
 
 
+def count_near(queries: DataFrame, table: DataFrame, radius: int = 3, blocks: int = 5) -> DataFrame:
+    """(query, n_near): for each queried fingerprint, the rows of `table` within `radius` bits, those equal to it included.
+
+    Frames are as in `within_radius`, but repeated rows of `table` all count.
+    """
+    copies = table.filter("fingerprint is not null").groupBy("fingerprint").agg(F.count("*").alias("copies"))
+    pairs = within_radius(queries, copies, radius, blocks)
+    return pairs.join(copies, F.col("found") == F.col("fingerprint")).groupBy("query").agg(F.sum("copies").alias("n_near"))
+
+
 def with_next_text(documents: DataFrame, key: str, text: str, ranges: int) -> DataFrame:
     """(key, text, next_text): the text of the next row by descending key, and for the last row that of the first.
 

@@ -4,16 +4,17 @@ Every element gets a density: its characters per tag, weighted down by the share
 of characters and tags that sit inside links. The element whose children have
 the greatest density sum lies in the article. On the path from it up to <body>,
 the density of the innermost element that still holds all of the page's text is
-the threshold: the article is the topmost element below that one that reaches it.
-If other children of the innermost element reach it too, they are sections of the
-same article, which is then the whole element. Headings before the article's
-element belong to it.
+the threshold: the body of the article is the topmost element below that one that
+reaches it. Elements beside it, up to the innermost one with all text, are its headline,
+standfirst and further sections, unless most of their text is links or they are the
+site's header.
 An <article> or <main> on the path bounds the article by itself.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from math import e, log
@@ -35,7 +36,6 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp"
     " small span strike strong sub sup time tt u var wbr".split()
 )
-HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Start tags that end an open <p>, and the elements that end an open one of their own kind.
 ENDS_PARAGRAPH = frozenset(
     "address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main"
@@ -82,12 +82,17 @@ class TreeBuilder(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.root = self.open = Node("html", None)
+        self.n_open: Counter[str] = Counter()  # so that a tag without an open partner needs no search
 
     def _close_to(self, tags: set[str] | frozenset[str], stop: set[str] | frozenset[str]) -> None:
+        if not any(self.n_open[tag] for tag in tags):
+            return
         node = self.open
         while node.parent is not None and node.tag not in stop:
             if node.tag in tags:
-                self.open = node.parent
+                while self.open is not node.parent:
+                    self.n_open[self.open.tag] -= 1
+                    self.open = self.open.parent
                 return
             node = node.parent
 
@@ -106,6 +111,7 @@ class TreeBuilder(HTMLParser):
         self.open.children.append(node)
         if tag not in VOID:
             self.open = node
+            self.n_open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         # An inline end tag does not close the block around it.
@@ -146,7 +152,7 @@ def keep_wrappers(root: Node) -> None:
 
 
 def main_element(root: Node) -> Node:
-    """The subtree that holds the article, by composite text density."""
+    """The subtree that holds the article, by composite text density; marks what is beside the article as furniture."""
     nodes = _in_order(root)
     body = next((n for n in nodes if n.tag == "body"), root)
     nodes = _in_order(body)
@@ -178,20 +184,18 @@ def main_element(root: Node) -> Node:
     if marked:
         return marked[-1]
     shell = next(i for i, n in enumerate(path) if chars[n] == chars[body])
-    if not shell:
-        return path[0]
-    whole, section = path[shell], path[shell - 1]
-    others = [c for c in whole.children if isinstance(c, Node) and not c.furniture and c is not section]
-    if any(dense[c] >= dense[whole] for c in others):
-        return whole
+    whole = path[shell]
     article = next((n for n in reversed(path[:shell]) if dense[n] >= dense[whole]), path[0])
-    before = article.parent.children[: article.parent.children.index(article)]
-    headings = [c for c in before if isinstance(c, Node) and c.tag in HEADINGS and not c.furniture]
-    if not headings:
-        return article
-    titled = Node("div", None)
-    titled.children = [*headings, article]
-    return titled
+    # A site header can hold the page's only headline.
+    headlines = [n for n in nodes if n.tag == "h1" and chars[n]]
+    beside = [whole] if article is whole else path[path.index(article) + 1 : shell + 1]
+    for parent in beside:
+        for c in parent.children:
+            if not isinstance(c, Node) or c in path or c.furniture:
+                continue
+            site_header = c.tag == "header" and parent is body and not (len(headlines) == 1 and headlines[0] in _in_order(c))
+            c.furniture = site_header or (c.tag not in INLINE and 2 * link_chars[c] > chars[c])
+    return whole
 
 
 def blocks_of(root: Node) -> list[str]:

@@ -77,6 +77,9 @@ def test_fingerprint_search_finds_all_within_the_radius(spark):
     frame = lambda values: spark.createDataFrame([(v,) for v in values], "fingerprint long")
     got = {tuple(r) for r in fingerprints.within_radius(frame([*base, None]), frame([*near, *near[:3]])).collect()}
     assert got == {(a, b) for a in base for b in near if (a ^ b).bit_count() <= 3}
+    table = [*base, *base[:5], *near]
+    counts = dict(map(tuple, fingerprints.count_near(frame([*base, None]), frame([*table, None])).collect()))
+    assert counts == {a: sum((a ^ b).bit_count() <= 3 for b in table) for a in base}
 
 
 def test_fingerprints_of_equal_and_edited_texts(spark):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 
 import pytest
 import tiktoken
@@ -111,6 +112,28 @@ def test_quality_votes_follow_the_shape_of_the_text(spark):
     assert untrained.scores(["a"]).tolist() == [0.5]
 
 
+def test_page_text_has_headlines_and_sections_beside_the_main_text():
+    prose = "A long paragraph of plain prose that goes on for a while, with more words in it. " * 4
+    paragraphs = f"<p>{prose}</p><p>{prose}</p>"
+    starts = lambda body: [block[:9] for block in html_text.extract_text(f"<body>{body}</body>").split("\n\n")]
+    both = ["A long pa"] * 2
+    assert starts(f"<div class=title>Headline</div><div>{paragraphs}</div>") == ["Headline", *both]
+    assert starts(f"<header><h1>Headline</h1></header><div>{paragraphs}</div><div>The end.</div>") == ["Headline", *both, "The end."]
+    assert starts(f"<header><a href=/>Site</a> Our motto</header><h1>Headline</h1>{paragraphs}") == ["Headline", *both]
+    links = "<div><a href=1>one</a> <a href=2>two</a></div>"
+    assert starts(f"{links}<div><div>Standfirst</div><div>{paragraphs}</div></div><p>Closing.</p>{links}") == ["Standfirs", *both, "Closing."]
+
+
+def test_unclosed_tags_take_time_in_proportion():
+    for tag in ("<b>x", "<p>x<b>", "<span>x</i>", "<li>x<span>"):
+        seconds = []
+        for n in (4000, 32000):
+            start = time.process_time()
+            html_text.extract_text("<body>" + tag * n)
+            seconds.append(time.process_time() - start)
+        assert seconds[1] < 24 * seconds[0] + 0.5  # the square would be 64 times as long
+
+
 def test_lines_on_many_sites_stay_once(spark):
     shared, local = "Subscribe to our newsletter today", "A line that only one site repeats"
     rows = [(i, f"own text number {i} here\n{shared}\n{local if i % 7 == 0 else 'short'}", f"s{i % 7}", "z") for i in range(28)]
