@@ -83,15 +83,25 @@ def activity_from_logs(clean_feed: DataFrame, clean_messages: DataFrame) -> Data
     return user_daily_activity(user_daily_feed(clean_feed), user_daily_messages(sent, received))
 
 
-def dimension_slices(activity: DataFrame, dims: tuple[str, ...] = SLICE_DIMENSIONS) -> DataFrame:
-    """The six measures summed per day and value of each dimension, in long format.
+def total_slices(parts: DataFrame) -> DataFrame:
+    """Adds up slices computed for separate groups of users.
+
+    Every measure of a slice is a sum over users, so the sum over groups is exact.
+    """
+    return (parts.groupBy("event_date", "dimension", "dimension_value")
+            .agg(*[F.sum(m).cast("long").alias(m) for m in MEASURES]))
+
+
+def dimension_slices(activity: DataFrame, dims: tuple[str, ...] = SLICE_DIMENSIONS,
+                     by: tuple[str, ...] = ("event_date",)) -> DataFrame:
+    """The six measures summed per `by` columns and value of each dimension, in long format.
 
     One grouping-sets aggregate covers all dimensions in a single pass; the
     grouping() flag names the dimension, so a NULL attribute value stays
     distinguishable from the rolled-up column.
     """
-    sets = [["event_date", d] for d in dims]
-    agg = activity.groupingSets(sets, "event_date", *dims).agg(
+    sets = [[*by, d] for d in dims]
+    agg = activity.groupingSets(sets, *by, *dims).agg(
         *[F.sum(m).cast("long").alias(m) for m in MEASURES],
         *[F.grouping(d).alias(f"_g_{d}") for d in dims],
     )
@@ -102,7 +112,7 @@ def dimension_slices(activity: DataFrame, dims: tuple[str, ...] = SLICE_DIMENSIO
         dimension = F.when(is_d, F.lit(d)) if dimension is None else dimension.when(is_d, F.lit(d))
         value = (F.when(is_d, F.col(d).cast("string")) if value is None
                  else value.when(is_d, F.col(d).cast("string")))
-    return agg.select("event_date", dimension.alias("dimension"), value.alias("dimension_value"), *MEASURES)
+    return agg.select(*by, dimension.alias("dimension"), value.alias("dimension_value"), *MEASURES)
 
 
 # --- the same results in SQL, to check the jobs with DuckDB ---

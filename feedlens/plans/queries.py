@@ -22,7 +22,7 @@ from feedlens.operators import (anomaly, audience, engagement, etl, experiments,
 from feedlens.plans import jobs
 from feedlens.session import dataset_folder, storage_root
 from feedlens.sources import logs
-from feedlens.streaming import alerts, buckets, outages
+from feedlens.streaming import alerts, buckets, corrections, outages
 from feedlens.streaming import etl as stream_etl
 
 AS_OF = "2026-02-16"
@@ -628,6 +628,13 @@ def stream_bucket_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
                                     f"{base}/checkpoint")
 
 
+def corrected_bucket_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The streamed feed windows with corrections for rows that came after their window had closed."""
+    return corrections.run_feed_corrections(spark, logs.table_path(data_dir, "feed_actions"),
+                                            stream_bucket_metrics(spark, data_dir),
+                                            dataset_folder(spark, data_dir, "stream/corrections"))
+
+
 def stream_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts sent by the streaming check of each newly closed bucket."""
     return alerts.run_stream_alerts(spark, logs.table_path(data_dir, "feed_actions"),

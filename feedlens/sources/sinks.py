@@ -18,6 +18,10 @@ from feedlens import schemas
 from feedlens.session import storage_root
 
 
+# Tasks that write the partitions of a small table; opening the files takes longer than filling them.
+COMPACT_TASKS = 32
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
@@ -36,8 +40,8 @@ def create_table_if_absent(spark: SparkSession, path: str, schema: T.StructType,
     writer.parquet(path)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: str = "event_date", compact: bool = False,
-                         days: DataFrame | None = None) -> None:
+def overwrite_partitions(df: DataFrame, path: str, partition_by: str | list[str] = "event_date",
+                         compact: bool = False, days: DataFrame | None = None) -> None:
     """Replaces exactly the `partition_by` partitions present in `df`, and those in the one-column table `days`.
 
     Other partitions stay untouched; a rerun of the same rows leaves the table
@@ -47,13 +51,14 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: str = "event_da
     for small aggregated outputs such as slice tables, where one file per
     task and partition value would leave many tiny files.
     """
+    keys = [partition_by] if isinstance(partition_by, str) else partition_by
     if days is not None:
         df = df.unionByName(days, allowMissingColumns=True)
     if compact:
-        df = df.repartition(partition_by)
+        df = df.repartition(COMPACT_TASKS, *keys)
     (df.write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
-       .partitionBy(partition_by)
+       .partitionBy(*keys)
        .parquet(path))
 
 

@@ -1,21 +1,24 @@
 """The slice table kept current while both logs stream in.
 
-Each micro-batch:
+Users are dealt into a fixed number of groups. Each micro-batch:
   1. writes its invalid rows to the quarantine, in a partition per batch, so a
      retried batch replaces rather than repeats them;
-  2. appends its valid raw rows to a staging table partitioned by event_date;
-  3. recomputes every event_date the batch touched from the staged rows of
-     that date (exact repeats, also across batches and retries, count once) and
-     overwrites only those partitions of the slice table.
-
-A late row of any age therefore changes its own day's slices. The checkpoint
-records which input files were processed, so a restart resumes without loss,
-and steps 1 to 3 are idempotent, so a replayed batch leaves the same result.
+  2. appends its valid raw rows to a staging table partitioned by event_date and
+     sorted by group of users; a message lies with its sender and with its receiver;
+  3. recomputes the slices of every date and group that the batch touched from
+     the rows staged there (exact repeats, also across batches and retries, count once);
+  4. adds up the groups of each touched date and overwrites only those
+     partitions of the slice table.
+
+A late row of any age therefore changes its own day's slices, and costs one group
+of that day's users instead of the whole day. The checkpoint records which input
+files were processed, so a restart resumes without loss, and all steps are
+idempotent, so a replayed batch leaves the same result.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,6 +28,12 @@ from feedlens.sources import logs, sinks
 from feedlens.streaming.sources import feed_stream, message_stream, raw_columns
 
 _KIND = "_kind"
+CELL = ["event_date", "user_group"]
+# Rows of both logs share the staging table; `side` tells what a row is to its group of users.
+STAGING_SCHEMA = T.StructType(
+    schemas.FEED_SCHEMA.fields + [T.StructField("receiver_id", T.LongType()), T.StructField("user_group", T.IntegerType()),
+                                  T.StructField("side", T.StringType()), T.StructField("event_date", T.DateType())])
+PART_SCHEMA = T.StructType(schemas.SLICE_SCHEMA.fields + [T.StructField("user_group", T.IntegerType())])
 
 
 def _tagged_union(feed_raw: DataFrame, message_raw: DataFrame) -> DataFrame:
@@ -34,65 +43,96 @@ def _tagged_union(feed_raw: DataFrame, message_raw: DataFrame) -> DataFrame:
     return f.unionByName(m, allowMissingColumns=True)
 
 
+def _one_of(expression: str, numbers: set[int]) -> Column:
+    return F.expr(f"{expression} IN ({', '.join(map(str, sorted(numbers)))})")
+
+
 class SliceUpdater:
-    """The foreachBatch handler: quarantine, stage, recompute touched days."""
+    """The foreachBatch handler: quarantine, stage, recompute the touched groups of users, add them up."""
 
-    def __init__(self, target: str, staging: str, quarantine: str,
-                 period: config.LogPeriod = config.DEFAULT_PERIOD) -> None:
+    def __init__(self, target: str, state: str, groups: int, period: config.LogPeriod = config.DEFAULT_PERIOD) -> None:
         self.target = target
-        self.staging = staging
-        self.quarantine = quarantine
+        self.staging = f"{state}/staging"
+        self.parts = f"{state}/parts"
+        self.quarantine = f"{state}/quarantine"
+        self.groups = groups
         self.period = period
 
+    def _group(self, user: str) -> Column:
+        return F.pmod(F.xxhash64(user), F.lit(self.groups)).cast("int")
+
     def _stage(self, batch: DataFrame, kind: str, batch_id: int) -> DataFrame:
+        """Stores the batch's rows of one log; returns the dates and groups of users they belong to."""
         cols = raw_columns(config.FEED if kind == "feed" else config.MESSAGES)
         raw = batch.where(F.col(_KIND) == kind).select(*cols)
         reject = logs.feed_rejection(self.period) if kind == "feed" else logs.message_rejection(self.period)
         tagged = raw.withColumn("reason", reject)
-        (tagged.where(F.col("reason").isNotNull()).withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
-         .parquet(f"{self.quarantine}/{kind}"))
+        rejected = tagged.where(F.col("reason").isNotNull()).withColumn("batch_id", F.lit(batch_id))
+        sinks.overwrite_partitions(rejected, f"{self.quarantine}/{kind}", "batch_id")
         valid = tagged.where(F.col("reason").isNull()).drop("reason").withColumn("event_date", F.to_date("ts"))
-        valid.repartition("event_date", "user_id").write.mode("append").partitionBy("event_date").parquet(
-            f"{self.staging}/{kind}")
-        return valid.select("event_date").distinct()
-
-    def _staged(self, spark: SparkSession, kind: str, days: list) -> DataFrame:
-        schema = schemas.FEED_SCHEMA if kind == "feed" else schemas.MESSAGE_SCHEMA
-        path = f"{self.staging}/{kind}"
-        full = T.StructType(schema.fields + [T.StructField("event_date", T.DateType())])
-        if not sinks.table_exists(spark, path):
-            return spark.createDataFrame([], full).drop("event_date")
-        rows = spark.read.schema(full).parquet(path).where(F.col("event_date").isin(*days)).drop("event_date")
-        return logs.clean_feed(rows, self.period) if kind == "feed" else logs.clean_messages(rows, self.period)
+        users = {"feed": "user_id"} if kind == "feed" else {"sent": "user_id", "received": "receiver_id"}
+        places = F.array(*[F.struct(F.lit(side).alias("side"), self._group(user).alias("user_group"))
+                           for side, user in users.items()])
+        staged = valid.select("*", F.inline(places))
+        # Large days are split by size. Sorted files let a reader skip the pages of other groups.
+        (staged.hint("rebalance", "side", "event_date").sortWithinPartitions("side", *CELL)
+         .write.mode("append").partitionBy("side", "event_date").parquet(self.staging))
+        return staged.select(*CELL).distinct()
+
+    def _staged(self, spark: SparkSession, cells: list[tuple[int, int]]) -> DataFrame:
+        """Staged rows of the given dates and groups; only their folders and pages are read."""
+        days, groups = ({cell[i] for cell in cells} for i in (0, 1))
+        rows = (spark.read.schema(STAGING_SCHEMA).parquet(self.staging)
+                .where(_one_of("unix_date(event_date)", days)).where(_one_of("user_group", groups)))
+        if len(cells) == len(days) * len(groups):
+            return rows
+        return rows.where(_one_of(f"unix_date(event_date) * {self.groups} + user_group",
+                                  {day * self.groups + group for day, group in cells}))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         # The batch is re-read by each step rather than cached: a file-sourced
         # micro-batch is cheap to scan, and caching would build the whole batch
         # inside the tasks that read it.
-        touched = self._stage(batch, "feed", batch_id).union(self._stage(batch, "messages", batch_id))
-        days = sorted({r.event_date for r in touched.distinct().collect()})
-        if not days:
+        touched = self._stage(batch, "feed", batch_id).union(self._stage(batch, "messages", batch_id)).distinct()
+        cells = [tuple(r) for r in touched.select(F.unix_date("event_date"), "user_group").collect()]
+        if not cells:
             return
-        feed = self._staged(spark, "feed", days)
-        messages = self._staged(spark, "messages", days)
-        slices = etl.dimension_slices(etl.activity_from_logs(feed, messages))
-        sinks.overwrite_partitions(slices, self.target, compact=True)
+        staged = self._staged(spark, cells)
+        feed = logs.clean_feed(staged.where("side = 'feed'").select(*schemas.FEED_SCHEMA.names), self.period)
+        sent, received = (
+            logs.clean_messages(staged.where(F.col("side") == side).select(*schemas.MESSAGE_SCHEMA.names), self.period)
+            for side in ("sent", "received"))
+        messages = etl.user_daily_messages(etl.user_daily_sent(sent), etl.user_daily_received(received))
+        activity = etl.user_daily_activity(etl.user_daily_feed(feed), messages)
+        parts = etl.dimension_slices(activity.withColumn("user_group", self._group("user_id")), by=tuple(CELL))
+        sinks.overwrite_partitions(parts, self.parts, CELL, compact=True)
+        days = {day for day, _ in cells}
+        stored = spark.read.schema(PART_SCHEMA).parquet(self.parts).where(_one_of("unix_date(event_date)", days))
+        sinks.overwrite_partitions(etl.total_slices(stored), self.target, compact=True)
 
 
 def run_stream_daily_etl(spark: SparkSession, feed_location: str, message_location: str, target: str,
                          state: str, max_files_per_trigger: int | None = None,
-                         available_now: bool = True) -> DataFrame:
+                         available_now: bool = True, groups: int = 4) -> DataFrame:
     """Runs the streaming slice ETL; returns the slice table.
 
-    `state` is a folder for the checkpoint, the staging tables and the
-    quarantine.
+    `state` is a folder for the checkpoint, the staging tables, the groups' slices and
+    the quarantine. `groups` is the number of groups of users; choose it so that one
+    group's rows of a day suit a few tasks. A state folder keeps the number it began
+    with, and another one is refused.
     """
+    settings = f"{state}/settings"
+    if sinks.table_exists(spark, settings):
+        begun = spark.read.schema("groups int").parquet(settings).first()
+        if begun and begun.groups != groups:
+            raise ValueError(f"{state} was begun with {begun.groups} groups of users, not {groups}")
+    else:
+        sinks.replace_table(spark.createDataFrame([(groups,)], "groups int"), settings)
     sinks.create_table_if_absent(spark, target, schemas.SLICE_SCHEMA)
     both = _tagged_union(feed_stream(spark, feed_location, max_files_per_trigger),
                          message_stream(spark, message_location, max_files_per_trigger))
-    handler = SliceUpdater(target, f"{state}/staging", f"{state}/quarantine")
+    handler = SliceUpdater(target, state, groups)
     writer = both.writeStream.foreachBatch(handler).option("checkpointLocation", f"{state}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 minutes")
     query = writer.start()

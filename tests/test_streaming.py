@@ -13,7 +13,7 @@ from feedlens import schemas
 from feedlens.operators import anomaly
 from feedlens.plans import jobs
 from feedlens.sources import logs
-from feedlens.streaming import alerts, buckets
+from feedlens.streaming import alerts, buckets, corrections
 from feedlens.streaming import etl as stream_etl
 from tests.rawtables import feed_row, message_row
 
@@ -59,6 +59,34 @@ def test_stream_etl_equals_batch_and_survives_a_restart(spark, sf001, scratch):
     assert q == logs.feed_quarantine(arrived).count()
 
 
+def test_late_row_recomputes_only_its_own_group_of_users(spark, scratch):
+    day = dt.datetime(2025, 12, 1, 9)
+    feed = [feed_row(user, when=day) for user in range(40)]
+    sent = [message_row(user, (user + 1) % 40, day) for user in range(40)]
+    spark.createDataFrame(feed, schemas.FEED_SCHEMA).coalesce(1).write.parquet(f"{scratch}/feed/a")
+    spark.createDataFrame(sent, schemas.MESSAGE_SCHEMA).coalesce(1).write.parquet(f"{scratch}/messages/a")
+    run = lambda groups=4: stream_etl.run_stream_daily_etl(
+        spark, f"{scratch}/feed/*", f"{scratch}/messages/*", f"{scratch}/slices", f"{scratch}/state", groups=groups)
+
+    def files():
+        found = {}
+        for folder, _, names in os.walk(f"{scratch}/state/parts"):
+            if "user_group=" in folder:
+                found[folder] = {n for n in names if n.endswith(".parquet")}
+        return found
+
+    before_total, before = run().where("dimension = 'os'").first(), files()
+    assert len(before) == 4
+    late = [feed_row(7, "like", when=day + dt.timedelta(hours=1)), feed_row(7, when=day)]  # the second is a repeat
+    spark.createDataFrame(late, schemas.FEED_SCHEMA).coalesce(1).write.parquet(f"{scratch}/feed/b")
+    after_total, after = run().where("dimension = 'os'").first(), files()
+    assert sum(before[f] != after[f] for f in before) == 1
+    assert (before_total.views, before_total.likes, before_total.messages_received) == (40, 0, 40)
+    assert (after_total.views, after_total.likes, after_total.messages_received) == (40, 1, 40)
+    with pytest.raises(ValueError):
+        run(groups=5)
+
+
 def test_stream_buckets_are_final_windows_of_the_batch_buckets(spark, sf001, scratch):
     feed_raw = logs.read_feed(spark, sf001)
     feed_dir = _split(spark, feed_raw.orderBy("ts"), f"{scratch}/in/feed", 1)
@@ -74,6 +102,29 @@ def test_stream_buckets_are_final_windows_of_the_batch_buckets(spark, sf001, scr
     assert again.count() == out.count()
 
 
+def test_corrections_bring_back_rows_that_the_bucket_stream_dropped(spark, scratch):
+    """The second file holds late rows, a repeat, and rows of a window that was still open."""
+    start = dt.datetime(2025, 12, 1)
+    at = lambda minute: start + dt.timedelta(minutes=minute)
+    files = [
+        [feed_row(user, when=at(minute)) for minute in (1, 20, 50, 70) for user in (1, 2)],
+        [feed_row(3, "like", at(2)), feed_row(1, when=at(1)), feed_row(3, when=at(73)), feed_row(1, when=at(36))],
+        [feed_row(1, when=at(200)), feed_row(4, when=at(21))],
+        [feed_row(1, when=at(260))],
+    ]
+    for number, rows in enumerate(files):
+        spark.createDataFrame(rows, schemas.FEED_SCHEMA).coalesce(1).write.parquet(f"{scratch}/feed/{number}")
+    emitted = buckets.run_feed_buckets(spark, f"{scratch}/feed/*", f"{scratch}/b", f"{scratch}/ck", max_files_per_trigger=1)
+    run = lambda: corrections.run_feed_corrections(spark, f"{scratch}/feed/*", emitted, f"{scratch}/state",
+                                                   max_files_per_trigger=1)
+    everything = spark.createDataFrame([r for rows in files for r in rows], schemas.FEED_SCHEMA)
+    batch = anomaly.feed_bucket_metrics(logs.clean_feed(everything)).select("ts", "users", "views", "likes", "ctr")
+    want = _sorted(batch.where(F.col("ts") < F.lit(at(225)).cast("timestamp_ntz")))
+    assert len(want) == 6 and _sorted(emitted) != want
+    assert _sorted(run()) == want
+    assert _sorted(run()) == want
+
+
 def test_stream_alerts_send_each_alert_once(spark, sf001, scratch):
     feed_dir = _split(spark, logs.read_feed(spark, sf001), f"{scratch}/in/feed", 2)
     msg_dir = _split(spark, logs.read_messages(spark, sf001), f"{scratch}/in/msg", 2)
