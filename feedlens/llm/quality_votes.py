@@ -1,8 +1,9 @@
 """Text quality by nearest-neighbour voting among labelled latent-semantic vectors.
 
-A text is described by the shapes of its character triples (letter case, digits,
-white space, kinds of punctuation) and by how often a word repeats the one before
-it, so the description does not depend on the language. A truncated singular
+A text is described by its words, by the shapes of its character triples (letter
+case, digits, white space, kinds of punctuation) and by how often a word repeats the
+one before it. Words tell advertising in plain sentences from prose; the shapes hold
+for languages and words that no labelled text has. A truncated singular
 value decomposition of the labelled texts gives the latent space. Every document
 is compared with every labelled vector, in blocks, and the nearest vote with
 their cosine similarity as weight.
@@ -10,10 +11,13 @@ their cosine similarity as weight.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
 from operator import eq
+from string import punctuation
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +31,9 @@ from feedlens.llm.tables import whole_text
 KINDS = ["lower", "upper", "digit", " \t", "\n\r", ".", ",", "!", "?", "'\"-", ":;()", "|", "#$%&*@", "/\\_=+<>[]{}"]
 N_KINDS = 16
 N_SHAPES = N_KINDS**3
-N_TERMS = N_SHAPES + 1  # the last term counts repeated words
+N_WORDS = 4096  # words are hashed to this many terms
+N_TERMS = N_SHAPES + 1 + N_WORDS  # the term after the shapes counts repeated words
+WORD_PART = 0.5  # length of the words' part of a vector, where that of the shapes is 1
 PIECE = 1 << 20  # characters handled at a time
 BLOCK = 256  # documents whose similarities are computed together
 
@@ -55,10 +61,14 @@ def term_weights(text: str) -> np.ndarray:
         shapes = (kind[:-2] * N_KINDS + kind[1:-1]) * N_KINDS + kind[2:]
         counts[:N_SHAPES] += np.bincount(shapes, minlength=N_SHAPES)
     words = text.split()
-    counts[-1] = 4 * sum(map(eq, words, words[1:]))
+    counts[N_SHAPES] = 4 * sum(map(eq, words, words[1:]))
+    for word, n in Counter(words).items():
+        if bare := word.strip(punctuation).lower():
+            counts[N_SHAPES + 1 + crc32(bare.encode()) % N_WORDS] += n
     counts = np.sqrt(counts)
-    length = np.linalg.norm(counts)
-    return counts / length if length else counts
+    for part, length in ((counts[: N_SHAPES + 1], 1), (counts[N_SHAPES + 1 :], WORD_PART)):
+        part *= length / max(np.linalg.norm(part), 1e-9)
+    return counts / max(np.linalg.norm(counts), 1e-9)
 
 
 @dataclass
@@ -103,6 +113,18 @@ def _weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict({"label": batch["label"], "weights": pa.array(weights, pa.binary())})
 
 
+def vote_model(terms: np.ndarray, labels: np.ndarray, dimensions: int, neighbours: int) -> LabelledVectors:
+    """Places labelled texts, given as rows of term weights, in their latent space."""
+    centre = terms.mean(axis=0)
+    terms = terms - centre
+    # Right singular vectors through the small matrix of the texts' inner products.
+    value, vector = np.linalg.eigh(terms @ terms.T)
+    kept = np.argsort(-value)[:dimensions]
+    kept = kept[value[kept] > 1e-6]
+    axes = terms.T @ (vector[:, kept] / np.sqrt(value[kept]))
+    return LabelledVectors(centre, axes, unit_rows(terms @ axes), labels, neighbours)
+
+
 def fit_votes(
     examples: DataFrame,
     text: str,
@@ -137,14 +159,7 @@ def fit_votes(
         empty = np.zeros((0, dimensions), np.float32)
         return LabelledVectors(np.zeros(N_TERMS, np.float32), empty, empty, np.zeros(0), neighbours)
     terms = np.stack([np.frombuffer(w.as_py(), np.float32) for w in rows["weights"]])
-    centre = terms.mean(axis=0)
-    terms -= centre
-    # Right singular vectors through the small matrix of the texts' inner products.
-    value, vector = np.linalg.eigh(terms @ terms.T)
-    kept = np.argsort(-value)[:dimensions]
-    kept = kept[value[kept] > 1e-6]
-    axes = terms.T @ (vector[:, kept] / np.sqrt(value[kept]))
-    return LabelledVectors(centre, axes, unit_rows(terms @ axes), rows["label"].to_numpy(), neighbours)
+    return vote_model(terms, rows["label"].to_numpy(), dimensions, neighbours)
 
 
 def quality_score(spark: SparkSession, text: Column, model: LabelledVectors) -> Column:

@@ -6,6 +6,7 @@ import os
 import random
 import time
 
+import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -112,6 +113,23 @@ def test_quality_votes_follow_the_shape_of_the_text(spark):
     assert untrained.scores(["a"]).tolist() == [0.5]
 
 
+def test_quality_votes_tell_advertising_in_plain_sentences_from_prose():
+    """Made-up sentences of both kinds look alike; only their words differ."""
+    rnd = random.Random(4)
+    shared = "the a we you it and for with of in this that is are now".split()
+    kinds = {
+        0: "buy cheap pills online order today discount offer deal price sale free shipping click bonus".split(),
+        1: "river stone wrote letter evening garden history teacher winter forest village science reason music".split(),
+    }
+    sentence = lambda kind: " ".join(rnd.choice(rnd.choice([shared, kinds[kind]])) for _ in range(12)).capitalize() + "."
+    text = lambda kind: " ".join(sentence(kind) for _ in range(5))
+    labels = np.array([i % 2 for i in range(200)], float)
+    terms = np.stack([quality_votes.term_weights(text(int(kind))) for kind in labels])
+    model = quality_votes.vote_model(terms, labels, dimensions=24, neighbours=15)
+    for kind in (0, 1):
+        assert all((score >= 0.5) == kind for score in model.scores([text(kind) for _ in range(50)]))
+
+
 def test_page_text_has_headlines_and_sections_beside_the_main_text():
     prose = "A long paragraph of plain prose that goes on for a while, with more words in it. " * 4
     paragraphs = f"<p>{prose}</p><p>{prose}</p>"
