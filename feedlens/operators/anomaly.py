@@ -11,7 +11,7 @@ one row per bucket, which is bounded by the calendar, not by event volume.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.columns import bucket_start, hm_label, ntz, ratio
@@ -98,7 +98,7 @@ def iqr_bands(series: DataFrame, keys: tuple[str, ...] = (), a: float = 3.0, n:
     full = (F.count(F.lit(1)).over(prev) == n) & (F.size(window_vals) == n)
     lo_pos, hi_pos = (n - 1) * 0.25, (n - 1) * 0.75
 
-    def linear_quantile(pos: float) -> F.Column:
+    def linear_quantile(pos: float) -> Column:
         i = int(pos)
         frac = pos - i
         lower = F.element_at(window_vals, i + 1)
@@ -142,7 +142,7 @@ def anomaly_alerts(flags: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
                        alert_text().alias("text"))
 
 
-def alert_text(c_service: str = "service", c_metric: str = "metric") -> F.Column:
+def alert_text(c_service: str = "service", c_metric: str = "metric") -> Column:
     return F.format_string(
         "Anomaly in %s %s at %s: value %.2f, previous %.2f, deviation %.2f%%",
         F.col(c_service), F.col(c_metric), F.date_format("ts", "yyyy-MM-dd HH:mm"),
@@ -150,6 +150,62 @@ def alert_text(c_service: str = "service", c_metric: str = "metric") -> F.Column
         F.coalesce(F.col("deviation") * 100.0, F.lit(float("nan"))))
 
 
+BREAKDOWN_DIMENSIONS = ("gender", "age", "country", "os", "source", "exp_group")
+
+
+def anomalies_with_previous(flags: DataFrame) -> DataFrame:
+    """Every anomaly with the start of its series' preceding bucket, `previous_ts`."""
+    w = Window.partitionBy("service", "metric").orderBy("ts")
+    return (flags.select("service", "metric", "ts", "is_anomaly", F.lag("ts").over(w).alias("previous_ts"))
+            .where("is_anomaly").drop("is_anomaly"))
+
+
+def _group_counts(log: DataFrame, buckets: DataFrame, dimensions: tuple[str, ...], counts: dict[str, Column],
+                  minutes: int) -> DataFrame:
+    """Counts of the given buckets' rows for each dimension and value (as text, nulls being a value)."""
+    rows = log.withColumn("bucket", bucket_start("ts", minutes)).join(buckets, "bucket", "left_semi")
+    values = F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("dimension_value"))
+                       for d in dimensions])
+    return (rows.select("*", F.inline(values)).groupBy("bucket", "dimension", "dimension_value")
+            .agg(F.count_distinct("user_id").alias("users"), *[c.alias(name) for name, c in counts.items()]))
+
+
+def anomaly_breakdown(clean_feed: DataFrame, clean_messages: DataFrame, anomalies: DataFrame,
+                      minutes: int = 15) -> DataFrame:
+    """How much each group of rows moved every anomaly's metric since the preceding bucket.
+
+    `anomalies` comes from `anomalies_with_previous`. Groups are the values of each
+    user attribute and, in the feed, the posts. Only the rows of anomalous and
+    preceding buckets are split by dimension. A group that is missing from one of
+    the two buckets counts as 0 there; a CTR without views is null.
+    """
+    is_action = lambda name: F.count_if(F.col("action") == name)
+    none = F.lit(0).cast("long")
+    sides = anomalies.select("service", "metric", "ts", F.explode(F.array(
+        F.struct(F.col("ts").alias("bucket"), F.lit(True).alias("now")),
+        F.struct(F.col("previous_ts").alias("bucket"), F.lit(False).alias("now")))).alias("side")).select("*", "side.*")
+    wanted = lambda service: sides.where(F.col("service") == service).select("bucket").distinct()
+    feed = _group_counts(clean_feed, wanted("feed"), (*BREAKDOWN_DIMENSIONS, "post_id"),
+                         {"views": is_action("view"), "likes": is_action("like"), "messages": none}, minutes)
+    sent = _group_counts(clean_messages, wanted("messenger"), BREAKDOWN_DIMENSIONS,
+                         {"views": none, "likes": none, "messages": F.count(F.lit(1))}, minutes)
+    groups = feed.withColumn("service", F.lit("feed")).unionByName(sent.withColumn("service", F.lit("messenger")))
+
+    def total(count: str, now: bool) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("now") == now, F.col(count))), F.lit(0)).cast("double")
+
+    def metric_value(now: bool) -> Column:
+        value = F.when(F.col("metric") == "ctr", F.try_divide(total("likes", now), total("views", now)))
+        for count in ("users", "views", "likes", "messages"):
+            value = value.when(F.col("metric") == count, total(count, now))
+        return value
+
+    moved = (groups.join(sides, ["service", "bucket"])
+             .groupBy("service", "metric", "ts", "dimension", "dimension_value")
+             .agg(metric_value(True).alias("value"), metric_value(False).alias("previous")))
+    return moved.withColumn("change", F.col("value") - F.col("previous"))
+
+
 # --- the same results in SQL, to check the jobs with DuckDB ---
 
 _BUCKETS_CTE = """,
@@ -221,6 +277,42 @@ SELECT service, metric, ts, value, previous, up, low, is_anomaly,
 FROM flags
 """
 
+_FEED_DIMENSIONS = " UNION ALL ".join(
+    f"SELECT 'feed' AS service, time_bucket(INTERVAL 15 MINUTE, ts) AS bucket, user_id, action, '{d}' AS dimension, "
+    f"CAST({d} AS VARCHAR) AS dimension_value FROM clean_feed" for d in (*BREAKDOWN_DIMENSIONS, "post_id"))
+_MESSAGE_DIMENSIONS = " UNION ALL ".join(
+    f"SELECT 'messenger', time_bucket(INTERVAL 15 MINUTE, ts), user_id, 'message', '{d}', CAST({d} AS VARCHAR) "
+    f"FROM clean_messages" for d in BREAKDOWN_DIMENSIONS)
+
+ANOMALY_BREAKDOWN_SQL = CLEAN_LOGS_SQL + _BUCKETS_CTE.format(feed="clean_feed", messages="clean_messages") + f""",
+before AS (
+  SELECT *, lag(ts) OVER (PARTITION BY service, metric ORDER BY ts) AS previous_ts FROM flags
+),
+r AS ({_FEED_DIMENSIONS} UNION ALL {_MESSAGE_DIMENSIONS}),
+m AS (
+  SELECT b.service, b.metric, b.ts, r.dimension, r.dimension_value,
+         count(DISTINCT user_id) FILTER (WHERE bucket = ts) AS users_now,
+         count(DISTINCT user_id) FILTER (WHERE bucket < ts) AS users_before,
+         count(*) FILTER (WHERE bucket = ts AND action = 'view') AS views_now,
+         count(*) FILTER (WHERE bucket < ts AND action = 'view') AS views_before,
+         count(*) FILTER (WHERE bucket = ts AND action = 'like') AS likes_now,
+         count(*) FILTER (WHERE bucket < ts AND action = 'like') AS likes_before,
+         count(*) FILTER (WHERE bucket = ts AND action = 'message') AS messages_now,
+         count(*) FILTER (WHERE bucket < ts AND action = 'message') AS messages_before
+  FROM before b JOIN r ON r.service = b.service AND r.bucket IN (b.ts, b.previous_ts)
+  WHERE b.is_anomaly GROUP BY ALL
+),
+v AS (
+  SELECT service, metric, ts, dimension, dimension_value,
+         CAST(CASE metric WHEN 'users' THEN users_now WHEN 'views' THEN views_now WHEN 'likes' THEN likes_now
+              WHEN 'messages' THEN messages_now ELSE likes_now / nullif(views_now, 0) END AS DOUBLE) AS value,
+         CAST(CASE metric WHEN 'users' THEN users_before WHEN 'views' THEN views_before WHEN 'likes' THEN likes_before
+              WHEN 'messages' THEN messages_before ELSE likes_before / nullif(views_before, 0) END AS DOUBLE) AS previous
+  FROM m
+)
+SELECT *, value - previous AS change FROM v
+"""
+
 ALERT_CHECK_SQL = CLEAN_LOGS_SQL + """,
 hf AS (SELECT * FROM clean_feed WHERE ts >= TIMESTAMP '2026-01-19 00:00:00' AND ts < TIMESTAMP '2026-01-20 20:15:00'),
 hm AS (SELECT * FROM clean_messages

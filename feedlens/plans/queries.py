@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens import config, schemas
-from feedlens.operators import (anomaly, audience, engagement, etl, experiments, forecast, hypothesis, power,
+from feedlens.operators import (anomaly, audience, churn, engagement, etl, experiments, forecast, hypothesis, power,
                                 reports, users)
 from feedlens.plans import jobs
 from feedlens.session import dataset_folder, storage_root
@@ -26,6 +26,7 @@ from feedlens.streaming import alerts, buckets, corrections, outages
 from feedlens.streaming import etl as stream_etl
 
 AS_OF = "2026-02-16"
+CHURN_HOLDOUT = "2026-02-02"
 ALERT_NOW = "2026-01-20 20:22:00"
 EXPERIMENT_ID = 12
 SIZING_WEEK = ("2025-12-01", "2025-12-07")
@@ -191,6 +192,13 @@ def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.user_sessions(_feed(spark, data_dir), _messages(spark, data_dir))
 
 
+def churn_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The risk of leaving for every user of the last two weeks, and for those of two weeks earlier as a test."""
+    storage_root(spark)
+    dates = churn.user_dates(audience.active_user_days(_feed_set(spark, data_dir), _messages_set(spark, data_dir)))
+    return churn.churn_risk(dates.checkpoint(eager=True), {"holdout": CHURN_HOLDOUT, "current": AS_OF}, known_before=AS_OF)
+
+
 def active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.active_users(_feed_set(spark, data_dir)).select("grain", "period_start", "users")
 
@@ -273,6 +281,13 @@ def detect_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomaly.detect_anomalies(anomaly.iqr_bands(_all_series(spark, data_dir)))
 
 
+def anomaly_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which user groups and posts moved the metric of every anomaly."""
+    storage_root(spark)
+    anomalies = anomaly.anomalies_with_previous(detect_anomalies(spark, data_dir)).checkpoint(eager=True)
+    return anomaly.anomaly_breakdown(_feed(spark, data_dir), _messages(spark, data_dir), anomalies)
+
+
 def alert_check(spark: SparkSession, data_dir: str, now: str = ALERT_NOW) -> DataFrame:
     return jobs.alert_check(spark, _feed(spark, data_dir), _messages(spark, data_dir), now,
                             dataset_folder(spark, data_dir, "outbox"), dataset_folder(spark, data_dir, "alert_charts"))
