@@ -61,8 +61,8 @@ class SliceUpdater:
     def _group(self, user: str) -> Column:
         return F.pmod(F.xxhash64(user), F.lit(self.groups)).cast("int")
 
-    def _stage(self, batch: DataFrame, kind: str, batch_id: int) -> DataFrame:
-        """Stores the batch's rows of one log; returns the dates and groups of users they belong to."""
+    def _valid(self, batch: DataFrame, kind: str, batch_id: int) -> DataFrame:
+        """The batch's valid rows of one log, beside each user they belong to; invalid ones go to the quarantine."""
         cols = raw_columns(config.FEED if kind == "feed" else config.MESSAGES)
         raw = batch.where(F.col(_KIND) == kind).select(*cols)
         reject = logs.feed_rejection(self.period) if kind == "feed" else logs.message_rejection(self.period)
@@ -73,11 +73,16 @@ class SliceUpdater:
         users = {"feed": "user_id"} if kind == "feed" else {"sent": "user_id", "received": "receiver_id"}
         places = F.array(*[F.struct(F.lit(side).alias("side"), self._group(user).alias("user_group"))
                            for side, user in users.items()])
-        staged = valid.select("*", F.inline(places))
-        # Large days are split by size. Sorted files let a reader skip the pages of other groups.
-        (staged.hint("rebalance", "side", "event_date").sortWithinPartitions("side", *CELL)
-         .write.mode("append").partitionBy("side", "event_date").parquet(self.staging))
-        return staged.select(*CELL).distinct()
+        return valid.select("*", F.inline(places))
+
+    def _stage(self, batch: DataFrame, batch_id: int) -> list[tuple[int, int]]:
+        """Stores the batch's valid rows of both logs; returns the dates and groups of users they belong to."""
+        staged = self._valid(batch, "feed", batch_id).unionByName(self._valid(batch, "messages", batch_id),
+                                                                  allowMissingColumns=True)
+        # Large days are split by size. Sorted files let a reader skip the pages of other sides and groups.
+        (staged.hint("rebalance", "event_date").sortWithinPartitions("event_date", "side", "user_group")
+         .write.mode("append").partitionBy("event_date").parquet(self.staging))
+        return [tuple(r) for r in staged.select(F.unix_date("event_date"), "user_group").distinct().collect()]
 
     def _staged(self, spark: SparkSession, cells: list[tuple[int, int]]) -> DataFrame:
         """Staged rows of the given dates and groups; only their folders and pages are read."""
@@ -94,8 +99,7 @@ class SliceUpdater:
         # The batch is re-read by each step rather than cached: a file-sourced
         # micro-batch is cheap to scan, and caching would build the whole batch
         # inside the tasks that read it.
-        touched = self._stage(batch, "feed", batch_id).union(self._stage(batch, "messages", batch_id)).distinct()
-        cells = [tuple(r) for r in touched.select(F.unix_date("event_date"), "user_group").collect()]
+        cells = self._stage(batch, batch_id)
         if not cells:
             return
         staged = self._staged(spark, cells)
