@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from feedlens import config, schemas
 
@@ -35,11 +34,6 @@ def message_stream(spark: SparkSession, location: str, max_files_per_trigger: in
     return read_stream(spark, location, schemas.MESSAGE_SCHEMA, max_files_per_trigger)
 
 
-def with_event_time(df: DataFrame) -> DataFrame:
-    """Adds `event_time`, the UTC timestamp of `ts`, which watermarks require."""
-    return df.withColumn("event_time", F.col("ts").cast("timestamp"))
-
-
 def raw_columns(kind: str) -> list[str]:
     schema = schemas.FEED_SCHEMA if kind == config.FEED else schemas.MESSAGE_SCHEMA
     return [f.name for f in schema.fields]
