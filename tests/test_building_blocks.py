@@ -63,3 +63,21 @@ def test_forecast_predict_covers_six_models(spark, sf001):
     assert out.select("model").distinct().count() == 6
     assert out.count() == 6 * 30
     assert out.where("prediction_5 > prediction OR prediction > prediction_95").count() == 0
+
+
+def test_repeats_are_looked_for_only_after_the_shuffle(spark):
+    """Before it, a task's hash table would hold nearly every row of its input split."""
+    raw = spark.createDataFrame([feed_row(1), feed_row(1), feed_row(2)], schemas.FEED_SCHEMA)
+    clean = logs.clean_feed(raw)
+    before_shuffle = clean._jdf.queryExecution().executedPlan().toString().split("Exchange")[-1]
+    assert "Aggregate" not in before_shuffle
+    assert clean.count() == 2
+
+
+def test_rows_around_anomalies_come_from_two_buckets(spark):
+    raw = spark.createDataFrame([feed_row(i, when=ts(1, minute=15 * i)) for i in range(4)], schemas.FEED_SCHEMA)
+    anomalies = spark.createDataFrame([("feed", "views", ts(1, minute=30), ts(1, minute=15)),
+                                       ("messenger", "users", ts(1), None)],
+                                      "service string, metric string, ts timestamp_ntz, previous_ts timestamp_ntz")
+    rows = anomaly.rows_around_anomalies(raw, anomalies, "feed")
+    assert rows.columns == raw.columns and sorted(r.user_id for r in rows.collect()) == [1, 2]
