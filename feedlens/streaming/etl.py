@@ -4,7 +4,7 @@ Users are dealt into a fixed number of groups. Each micro-batch:
   1. writes its invalid rows to the quarantine, in a partition per batch, so a
      retried batch replaces rather than repeats them;
   2. appends its valid raw rows to a staging table partitioned by event_date and
-     sorted by group of users; a message lies with its sender and with its receiver;
+     sorted by group of users and user; a message lies with its sender and with its receiver;
   3. recomputes the slices of every date and group that the batch touched from
      the rows staged there (exact repeats, also across batches and retries, count once);
   4. adds up the groups of each touched date and overwrites only those
@@ -62,27 +62,32 @@ class SliceUpdater:
         return F.pmod(F.xxhash64(user), F.lit(self.groups)).cast("int")
 
     def _valid(self, batch: DataFrame, kind: str, batch_id: int) -> DataFrame:
-        """The batch's valid rows of one log, beside each user they belong to; invalid ones go to the quarantine."""
+        """The batch's valid rows of one log; invalid ones go to the quarantine."""
         cols = raw_columns(config.FEED if kind == "feed" else config.MESSAGES)
         raw = batch.where(F.col(_KIND) == kind).select(*cols)
         reject = logs.feed_rejection(self.period) if kind == "feed" else logs.message_rejection(self.period)
         tagged = raw.withColumn("reason", reject)
         rejected = tagged.where(F.col("reason").isNotNull()).withColumn("batch_id", F.lit(batch_id))
         sinks.overwrite_partitions(rejected, f"{self.quarantine}/{kind}", "batch_id")
-        valid = tagged.where(F.col("reason").isNull()).drop("reason").withColumn("event_date", F.to_date("ts"))
-        users = {"feed": "user_id"} if kind == "feed" else {"sent": "user_id", "received": "receiver_id"}
-        places = F.array(*[F.struct(F.lit(side).alias("side"), self._group(user).alias("user_group"))
-                           for side, user in users.items()])
-        return valid.select("*", F.inline(places))
+        return tagged.where(F.col("reason").isNull()).select(F.lit(kind).alias(_KIND), *cols, F.to_date("ts").alias("event_date"))
+
+    def _placed(self, valid: DataFrame) -> DataFrame:
+        """The rows beside each user they belong to: a message lies with its sender and with its receiver."""
+        place = lambda side, user: F.struct(F.lit(side).alias("side"), self._group(user).alias("user_group"))
+        places = F.when(F.col(_KIND) == "feed", F.array(place("feed", "user_id"))).otherwise(
+            F.array(place("sent", "user_id"), place("received", "receiver_id")))
+        return valid.select("*", F.inline(places)).drop(_KIND)
 
     def _stage(self, batch: DataFrame, batch_id: int) -> list[tuple[int, int]]:
         """Stores the batch's valid rows of both logs; returns the dates and groups of users they belong to."""
-        staged = self._valid(batch, "feed", batch_id).unionByName(self._valid(batch, "messages", batch_id),
-                                                                  allowMissingColumns=True)
-        # Large days are split by size. Sorted files let a reader skip the pages of other sides and groups.
-        (staged.hint("rebalance", "event_date").sortWithinPartitions("event_date", "side", "user_group")
+        valid = self._valid(batch, "feed", batch_id).unionByName(self._valid(batch, "messages", batch_id),
+                                                                 allowMissingColumns=True)
+        # Large days are split by size. Sorted files let a reader skip the pages of other sides and groups, and
+        # a user's rows, alike in most columns, take little space side by side, here and when they are shuffled.
+        (self._placed(valid.hint("rebalance", "event_date")).sortWithinPartitions("event_date", "side", "user_group", "user_id", "ts")
          .write.mode("append").partitionBy("event_date").parquet(self.staging))
-        return [tuple(r) for r in staged.select(F.unix_date("event_date"), "user_group").distinct().collect()]
+        return [tuple(r) for r in
+                self._placed(valid).select(F.unix_date("event_date"), "user_group").distinct().collect()]
 
     def _staged(self, spark: SparkSession, cells: list[tuple[int, int]]) -> DataFrame:
         """Staged rows of the given dates and groups; only their folders and pages are read."""

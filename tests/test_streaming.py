@@ -160,3 +160,29 @@ def test_spike_in_a_stream_of_files_sends_one_alert(spark, scratch):
     assert spark.read.parquet(f"{state}/outbox").count() == 1
     for place in (0, 1):
         assert spark.read.parquet(f"{state}/recent/{place}").where("service = 'feed'").count() <= 7
+
+
+def test_streams_keep_only_the_rows_of_open_windows(spark, scratch):
+    """A day of views, one every five minutes: the last two windows are still open after it."""
+    start = dt.datetime(2025, 12, 1)
+    times = [start + dt.timedelta(minutes=minute) for minute in range(0, 1440, 5)]
+    spark.createDataFrame([feed_row(1, when=t) for t in times], schemas.FEED_SCHEMA).coalesce(1).write.parquet(f"{scratch}/feed/a")
+    spark.createDataFrame([message_row(1, 2, t) for t in times], schemas.MESSAGE_SCHEMA).coalesce(1).write.parquet(
+        f"{scratch}/messages/a")
+    out = buckets.run_feed_buckets(spark, f"{scratch}/feed/*", f"{scratch}/b", f"{scratch}/ck")
+    assert out.count() == 94
+    assert spark.read.parquet(f"{scratch}/ck/windows/open/0").count() == 6
+    alerts.run_stream_alerts(spark, f"{scratch}/feed/*", f"{scratch}/messages/*", f"{scratch}/alerts")
+    assert spark.read.parquet(f"{scratch}/alerts/windows/open/0").count() == 12
+    assert not os.path.exists(f"{scratch}/ck/query/state") and not os.path.exists(f"{scratch}/alerts/checkpoint/state")
+
+
+def test_staged_rows_of_a_user_lie_side_by_side(spark, scratch):
+    day = dt.datetime(2025, 12, 1)
+    feed = [feed_row(i % 7, when=day + dt.timedelta(minutes=i)) for i in range(70)]
+    spark.createDataFrame(feed, schemas.FEED_SCHEMA).coalesce(1).write.parquet(f"{scratch}/feed/a")
+    spark.createDataFrame([], schemas.MESSAGE_SCHEMA).write.parquet(f"{scratch}/messages/a")
+    stream_etl.run_stream_daily_etl(spark, f"{scratch}/feed/*", f"{scratch}/messages/*", f"{scratch}/slices",
+                                    f"{scratch}/state", groups=1)
+    users = [r.user_id for r in spark.read.parquet(f"{scratch}/state/staging").coalesce(1).collect()]
+    assert users == sorted(users) and len(users) == 70
