@@ -98,4 +98,4 @@ def run_stream_alerts(spark: SparkSession, feed_location: str, message_location:
         query.awaitTermination()
     if not sinks.table_exists(spark, f"{state}/alerts"):
         return spark.createDataFrame([], ALERT_SCHEMA)
-    return spark.read.schema(ALERT_SCHEMA).parquet(f"{state}/alerts")
+    return spark.read.schema(ALERT_SCHEMA).parquet(f"{state}/alerts").drop("batch_id")
