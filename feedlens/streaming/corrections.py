@@ -43,7 +43,7 @@ class WindowCorrector:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         valid = batch.where(logs.feed_is_valid(self.period)).withColumn("event_date", F.to_date("ts"))
-        (valid.hint("rebalance", "event_date").sortWithinPartitions("event_date", "ts")
+        (valid.hint("rebalance", "event_date").sortWithinPartitions("event_date", "user_id", "ts")
          .write.mode("append").partitionBy("event_date").parquet(f"{self.state}/staging"))
         newest = self.newest(spark, batch_id - 1).union(valid.select("ts")).agg(F.max("ts").alias("ts"))
         sinks.replace_table(newest, f"{self.state}/newest/{batch_id % 2}")
@@ -58,7 +58,7 @@ class WindowCorrector:
             F.broadcast(late.select("window_start")), "window_start", "left_semi")  # at most one row for each window
         clean = logs.clean_feed(again.select(*schemas.FEED_SCHEMA.names), self.period)
         metrics = anomaly.feed_bucket_metrics(clean, self.minutes).select(*METRICS, F.lit(batch_id).alias("batch_id"))
-        sinks.overwrite_partitions(metrics.coalesce(1), f"{self.state}/corrections", "batch_id")
+        sinks.overwrite_partitions(metrics.hint("rebalance"), f"{self.state}/corrections", "batch_id")
 
 
 def corrected_buckets(emitted: DataFrame, corrections: DataFrame, closed_before: Column, minutes: int = 15) -> DataFrame:
