@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
+
 import corpus_pipeline
 
 
@@ -42,3 +44,21 @@ def test_pipeline_keeps_one_clean_copy_of_each_document(spark, scratch):
 
     encoded = corpus_pipeline.run(spark, scratch)
     assert encoded.count() == seen.count() and encoded.where("n_tokens > 50").count() >= 61
+
+
+def test_long_documents_reach_python_in_small_batches(spark, scratch):
+    # Made-up long texts, all in one task.
+    docs = spark.range(0, 12, 1, 1).selectExpr("id AS doc_id", "repeat('word ', 200000) AS text")
+    spark.createDataFrame([(1, 1)], "doc_id long, quality int").write.parquet(f"{scratch}/labels.parquet")
+    rows_together = lambda batches: (pa.RecordBatch.from_pydict({"n": [b.num_rows] * b.num_rows}) for b in batches)
+    try:
+        spark.conf.unset(corpus_pipeline.BATCH_BYTES)
+        corpus_pipeline.keep_good_quality(spark, docs, scratch)
+        sizes = [r.n for r in docs.select("text").mapInArrow(rows_together, "n long").collect()]
+        assert len(sizes) == 12 and max(sizes) <= 5
+
+        spark.conf.set(corpus_pipeline.BATCH_BYTES, "32m")
+        corpus_pipeline.keep_good_quality(spark, docs, scratch)
+        assert spark.conf.get(corpus_pipeline.BATCH_BYTES) == "32m"
+    finally:
+        spark.conf.unset(corpus_pipeline.BATCH_BYTES)
