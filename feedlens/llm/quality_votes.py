@@ -107,16 +107,34 @@ def unit_rows(rows: np.ndarray) -> np.ndarray:
     return np.divide(rows, length, out=np.zeros_like(rows), where=length > 1e-9)
 
 
+def pack_weights(weights: np.ndarray) -> tuple[bytes, bytes]:
+    """The terms that a text has, and their weights: a small part of all terms."""
+    terms = np.flatnonzero(weights)
+    return terms.astype(np.uint16).tobytes(), weights[terms].tobytes()
+
+
+def unpack_weights(terms: pa.Array | pa.ChunkedArray, weights: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Packed texts as rows of the weights of all terms."""
+    rows = np.zeros((len(terms), N_TERMS), np.float32)
+    for row, term, weight in zip(rows, terms, weights):
+        row[np.frombuffer(term.as_py(), np.uint16)] = np.frombuffer(weight.as_py(), np.float32)
+    return rows
+
+
 def _weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        weights = [term_weights(t.as_py()).tobytes() for t in batch["text"]]
-        yield pa.RecordBatch.from_pydict({"label": batch["label"], "weights": pa.array(weights, pa.binary())})
+        packed = [pack_weights(term_weights(t.as_py())) for t in batch["text"]]
+        terms, weights = (pa.array([p[i] for p in packed], pa.binary()) for i in (0, 1))
+        yield pa.RecordBatch.from_pydict({"label": batch["label"], "terms": terms, "weights": weights})
 
 
 def vote_model(terms: np.ndarray, labels: np.ndarray, dimensions: int, neighbours: int) -> LabelledVectors:
-    """Places labelled texts, given as rows of term weights, in their latent space."""
+    """Places labelled texts, given as rows of term weights, in their latent space.
+
+    The rows are centred in place, as a copy of them would be the largest thing in memory.
+    """
     centre = terms.mean(axis=0)
-    terms = terms - centre
+    terms -= centre
     # Right singular vectors through the small matrix of the texts' inner products.
     value, vector = np.linalg.eigh(terms @ terms.T)
     kept = np.argsort(-value)[:dimensions]
@@ -139,7 +157,7 @@ def fit_votes(
 
     `labels` holds 0 or 1 by `key`; null labels are left out and a key labelled both
     ways takes the commoner label, 1 on a tie. Only that bounded sample reaches the
-    driver, as term weights.
+    driver, as the weights of the terms that each text has.
     """
     chosen = (
         labels.filter(F.col(label).isNotNull() & F.col(key).isNotNull())
@@ -152,14 +170,13 @@ def fit_votes(
         examples.select(F.col(key).alias("key"), whole_text(F.col(text)).alias("text"))
         .join(F.broadcast(chosen), "key")  # at most labelled_rows rows
         .dropDuplicates(["key"])
-        .mapInArrow(_weights, "label double, weights binary")
+        .mapInArrow(_weights, "label double, terms binary, weights binary")
         .toArrow()
     )
     if not rows.num_rows:
         empty = np.zeros((0, dimensions), np.float32)
         return LabelledVectors(np.zeros(N_TERMS, np.float32), empty, empty, np.zeros(0), neighbours)
-    terms = np.stack([np.frombuffer(w.as_py(), np.float32) for w in rows["weights"]])
-    return vote_model(terms, rows["label"].to_numpy(), dimensions, neighbours)
+    return vote_model(unpack_weights(rows["terms"], rows["weights"]), rows["label"].to_numpy(), dimensions, neighbours)
 
 
 def quality_score(spark: SparkSession, text: Column, model: LabelledVectors) -> Column:

@@ -7,6 +7,7 @@ import random
 import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -130,6 +131,15 @@ def test_quality_votes_tell_advertising_in_plain_sentences_from_prose():
         assert all((score >= 0.5) == kind for score in model.scores([text(kind) for _ in range(50)]))
 
 
+def test_labelled_texts_reach_the_driver_without_the_terms_they_lack():
+    texts = ["The river wrote a letter to the old, old garden.", "BUY now!! " * 30, ""]
+    batch = pa.RecordBatch.from_pydict({"label": [1.0, 0.0, 1.0], "text": texts})
+    (sent,) = quality_votes._weights(iter([batch]))
+    assert sent.nbytes < 4000  # the weights of all terms take 32 kB a text
+    rows = quality_votes.unpack_weights(sent["terms"], sent["weights"])
+    assert np.array_equal(rows, np.stack([quality_votes.term_weights(t) for t in texts]))
+
+
 def test_page_text_has_headlines_and_sections_beside_the_main_text():
     prose = "A long paragraph of plain prose that goes on for a while, with more words in it. " * 4
     paragraphs = f"<p>{prose}</p><p>{prose}</p>"
